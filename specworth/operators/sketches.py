@@ -67,8 +67,9 @@ def approx_top_configs(sales: DataFrame, one_in: int = 2000) -> DataFrame:
     partial = configs.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
+    # Grouped by a constant because approx_top_k_combine fails in a task that gets no rows.
     summary = materialize(
-        partial.agg(
+        partial.groupBy(F.lit(True)).agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.sum("rows").alias("total_rows"),
         )

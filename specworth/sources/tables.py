@@ -1,6 +1,7 @@
 """The five input tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from specworth.schema import FEED_SCHEMA, LINE_SCHEMA, REQUEST_SCHEMA, SALES_SCHEMA, SCENARIO_SCHEMA
 
@@ -45,3 +46,13 @@ def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed splits of the price among the components."""
     return _read(spark, data_dir, "share_scenarios")
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive below a folder, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -3,28 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from specworth.sources.archive import restore_exports
 from specworth.sources.store import Commits
+from specworth.sources.tables import stream_table
 from specworth.sources.text_lines import stream_lines
 from specworth.streaming.job import StreamingJob
 
 DEFAULT_BATCHES = 3
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive below a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
-
-
 def _cut(rows: DataFrame, key: Column, cuts: Sequence) -> list[DataFrame]:
     batches = []
     for cut in cuts:

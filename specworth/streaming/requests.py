@@ -18,7 +18,7 @@ class QuoteStream(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, model: CostModel) -> None:
         super().__init__(spark, path)
         self.model = model
-        self.quotes_path = f"{path}/quotes"
+        self.quotes_path = f"{path}/priced"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         quotes = estimate_prices(stream, self.model)

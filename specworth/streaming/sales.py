@@ -37,7 +37,7 @@ class ExportLoader(StreamingJob):
 
 
 class LiveCostModel(TableJob):
-    """The rows of ``cost_table``; a batch rewrites only the costs that it changes."""
+    """Costs and overhead for ``CostModel.from_table``; a batch rewrites only those it changes."""
 
     output_mode = "update"
 
@@ -52,6 +52,9 @@ class LiveCostModel(TableJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.output.upsert(batch, number)
 
+    def result(self) -> DataFrame:
+        return self.output.read().drop("price_total")
+
 
 class Leaderboard(TableJob):
     """Each company's ``k`` best-selling models, with ties.

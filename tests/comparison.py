@@ -1,7 +1,9 @@
 """Comparing results with expected rows, and with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(table_rows(actual), table_rows(expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
