@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on
-from specworth.distributed.workspace import materialize
+from specworth.distributed.workspace import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one ordered type. Roots themselves get no row.
     """
     downward = links.toDF("a", "b").where("a <> b")
-    edges = materialize(
+    edges = scratch_table(
         downward.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch_table(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "root")
 
 

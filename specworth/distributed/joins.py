@@ -15,12 +15,14 @@ _BYTES_PER_FIELD = 16
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, a null key matching a null key, and keep the left side's key columns.
 
-    Null-safe keys also give both sides a shuffle of their own, even straight after a grouping on
-    the same columns. Adaptive execution needs that to split a hot key over many tasks.
+    ``right`` is broadcast only if it is marked for that, never on Spark's own guess, which knows
+    nothing of decompression or exploded rows. Otherwise both sides are shuffled, and adaptive
+    execution splits a hot key over many tasks. It can do so even straight after a grouping on the
+    same columns, because null-safe keys always get a shuffle of their own.
     """
     right_keys = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in right_keys.items())
-    joined = left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how)
+    joined = left.hint("merge").join(right.withColumnsRenamed(right_keys), F.expr(condition), how)
     return joined.drop(*right_keys.values())
 
 
@@ -46,11 +48,11 @@ def broadcast_if(small: bool, table: DataFrame) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
-def lookup_table(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once, measure it, and mark it for broadcast if it is small enough.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small enough."""
+    return broadcast_if(fits_broadcast(table), table)
 
-    Without the measurement Spark guesses an aggregate's size from its input, and so shuffles the
-    large side of a join before it learns that it need not have.
-    """
-    stored = materialize(table)
-    return broadcast_if(fits_broadcast(stored), stored)
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once, and mark it for broadcast if it turns out small enough."""
+    return broadcast_if_small(materialize(table))

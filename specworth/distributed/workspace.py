@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that Spark knows the true size of the result.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
+    squared again and again, until merely computing it takes longer than the work.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for one block; parts that get lost are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Count, sum and sum of squares of whole numbers. They are exact, so rows can be taken out again.
+POWER_SUMS = ("value_count", "value_total", "value_squares")
+
 # Relative size of the rounding error that a mean or a deviation may carry.
 _ROUNDING_SLACK = 1e-14
 
@@ -22,34 +25,38 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.expr(f"IF({denominator} > 0, {numerator} / {denominator}, NULL)")
 
 
-def weighted_total(value: str, weight: str) -> Column:
-    """Exact sum of whole numbers that each stand for ``weight`` rows."""
-    return F.expr(f"sum(CAST({value} AS DECIMAL(19, 0)) * {weight})")
+def truncated_mean(total: str, count: str) -> Column:
+    """The whole-number mean from two SQL expressions, cut toward zero; null for no values."""
+    return F.expr(f"{total} div nullif({count}, 0)")
+
+
+def power_terms(value: str, copies: str) -> dict[str, str]:
+    """SQL for what ``copies`` rows with one whole ``value`` add to each of the ``POWER_SUMS``."""
+    exact = f"CAST({value} AS DECIMAL(19, 0))"
+    return dict(zip(POWER_SUMS, (copies, f"{exact} * {copies}", f"{exact} * {value} * {copies}")))
 
 
-def truncated_mean(total: Column, count: Column) -> Column:
-    """A whole-number mean, cut toward zero."""
-    return F.call_function("div", total, count)
+def power_sums(value: str, copies: str) -> list[Column]:
+    """Aggregates for the ``POWER_SUMS`` of values that each stand for ``copies`` rows."""
+    return [F.expr(f"sum({term}) AS {name}") for name, term in power_terms(value, copies).items()]
 
 
-def weighted_stddev(value: str, weight: str) -> Column:
-    """Population deviation of whole numbers that each stand for ``weight`` rows.
+def stddev_from_sums() -> Column:
+    """The population deviation that belongs to a row's ``POWER_SUMS``.
 
-    The squares are summed and centred as decimals, so the result does not depend on row order
-    and stays accurate when the spread is tiny beside the mean.
+    The squares are centred while they are still exact, so the result stays accurate when the
+    spread is tiny beside the mean.
     """
-    count = F.sum(weight)
-    total = weighted_total(value, weight)
-    squares = F.expr(f"sum(CAST({value} AS DECIMAL(19, 0)) * {value} * {weight})")
-    remainder = total % count
-    centred_squares = squares - truncated_mean(total, count) * (total + remainder)
-    return F.sqrt(centred_squares.cast("double") / count - (remainder.cast("double") / count) ** 2)
+    count = "nullif(value_count, 0)"
+    quotient, remainder = f"(value_total div {count})", f"(value_total % {count})"
+    centred = f"value_squares - {quotient} * (value_total + {remainder})"
+    return F.expr(f"sqrt(double({centred}) / {count} - pow(double({remainder}) / {count}, 2))")
 
 
-def within_deviations(value: str, mean: str, stddev: str, deviations: float) -> Column:
-    """Whether a value lies at most so many deviations from the mean.
+def reach(mean: str, stddev: str, deviations: float) -> Column:
+    """How far from the mean a value may lie to be within so many deviations of it.
 
     A value exactly on the limit is inside, even where rounding would put it a hair outside.
     """
     limit = f"{float(deviations)}D * {stddev}"
-    return F.expr(f"abs({value} - {mean}) <= {limit} + {_ROUNDING_SLACK} * (abs({mean}) + {limit})")
+    return F.expr(f"{limit} + {_ROUNDING_SLACK} * (abs({mean}) + {limit})")

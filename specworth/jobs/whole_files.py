@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on
+from specworth.distributed.joins import broadcast_if_small, join_on
 from specworth.distributed.ranking import first_rows
 from specworth.distributed.workspace import materialize
 from specworth.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -28,8 +28,7 @@ def _file_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _accepted_files(verdicts: DataFrame) -> DataFrame:
-    files = verdicts.where("accepted").select("file_id")
-    return broadcast_if(fits_broadcast(files), files)
+    return broadcast_if_small(verdicts.where("accepted").select("file_id"))
 
 
 class WholeFileLoads(Commits):

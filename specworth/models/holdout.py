@@ -14,10 +14,11 @@ logger = logging.getLogger(__name__)
 
 _DESCRIPTION = ("company", "type_name", *COMPONENTS)
 
-PRICE_MODEL = WordRegression("ln(price)", "exp", "predicted_price", _DESCRIPTION, {"year": "year"})
-UNITS_MODEL = WordRegression(
-    "log1p(sales)", "expm1", "predicted_sales", _DESCRIPTION, {"year": "year", "price": "ln(price)"}
-)
+PRICE_MODEL = WordRegression("ln(price)", "exp", "predicted_price", _DESCRIPTION)
+UNITS_MODEL = WordRegression("log1p(sales)", "expm1", "predicted_sales", (*_DESCRIPTION, "band"))
+
+# Price enters the units model as one more word, that of its band; a band is about 18% wide.
+_PRICE_BAND = "string(floor(6 * ln(price)))"
 
 
 class Holdout(NamedTuple):
@@ -58,6 +59,6 @@ def units_holdout(sales: DataFrame, year: int) -> Holdout:
     The error is the root mean square error of ln(1 + units), so that bulk orders don't decide it.
     The baseline gives every row the training mean on that scale.
     """
-    usable = sales.where("price > 0 AND sales >= 0")
-    predictions = _predicted(UNITS_MODEL, usable, year, "expm1(avg(log1p(sales)))")
+    usable = sales.where("price > 0 AND sales >= 0").withColumn("band", F.expr(_PRICE_BAND))
+    predictions = _predicted(UNITS_MODEL, usable, year, "expm1(avg(log1p(sales)))").drop("band")
     return _scored(predictions, UNITS_MODEL.output, "sqrt(avg(pow(log1p({}) - log1p(sales), 2)))")

@@ -6,42 +6,50 @@ contributes no words.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.workspace import materialize
+from specworth.distributed.workspace import cached, materialize
+from specworth.operators.components import by_component
 
 _NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
+def _marked(name: str, text: str) -> str:
+    """SQL that puts the name of its column before every word of a text."""
+    return f"{name} || ':' || replace(replace({text}, '{_NO_BREAK_SPACE}', ' '), ' ', ' ' || {name} || ':')"
+
+
+def _words(*marked_texts: str) -> str:
+    return f"split(lower(concat_ws(' ', {', '.join(marked_texts)})), ' ')"
+
+
 @dataclass(frozen=True)
 class WordRegression:
-    """What to learn, and from what.
+    """What to learn, and from which text columns.
 
     ``label`` is an SQL expression for the learned quantity, and ``inverse`` names the SQL function
-    that turns it back into the ``output`` column. ``numbers`` maps further input columns, which
-    must not be null, to the expressions that enter the model.
+    that turns it back into the ``output`` column.
     """
 
     label: str
     inverse: str
     output: str
     texts: Sequence[str]
-    numbers: dict[str, str] = field(default_factory=dict)
-    # Few enough words for the normal equations, which take one pass however many rows there are.
-    vocabulary_size: int = 800
+    # Few enough words for the normal equations, which need no iterations over the rows.
+    vocabulary_size: int = 600
     # The penalty weighs as much as this many rows, so it fades as the evidence grows.
     prior_rows: float = 200.0
 
     def fit(self, rows: DataFrame) -> PipelineModel:
-        """Train on all ``rows``. Those with equal inputs are merged first and enter by weight."""
+        """Train on all ``rows``. Those with equal texts are merged first and enter by weight."""
         examples = materialize(
-            rows.groupBy(*self.texts, *self.numbers).agg(
+            rows.groupBy(*self.texts).agg(
                 F.expr(f"avg({self.label}) AS label"), F.count("*").alias("copies")
             )
         )
@@ -51,19 +59,20 @@ class WordRegression:
         if not row_count:
             raise ValueError(f"there are no rows to learn {self.output} from")
 
-        numbers = {f"{name}_input": value for name, value in self.numbers.items()}
-        inputs = [f"{self._words()} AS words", *(f"{v} AS {name}" for name, v in numbers.items())]
+        words = _words(*(_marked(f"'{column}'", column) for column in self.texts))
         encoding = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(
-                self._vocabulary(examples), inputCol="words", outputCol="word_flags", binary=True
+                self._vocabulary(examples), inputCol="words", outputCol="features", binary=True
             ),
-            VectorAssembler(inputCols=["word_flags", *numbers], outputCol="features"),
         ]
-        regression = LinearRegression(
+        encoded = PipelineModel(encoding).transform(examples).select("features", "label", "copies")
+        ridge = LinearRegression(
             weightCol="copies", solver="normal", regParam=self.prior_rows / row_count
-        ).fit(PipelineModel(encoding).transform(examples))
-        # Staying within the labels seen keeps the output finite for any input.
+        )
+        with cached(encoded):
+            regression = ridge.fit(encoded)
+        # Staying within the labels seen keeps the output plausible for any input.
         output = f"{self.inverse}(greatest(least(prediction, {highest}D), {lowest}D))"
         decoding = SQLTransformer(statement=f"SELECT *, {output} AS {self.output} FROM __THIS__")
         return PipelineModel([*encoding, regression, decoding])
@@ -72,15 +81,11 @@ class WordRegression:
         """Add the ``output`` column to ``rows``."""
         return model.transform(rows).select(*rows.columns, self.output)
 
-    def _words(self) -> str:
-        """SQL for a row's lower-case words, each marked with the column that it stands in."""
-        marked = (
-            f"'{name}:' || replace(replace({name}, '{_NO_BREAK_SPACE}', ' '), ' ', ' {name}:')"
-            for name in self.texts
-        )
-        return f"split(lower(concat_ws(' ', {', '.join(marked)})), ' ')"
-
     def _vocabulary(self, examples: DataFrame) -> list[str]:
-        counts = examples.selectExpr(f"explode({self._words()}) AS word", "copies").groupBy("word")
-        commonest = counts.agg(F.sum("copies").alias("uses")).orderBy(F.desc("uses"), "word")
-        return [row.word for row in commonest.take(self.vocabulary_size)]
+        values = by_component(examples, ["copies"], self.texts).groupBy("component", "value")
+        uses = values.agg(F.sum("copies").alias("copies")).selectExpr(
+            f"explode({_words(_marked('component', 'value'))}) AS word", "copies"
+        )
+        counts = uses.groupBy("word").agg(F.sum("copies").alias("uses"))
+        commonest = counts.orderBy(F.desc("uses"), "word").take(self.vocabulary_size)
+        return [row.word for row in commonest]

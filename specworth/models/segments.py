@@ -5,11 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on
+from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.workspace import materialize
 from specworth.functions.draws import DEFAULT_SEED
 from specworth.functions.measures import ratio, revenue
 from specworth.functions.specs import gigabytes, megapixels, quantity
+from specworth.operators.components import by_component, with_component_figures
 
 # The traits that are compared, each with how many steps of the grid make one doubling of it.
 _STEPS_PER_DOUBLING = {
@@ -27,22 +28,32 @@ _MAX_DEVIATIONS = 3
 _CELLS_PER_TASK = 10_000
 
 
+def _on_grid(trait: str, amount: Column) -> Column:
+    steps = _STEPS_PER_DOUBLING[trait]
+    return F.rint(F.log2(amount) * steps) / steps
+
+
 def _grid_cells(sales: DataFrame) -> DataFrame:
-    """Each company's totals per cell of a logarithmic grid over the traits."""
-    traits = {
-        "price": F.col("price"),
-        "inches": quantity("inches"),
-        "megapixels": megapixels("screen_resolution"),
-        "cpu_ghz": quantity("cpu", "GHz"),
-        "ram_gb": gigabytes("ram"),
-        "storage_gb": gigabytes("memory"),
-        "weight_kg": quantity("weight", "kg"),
+    """Each company's totals per cell of a logarithmic grid; each distinct text is parsed once."""
+    readings = {
+        "inches": ("inches", quantity("value")),
+        "screen_resolution": ("megapixels", megapixels("value")),
+        "cpu": ("cpu_ghz", quantity("value", "GHz")),
+        "ram": ("ram_gb", gigabytes("value")),
+        "memory": ("storage_gb", gigabytes("value")),
+        "weight": ("weight_kg", quantity("value", "kg")),
     }
-    cell = (
-        (F.rint(F.log2(traits[name]) * steps) / steps).alias(name)
-        for name, steps in _STEPS_PER_DOUBLING.items()
+    step = F.coalesce(
+        *(F.when(F.col("component") == text, _on_grid(*reading)) for text, reading in readings.items())
+    )
+    steps = lookup_table(by_component(sales, [], list(readings)).distinct().withColumn("step", step))
+    placed = with_component_figures(sales, steps, "step", items=list(readings)).select(
+        "company",
+        "sales",
+        revenue().alias("revenue"),
+        _on_grid("price", F.col("price")).alias("price"),
+        *(F.col(f"{text}_step").alias(trait) for text, (trait, _) in readings.items()),
     )
-    placed = sales.select("company", "sales", revenue().alias("revenue"), *cell)
     return placed.groupBy("company", *_STEPS_PER_DOUBLING).agg(
         F.count("*").alias("row_count"),
         F.sum("sales").alias("total_sales"),
@@ -93,7 +104,7 @@ def laptop_segments(sales: DataFrame, segments: int = 6, seed: int = DEFAULT_SEE
     Segments are numbered from the cheapest. ``unit_share`` is the company's part of the segment's
     units, and the ``typical_`` columns describe the segment by the geometric means of its traits.
     Rows are first gathered into the cells of a grid, whose number levels off as the sales grow,
-    so only that one pass reads them all.
+    so the iterations never read the sales.
     """
     cells = _with_segment(materialize(_grid_cells(sales)), segments, seed)
     totals = ("row_count", "total_sales", "revenue")

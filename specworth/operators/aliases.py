@@ -6,29 +6,29 @@ from pyspark.sql import functions as F
 from specworth.distributed.graph import connected_components
 from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
+from specworth.functions.fingerprints import FINGERPRINT, fingerprint
 from specworth.functions.text import folded_name
 
 
-def _typo_links(names: DataFrame, min_length: int) -> DataFrame:
+def _typo_links(forms: DataFrame, min_length: int) -> DataFrame:
     """Links that connect the folded names one inserted, deleted or replaced character apart.
 
     Each name gives a pattern for every way of cutting a gap of one character, or of none, into
     it. Names are one edit apart just if they share a pattern, so linking each to the least name
     of the pattern connects them all without forming pairs.
     """
-    forms = names.select("node", "form").where(F.length("form") >= min_length).distinct()
     patterns = (
-        forms.selectExpr("*", "explode(sequence(0, length(form))) AS start")
+        forms.where(F.length("form") >= min_length)
+        .selectExpr("*", "explode(sequence(0, length(form))) AS start")
         .selectExpr("*", "explode(array(0, 1)) AS gap")
         .where("start + gap <= length(form)")
-        .selectExpr(
-            "node", "start", "md5(left(form, start) || substring(form, start + gap + 1)) AS rest"
-        )
+        .selectExpr("node", "left(form, start) AS head", "substring(form, start + gap + 1) AS tail")
+        .selectExpr("node", *fingerprint(["head", "tail"]))
     )
-    hubs = patterns.groupBy("start", "rest").agg(
+    hubs = patterns.groupBy(*FINGERPRINT).agg(
         F.min("node").alias("hub"), F.count("*").alias("sharers")
     )
-    return join_on(patterns, hubs.where("sharers > 1"), ["start", "rest"]).select("node", "hub")
+    return join_on(patterns, hubs.where("sharers > 1"), FINGERPRINT).select("node", "hub")
 
 
 def company_alias_groups(sales: DataFrame, min_length: int = 5) -> DataFrame:
@@ -43,12 +43,12 @@ def company_alias_groups(sales: DataFrame, min_length: int = 5) -> DataFrame:
         .groupBy("company")
         .agg(F.count("*").alias("row_count"))
         .withColumn("form", folded_name(F.col("company")))
-        .withColumn("node", F.md5("form"))
-    )
-    roots = connected_components(_typo_links(names, min_length))
-    members = join_on(names, roots, ["node"], "left").selectExpr(
-        "company", "row_count", "coalesce(root, node) AS brand"
+        .withColumn("name_id", F.monotonically_increasing_id())
     )
+    forms = names.groupBy("form").agg(F.min("name_id").alias("node"))
+    roots = connected_components(_typo_links(forms, min_length))
+    branded = join_on(forms, roots, ["node"], "left").selectExpr("form", "nvl(root, node) AS brand")
+    members = materialize(join_on(names, branded, ["form"]).select("company", "row_count", "brand"))
     brands = members.groupBy("brand").agg(
         F.expr("min_by(company, struct(-row_count, company))").alias("main_company"),
         F.count("*").alias("group_names"),

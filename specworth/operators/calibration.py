@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on, lookup_table
-from specworth.distributed.workspace import materialize
+from specworth.distributed.joins import broadcast_if, broadcast_if_small, fits_broadcast, join_on
+from specworth.distributed.workspace import cached, materialize
 from specworth.operators.components import (
     estimated_cost,
     mean_price,
@@ -36,10 +36,10 @@ def learned_component_shares(sales: DataFrame) -> DataFrame:
     may come out negative; where several solutions fit equally well, the smallest is taken.
     """
     usable = _fully_described(sales)
-    options = lookup_table(option_totals(usable).withColumn("mean", mean_price()))
+    options = materialize(option_totals(usable).withColumn("mean", mean_price()))
     overall = _overall(options, "mean")
     terms = [*(f"{component}_mean" for component in COMPONENTS), "price"]
-    centred = with_component_figures(usable, options, "mean").selectExpr(
+    centred = with_component_figures(usable, broadcast_if_small(options), "mean").selectExpr(
         *(f"{term} - {overall}D AS {term}" for term in terms)
     )
     sums = centred.selectExpr(
@@ -59,16 +59,34 @@ def learned_component_shares(sales: DataFrame) -> DataFrame:
 
 def _cooccurrences(usable: DataFrame, options: DataFrame) -> DataFrame:
     """How many ``shared_rows`` each ``option`` has with each ``partner`` of another component."""
-    pairs = ", ".join(
-        f"struct({a}_option AS a, {b}_option AS b)" for a, b in combinations(COMPONENTS, 2)
+    chosen = [f"{component}_option" for component in COMPONENTS]
+    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(chosen, 2))
+    configs = with_component_figures(usable, options, "option").groupBy(*chosen).count()
+    counts = configs.selectExpr(f"inline(array({pairs}))", "count").groupBy("a", "b")
+    return counts.agg(F.sum("count").alias("shared_rows")).selectExpr(
+        "stack(2, a, b, b, a) AS (option, partner)", "shared_rows"
     )
-    counts = (
-        with_component_figures(usable, options, "option")
-        .selectExpr(f"inline(array({pairs}))")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_rows"))
+
+
+def _visit_terms(usable: DataFrame, options: DataFrame, small: bool) -> DataFrame:
+    """Each ``visit`` as a sparse linear map from the costs before it to the costs after it.
+
+    An option's new cost is its ``base`` plus the ``weight`` times the cost of each ``partner``.
+    Options of the components not visited have only themselves as partner.
+    """
+    lookup = broadcast_if(small, options)
+    refitted = join_on(_cooccurrences(usable, lookup), lookup, ["option"]).selectExpr(
+        "component AS visit",
+        "option",
+        f"price_total / row_count - {_overall(options, 'start_cost')}D AS base",
+        "partner",
+        "-shared_rows / row_count AS weight",
     )
-    return counts.selectExpr("stack(2, a, b, b, a) AS (option, partner)", "shared_rows")
+    other_visits = F.explode(F.array_remove(F.lit(list(COMPONENTS)), F.col("component")))
+    unchanged = options.withColumn("visit", other_visits).selectExpr(
+        "visit", "option", "0D AS base", "option AS partner", "1D AS weight"
+    )
+    return refitted.unionByName(unchanged)
 
 
 def refitted_component_costs(
@@ -81,42 +99,25 @@ def refitted_component_costs(
     values occur together, so the sales are read twice however many sweeps follow.
     """
     usable = _fully_described(sales)
-    stored = materialize(
+    options = materialize(
         option_totals(usable)
         .withColumn("start_cost", estimated_cost(shares))
         .withColumn("option", F.monotonically_increasing_id())
     )
-    small = fits_broadcast(stored)
-    options = broadcast_if(small, stored).where(F.col("component") != OVERHEAD)
-
-    # A visit is a sparse linear map: a cost becomes its base plus a weighted sum of other costs.
-    refits = materialize(
-        join_on(_cooccurrences(usable, options), options, ["option"]).selectExpr(
-            "component",
-            "option",
-            f"price_total / row_count - {_overall(stored, 'start_cost')}D AS base",
-            "partner",
-            "-shared_rows / row_count AS weight",
-        )
-    )
-    unchanged = stored.selectExpr(
-        "component", "option", "0D AS base", "option AS partner", "1D AS weight"
-    )
-    visits = [
-        refits.where(f"component = '{name}'").unionByName(unchanged.where(f"component <> '{name}'"))
-        for name in COMPONENTS
-    ]
-
-    costs = stored.selectExpr("option", "start_cost AS cost")
-    for _ in range(sweeps):
-        for terms in visits:
-            partners = broadcast_if(small, costs.selectExpr("option AS partner", "cost"))
-            costs = (
-                join_on(terms, partners, ["partner"])
-                .groupBy("option")
-                .agg(F.expr("first(base) + sum(weight * cost) AS cost"))
-            )
-        costs = materialize(costs)
-    return join_on(costs, options, ["option"]).selectExpr(
+    small = fits_broadcast(options)
+    costs = options.selectExpr("option", "start_cost AS cost")
+    # Partitioned once by option, the terms need no further shuffle in any visit.
+    unsorted = materialize(_visit_terms(usable, options, small))
+    with cached(unsorted.repartition("option").sortWithinPartitions("visit")) as terms:
+        for _ in range(sweeps):
+            for component in COMPONENTS:
+                partners = broadcast_if(small, costs.selectExpr("option AS partner", "cost"))
+                costs = (
+                    join_on(terms.where(f"visit = '{component}'"), partners, ["partner"])
+                    .groupBy("option")
+                    .agg(F.expr("first(base) + sum(weight * cost) AS cost"))
+                )
+            costs = materialize(costs)
+    return join_on(options.where(F.col("component") != OVERHEAD), costs, ["option"]).selectExpr(
         "component", "value", "start_cost", "cost AS refitted_cost"
     )

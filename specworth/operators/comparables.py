@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on
 from specworth.distributed.ranking import first_rows
+from specworth.functions.fingerprints import FINGERPRINT, fingerprint
 from specworth.operators.contexts import CONTEXT, in_contexts
 from specworth.schema import COMPONENTS
 
@@ -14,14 +15,15 @@ def config_market_prices(requests: DataFrame, sales: DataFrame) -> DataFrame:
 
     Only the preferred company's sales count, or those of all companies if the request names none.
     """
-    offer = [*COMPONENTS, "company"]
+    offer = fingerprint([*COMPONENTS, "company"])
     # A sale counts for its own company and for "no preference", which a request writes as null.
     preferences = F.expr("explode(IF(company IS NULL, array(NULL), array(NULL, company)))")
     market = (
         sales.where("price > 0")
         .dropna(subset=list(COMPONENTS))
         .withColumn("company", preferences)
-        .groupBy(*offer)
+        .selectExpr(*offer, "price", "sales", "year")
+        .groupBy(*FINGERPRINT)
         .agg(
             F.count("*").alias("matched_rows"),
             F.min("price").alias("min_price"),
@@ -31,8 +33,8 @@ def config_market_prices(requests: DataFrame, sales: DataFrame) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    matched = join_on(requests.select("request_id", *offer), market, offer, "left")
-    return matched.drop(*offer).fillna(0, "matched_rows")
+    matched = join_on(requests.selectExpr("request_id", *offer), market, FINGERPRINT, "left")
+    return matched.drop(*FINGERPRINT).fillna(0, "matched_rows")
 
 
 def comparable_configs(requests: DataFrame, sales: DataFrame, count: int = 3) -> DataFrame:
@@ -52,9 +54,10 @@ def comparable_configs(requests: DataFrame, sales: DataFrame, count: int = 3) ->
     # them can never be among a request's first ``count``.
     leaders = first_rows(offers, count + 1, best_selling, CONTEXT).drop("position")
 
-    wanted = in_contexts(requests.select(*COMPONENTS).distinct(), COMPONENTS).drop("component")
+    wanted = in_contexts(requests.select(*COMPONENTS).distinct(), FINGERPRINT).drop("component")
     neighbours = join_on(wanted, leaders, CONTEXT).where("value IS DISTINCT FROM offered_value")
-    suggestions = first_rows(neighbours, count, best_selling, COMPONENTS)
-    return join_on(requests, suggestions, COMPONENTS).select(
+    suggestions = first_rows(neighbours, count, best_selling, FINGERPRINT)
+    asked = requests.selectExpr("request_id", *fingerprint(COMPONENTS))
+    return join_on(asked, suggestions, FINGERPRINT).select(
         "request_id", "position", "component", "offered_value", "total_sales", "mean_price"
     )

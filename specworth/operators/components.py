@@ -23,14 +23,18 @@ def by_component(
 
 
 def with_component_figures(
-    rows: DataFrame, table: DataFrame, figure: str, keys: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    figure: str,
+    keys: Sequence[str] = (),
+    items: Sequence[str] = COMPONENTS,
 ) -> DataFrame:
-    """Look up each of a row's seven values, adding the columns ``<component>_<figure>``.
+    """Look up each of a row's component values, adding the columns ``<component>_<figure>``.
 
     ``table`` has ``figure`` once per ``component``, ``value`` and ``keys``. A value that it lacks
     gives null.
     """
-    for component in COMPONENTS:
+    for component in items:
         figures = table.where(f"component = '{component}'").selectExpr(
             *keys, f"value AS {component}", f"{figure} AS {component}_{figure}"
         )

@@ -8,30 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from specworth.functions.fingerprints import FINGERPRINT, fingerprint, fingerprint_without
+from specworth.operators.components import by_component
 from specworth.schema import COMPONENTS
 
-# A context travels through shuffles as a 128-bit fingerprint rather than as six or more texts.
-# The chance that any two of a million million contexts collide is below one in 10**14.
-CONTEXT = ["context_high", "context_low"]
+CONTEXT = ("context_high", "context_low")
 
 
 def in_contexts(configs: DataFrame, keep: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
     """Give each row once per ``component``, with its ``value`` there and the ``CONTEXT`` left.
 
-    A context covers the other six components and the ``fixed`` columns. Contexts with a null are
-    left out, since a null equals nothing.
+    A context is the fingerprint of the other six components and the ``fixed`` columns. ``keep``
+    may name the ``FINGERPRINT`` of all seven.
     """
-    entries = []
-    for component in COMPONENTS:
-        rest = [*fixed, *(other for other in COMPONENTS if other != component)]
-        parts = [f"'{component}'", *rest]
-        entries.append(
-            f"""struct(
-                '{component}' AS component,
-                {component} AS value,
-                xxhash64({", ".join(parts)}) AS context_high,
-                xxhash64({", ".join(reversed(parts))}) AS context_low,
-                {" AND ".join(f"{column} IS NOT NULL" for column in rest)} AS complete)"""
-        )
-    contexts = configs.selectExpr(*keep, f"inline(array({', '.join(entries)}))")
-    return contexts.where("complete").drop("complete")
+    whole = configs.selectExpr("*", *fingerprint([*fixed, *COMPONENTS]))
+    return by_component(whole, list(dict.fromkeys([*keep, *FINGERPRINT]))).selectExpr(
+        *keep, "component", "value", *fingerprint_without("component", "value", CONTEXT)
+    )

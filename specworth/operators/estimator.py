@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on, lookup_table
+from specworth.distributed.joins import broadcast_if_small, join_on, lookup_table
 from specworth.distributed.workspace import materialize
 from specworth.operators.components import (
     estimated_cost,
@@ -57,9 +57,7 @@ class CostModel:
         """Use the stored rows of a ``cost_table``."""
         costs = table.select("component", "value", "est_cost")
         overhead = costs.where(F.col("component") == OVERHEAD).first()
-        return cls(
-            broadcast_if(fits_broadcast(costs), costs), overhead.est_cost if overhead else None
-        )
+        return cls(broadcast_if_small(costs), overhead.est_cost if overhead else None)
 
     def with_costs(self, configs: DataFrame) -> DataFrame:
         """Add ``<component>_est_cost``, null for a value without a cost, and ``overhead``."""

@@ -50,6 +50,7 @@ def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def signed_records(changes: DataFrame) -> DataFrame:
     """Turn ``newer_versions`` into sales rows to add (``sign`` 1) and to take back (-1)."""
-    added = changes.selectExpr(*RECORD_COLUMNS, "1 AS sign")
-    taken_back = changes.where("replaces IS NOT NULL").selectExpr("replaces.*", "-1 AS sign")
-    return not_withdrawn(added.unionByName(taken_back))
+    both = changes.selectExpr(
+        f"stack(2, struct({', '.join(RECORD_COLUMNS)}), 1, replaces, -1) AS (version, sign)"
+    )
+    return not_withdrawn(both.where("version IS NOT NULL").select("version.*", "sign"))

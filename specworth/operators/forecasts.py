@@ -4,35 +4,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on, lookup_table
-from specworth.distributed.quantiles import value_counts
-from specworth.distributed.workspace import materialize
+from specworth.distributed.workspace import cached, materialize
 from specworth.functions.draws import DEFAULT_SEED, normal_draw
 from specworth.functions.measures import (
+    POWER_SUMS,
+    power_sums,
+    power_terms,
+    reach,
     revenue,
-    weighted_stddev,
-    weighted_total,
-    within_deviations,
+    stddev_from_sums,
+)
+from specworth.operators.revenue import (
+    revenue_moments,
+    with_pooled_moments,
+    year_summary,
+    yearly_moments,
+    yearly_revenue,
 )
-from specworth.operators.revenue import revenue_moments, yearly_moments, yearly_revenue
 
 # How many rupees one unit of the shared draw adds to the plain forecast.
 SHARED_DRAW_SCALE = 0.5
 
-_CLIPS_PER_CHECKPOINT = 4
-
 
 def _draw(seed: Column | int, key: Column, z: float | None) -> Column:
     return normal_draw(seed, key) if z is None else F.lit(float(z))
 
 
+def with_shared_forecast(
+    moments: DataFrame, seed: int = DEFAULT_SEED, z: float | None = None
+) -> DataFrame:
+    """Add the draw ``z`` that all companies share, and ``est_revenue``, to revenue moments."""
+    drawn = moments.withColumn("z", _draw(seed, F.lit(""), z))
+    return drawn.withColumn("est_revenue", F.col("mean_revenue") + SHARED_DRAW_SCALE * F.col("z"))
+
+
 def next_revenue(sales: DataFrame, seed: int = DEFAULT_SEED, z: float | None = None) -> DataFrame:
     """Forecast the revenue of a company's next sale as its mean plus half of one shared draw.
 
     ``z`` replaces the draw; 0 gives the expected value.
     """
-    drawn = revenue_moments(sales).withColumn("z", _draw(seed, F.lit(""), z))
-    forecast = F.col("mean_revenue") + SHARED_DRAW_SCALE * F.col("z")
-    return drawn.select("company", "z", forecast.alias("est_revenue"))
+    forecasts = with_shared_forecast(revenue_moments(sales), seed, z)
+    return forecasts.select("company", "z", "est_revenue")
 
 
 def with_gaussian_forecast(
@@ -54,31 +66,6 @@ def next_revenue_gaussian(
     return forecasts.select("company", "z", "est_revenue")
 
 
-def year_summary() -> Column:
-    """One row of ``yearly_moments`` as a value, to be listed for ``pooled_moments``."""
-    return F.struct("year", "revenue", "revenue_rows", "revenue_variance")
-
-
-def with_pooled_moments(rows: DataFrame, years: str) -> DataFrame:
-    """Replace a list of ``year_summary`` values by the moments of all their rows together.
-
-    Adds ``pooled_rows``, ``mean_revenue`` and ``stddev_revenue`` without reading the sales again.
-    The list has one entry per year, so it stays short.
-    """
-
-    def summed(term: str, zero: str = "0D") -> str:
-        counted = f"filter(array_sort({years}), y -> y.revenue_rows > 0)"
-        return f"aggregate({counted}, {zero}, (total, y) -> total + {term})"
-
-    spread = "y.revenue_variance + pow(y.revenue / y.revenue_rows - mean_revenue, 2)"
-    return rows.selectExpr(
-        "*",
-        f"{summed('y.revenue_rows', '0L')} AS pooled_rows",
-        f"try_divide({summed('y.revenue')}, pooled_rows) AS mean_revenue",
-        f"sqrt(try_divide({summed(f'y.revenue_rows * ({spread})')}, pooled_rows)) AS stddev_revenue",
-    ).drop(years)
-
-
 def forecast_backtest(sales: DataFrame, deviations: float = 1.96) -> DataFrame:
     """Predict each company's year from its earlier years and compare with what happened.
 
@@ -95,7 +82,8 @@ def forecast_backtest(sales: DataFrame, deviations: float = 1.96) -> DataFrame:
         "company", "year", "history_rows", "forecast_mean", "forecast_stddev"
     )
     actual = usable.select("company", "year", revenue().alias("revenue"))
-    covered = within_deviations("revenue", "forecast_mean", "forecast_stddev", deviations)
+    miss = F.expr("abs(revenue - forecast_mean)")
+    covered = miss <= reach("forecast_mean", "forecast_stddev", deviations)
     return (
         join_on(actual, lookup_table(forecasts), ["company", "year"])
         .groupBy(*forecasts.columns)
@@ -124,6 +112,37 @@ def revenue_trend_forecast(sales: DataFrame) -> DataFrame:
     return trends.where("years >= 2")
 
 
+def _with_kept_moments(state: DataFrame) -> DataFrame:
+    mean = F.expr("try_divide(double(value_total), value_count)")
+    return state.withColumns({"mean_revenue": mean, "stddev_revenue": stddev_from_sums()})
+
+
+def _clip_once(counts: DataFrame, state: DataFrame, deviations: float, small: bool) -> DataFrame:
+    """Narrow each company's kept range, and take the rows that fall out of it off its sums."""
+    mean, distance = F.col("mean_revenue"), reach("mean_revenue", "stddev_revenue", deviations)
+    narrowed = _with_kept_moments(state).withColumns(
+        {"new_low": F.greatest("low", mean - distance), "new_high": F.least("high", mean + distance)}
+    )
+    limits = narrowed.select("company", "low", "high", "new_low", "new_high")
+    dropped = join_on(counts, broadcast_if(small, limits), ["company"]).where(
+        "revenue BETWEEN low AND high AND revenue NOT BETWEEN new_low AND new_high"
+    )
+    deductions = dropped.selectExpr(
+        "company", *(f"{term} AS {name}" for name, term in power_terms("revenue", "-copies").items())
+    )
+    return (
+        narrowed.unionByName(deductions, allowMissingColumns=True)
+        .groupBy("company")
+        .agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in POWER_SUMS),
+            F.expr("max(all_rows) AS all_rows"),
+            F.expr("max(rounds) + int(min(value_count) < 0) AS rounds"),
+            F.expr("max(new_low) AS low"),
+            F.expr("max(new_high) AS high"),
+        )
+    )
+
+
 def clipped_revenue_moments(
     sales: DataFrame, deviations: float = 3.0, max_clips: int = 10
 ) -> DataFrame:
@@ -131,38 +150,29 @@ def clipped_revenue_moments(
 
     Rows further than ``deviations`` from their company's mean are dropped and the moments taken
     again, ``max_clips`` times at most; ``rounds`` counts the times that dropped something. What is
-    kept is always one range of revenues, so only its two ends are carried from step to step.
+    kept is always one range of revenues, so a company's whole state is that range and its sums.
     """
     revenues = sales.select("company", revenue().alias("revenue")).dropna(subset="revenue")
-    counts = materialize(value_counts(revenues, ["company"], "revenue"))
-    kept_figures = [
-        F.sum("copies").alias("kept_rows"),
-        F.min("revenue").alias("lowest"),
-        F.max("revenue").alias("highest"),
-        (weighted_total("revenue", "copies").cast("double") / F.sum("copies")).alias("mean"),
-        weighted_stddev("revenue", "copies").alias("stddev"),
-    ]
-
-    def inside(value: str) -> Column:
-        return within_deviations(value, "mean", "stddev", deviations)
-
-    stays = F.expr("revenue BETWEEN lowest AND highest") & inside("revenue")
-    clips = F.col("rounds") + (~(inside("lowest") & inside("highest"))).cast("int")
-
-    unclipped = counts.groupBy("company").agg(*kept_figures)
-    state = materialize(unclipped.selectExpr("*", "kept_rows AS all_rows", "0 AS rounds"))
-    small = fits_broadcast(state)
-    for clip in range(1, max_clips + 1):
-        limits = broadcast_if(small, state.withColumn("rounds", clips))
-        kept = join_on(counts, limits, ["company"]).where(stays)
-        state = kept.groupBy("company", "all_rows", "rounds").agg(*kept_figures)
-        if clip % _CLIPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
-    return state.selectExpr(
+    with cached(revenues.groupBy("company", "revenue").agg(F.count("*").alias("copies"))) as counts:
+        state = materialize(
+            counts.groupBy("company").agg(
+                *power_sums("revenue", "copies"),
+                F.expr("sum(copies) AS all_rows"),
+                F.expr("0 AS rounds"),
+                F.expr("double(min(revenue)) AS low"),
+                F.expr("double(max(revenue)) AS high"),
+            )
+        )
+        small = fits_broadcast(state)
+        for clips in range(1, max_clips + 1):
+            state = materialize(_clip_once(counts, state, deviations, small))
+            if state.where(F.col("rounds") == clips).isEmpty():
+                break
+    return _with_kept_moments(state).selectExpr(
         "company",
-        "kept_rows",
-        "all_rows - kept_rows AS dropped_rows",
+        "value_count AS kept_rows",
+        "all_rows - value_count AS dropped_rows",
         "rounds",
-        "mean AS mean_revenue",
-        "stddev AS stddev_revenue",
+        "mean_revenue",
+        "stddev_revenue",
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specworth.distributed.workspace import materialize
+from specworth.functions.fingerprints import FINGERPRINT, fingerprint
 from specworth.operators.contexts import CONTEXT, in_contexts
 from specworth.schema import COMPONENTS
 
@@ -13,10 +14,8 @@ _PRODUCT = ("company", "type_name", *COMPONENTS)
 VALUES_PER_TILE = 256
 
 
-def _yearly_product_prices(sales: DataFrame) -> DataFrame:
-    """The mean price of each fully described product in each year."""
-    usable = sales.where("price > 0").dropna(subset=[*_PRODUCT, "year"])
-    return usable.groupBy(*_PRODUCT, "year").agg(F.avg("price").alias("price"))
+def _fully_described(sales: DataFrame) -> DataFrame:
+    return sales.where("price > 0").dropna(subset=[*_PRODUCT, "year"])
 
 
 def like_for_like_price_index(sales: DataFrame) -> DataFrame:
@@ -25,8 +24,14 @@ def like_for_like_price_index(sales: DataFrame) -> DataFrame:
     ``price_ratio`` is the geometric mean of this year's price over last year's, so a change in
     the company's range does not move it.
     """
-    years = Window.partitionBy(*_PRODUCT).orderBy("year")
-    steps = _yearly_product_prices(sales).select(
+    prices = (
+        _fully_described(sales)
+        .selectExpr(*fingerprint(_PRODUCT), "company", "year", "price")
+        .groupBy(*FINGERPRINT, "company", "year")
+        .agg(F.avg("price").alias("price"))
+    )
+    years = Window.partitionBy(*FINGERPRINT).orderBy("year")
+    steps = prices.select(
         "company",
         "year",
         F.lag("year").over(years).alias("previous_year"),
@@ -48,7 +53,8 @@ def upgrade_premiums(sales: DataFrame) -> DataFrame:
     Sales rows are never paired: they are first reduced to one price per context and value, and
     every pair of values formed from those is part of the result.
     """
-    offers = in_contexts(_yearly_product_prices(sales), ["price"], ["company", "type_name", "year"])
+    prices = _fully_described(sales).groupBy(*_PRODUCT, "year").agg(F.avg("price").alias("price"))
+    offers = in_contexts(prices, ["price"], fixed=["company", "type_name", "year"])
     contested = materialize(
         offers.withColumn("choices", F.count("*").over(Window.partitionBy(*CONTEXT)))
         .where("choices > 1")

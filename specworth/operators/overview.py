@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on
-from specworth.distributed.quantiles import exact_median, value_counts
+from specworth.distributed.quantiles import histogram, histogram_median
 from specworth.distributed.ranking import first_rows
 from specworth.functions.measures import revenue, share_of
 from specworth.operators.revenue import latest_year_figures
@@ -79,8 +79,8 @@ def company_scorecard(sales: DataFrame, shares: Shares = DEFAULT_SHARES) -> Data
         share_of(mean_price, shares.overhead).alias("overhead"),
         *latest_year_figures(),
     )
-    unit_counts = value_counts(sales, ["company"], "sales")
-    medians = exact_median(unit_counts, ["company"], "sales", "median_sales").drop("row_count")
+    units = histogram(sales, ["company"], "sales").groupBy("company")
+    medians = units.agg(histogram_median("sales").alias("median_sales"))
     models = model_totals(sales).dropna(subset=["type_name", "total_sales"])
     best = first_rows(models, 1, [F.desc("total_sales"), "type_name"], ["company"])
     for figures in (medians, best.selectExpr("company", "type_name AS top_model")):

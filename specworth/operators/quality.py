@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on, lookup_table
-from specworth.distributed.quantiles import exact_median, value_counts
+from specworth.distributed.quantiles import exact_median
 from specworth.distributed.workspace import materialize
+from specworth.functions.fingerprints import fingerprint
 from specworth.functions.measures import revenue
 from specworth.functions.text import folded_spelling
 from specworth.operators.components import by_component
@@ -68,7 +69,8 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
 
 def repeated_row_impact(sales: DataFrame) -> DataFrame:
     """Units and revenue with and without repeated rows, for the companies that have any."""
-    rows = sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
+    narrow = sales.selectExpr("company", "price", "sales", *fingerprint(SALES_COLUMNS))
+    rows = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
     companies = rows.groupBy("company").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -87,9 +89,8 @@ def price_outliers(sales: DataFrame, factor: float = 3.0, min_rows: int = 5) ->
     """
     model_year = ["company", "type_name", "year"]
     priced = sales.dropna(subset=[*model_year, "price"])
-    counts = value_counts(priced, model_year, "price")
-    medians = exact_median(counts, model_year, "price", "median_price")
-    usual = medians.where(F.col("row_count") >= min_rows).where("median_price > 0")
+    medians = exact_median(priced, model_year, "price", "median_price", min_rows)
+    usual = medians.where("median_price > 0")
     price, median = F.col("price").cast("double"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -20,15 +20,41 @@ def yearly_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("company", "year").agg(F.sum(revenue()).alias("revenue"))
 
 
-def yearly_moments(sales: DataFrame) -> DataFrame:
+def yearly_moments(sales: DataFrame, *other_figures: Column) -> DataFrame:
     """``yearly_revenue`` with the number and variance of the rows behind it; streams too."""
     return sales.groupBy("company", "year").agg(
         F.sum(revenue()).alias("revenue"),
         F.count(revenue()).alias("revenue_rows"),
         F.var_pop(revenue()).alias("revenue_variance"),
+        *other_figures,
     )
 
 
+def year_summary() -> Column:
+    """One row of ``yearly_moments`` as a value, to be listed for ``with_pooled_moments``."""
+    return F.struct("year", "revenue", "revenue_rows", "revenue_variance")
+
+
+def with_pooled_moments(rows: DataFrame, years: str) -> DataFrame:
+    """Replace a list of ``year_summary`` values by the moments of all their rows together.
+
+    Adds ``pooled_rows``, ``mean_revenue`` and ``stddev_revenue`` without reading the sales again.
+    The list has one entry per year, so it stays short.
+    """
+
+    def summed(term: str, zero: str = "0D") -> str:
+        counted = f"filter(array_sort({years}), y -> y.revenue_rows > 0)"
+        return f"aggregate({counted}, {zero}, (total, y) -> total + {term})"
+
+    spread = "y.revenue_variance + pow(y.revenue / y.revenue_rows - mean_revenue, 2)"
+    return rows.selectExpr(
+        "*",
+        f"{summed('y.revenue_rows', '0L')} AS pooled_rows",
+        f"try_divide({summed('y.revenue')}, pooled_rows) AS mean_revenue",
+        f"sqrt(try_divide({summed(f'y.revenue_rows * ({spread})')}, pooled_rows)) AS stddev_revenue",
+    ).drop(years)
+
+
 def latest_year_figures() -> list[Column]:
     """Aggregates that pick the greatest year, and its revenue, from one row per year."""
     return [F.max("year").alias("latest_year"), F.max_by("revenue", "year").alias("latest_revenue")]
@@ -39,6 +65,12 @@ def latest_revenue(sales: DataFrame) -> DataFrame:
     return yearly_revenue(sales).groupBy("company").agg(*latest_year_figures())
 
 
+def company_outlook(yearly: DataFrame) -> DataFrame:
+    """``revenue_moments`` and ``latest_revenue`` together, from the rows of ``yearly_moments``."""
+    years = F.collect_list(year_summary()).alias("years")
+    return with_pooled_moments(yearly.groupBy("company").agg(*latest_year_figures(), years), "years")
+
+
 def revenue_growth_and_share(sales: DataFrame) -> DataFrame:
     """Yearly revenue with market share, rank in the year and growth on the calendar year before."""
     yearly = yearly_revenue(sales.dropna(subset=["year", "price", "sales"]))

@@ -1,12 +1,12 @@
 """Units sold and prices, by company, model and year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on
-from specworth.distributed.quantiles import exact_median, value_counts
+from specworth.distributed.quantiles import exact_median, histogram, histogram_median
 from specworth.distributed.ranking import with_position
-from specworth.functions.measures import truncated_mean, weighted_stddev, weighted_total
+from specworth.functions.measures import power_sums, stddev_from_sums, truncated_mean
 
 
 def model_totals(sales: DataFrame) -> DataFrame:
@@ -32,40 +32,44 @@ def top_model_per_company(sales: DataFrame, k: int = 1) -> DataFrame:
     return leading_models(model_totals(sales), k).drop("model_rank")
 
 
-def company_stats(sales: DataFrame, measure: str) -> DataFrame:
-    """Truncated mean, exact median and population deviation of a whole-number column."""
-    counts = value_counts(sales, ["company"], measure)
-    mean, median, stddev = (f"{figure}_{measure}" for figure in ("mean", "median", "stddev"))
-    moments = counts.groupBy("company").agg(
-        truncated_mean(weighted_total(measure, "copies"), F.sum("copies")).alias(mean),
-        weighted_stddev(measure, "copies").alias(stddev),
+def _stats(companies: DataFrame, measure: str) -> DataFrame:
+    return companies.select(
+        "company",
+        truncated_mean("value_total", "value_count").alias(f"mean_{measure}"),
+        F.col("median").alias(f"median_{measure}"),
+        stddev_from_sums().alias(f"stddev_{measure}"),
     )
-    medians = exact_median(counts, ["company"], measure, median)
-    return join_on(moments, medians, ["company"], "left").select("company", mean, median, stddev)
 
 
 def sales_stats(sales: DataFrame) -> DataFrame:
-    """``mean_sales``, ``median_sales`` and ``stddev_sales`` of each company."""
-    return company_stats(sales, "sales")
+    """Truncated mean, exact median and population deviation of each company's units sold."""
+    units = histogram(sales, ["company"], "sales").groupBy("company")
+    companies = units.agg(*power_sums("sales", "copies"), histogram_median("sales").alias("median"))
+    return _stats(companies, "sales")
 
 
 def price_stats(sales: DataFrame) -> DataFrame:
-    """``mean_price``, ``median_price`` and ``stddev_price`` of each company."""
-    return company_stats(sales, "price")
+    """The figures of ``sales_stats`` for price, which has too many values for a histogram."""
+    sums = sales.groupBy("company").agg(*power_sums("price", "int(price IS NOT NULL)"))
+    medians = exact_median(sales, ["company"], "price", "median")
+    return _stats(join_on(sums, medians, ["company"], "left"), "price")
 
 
 def avg_price_by_resolution(sales: DataFrame) -> DataFrame:
     """The truncated mean price of the whole laptop, for each company and screen resolution."""
     return sales.groupBy("company", "screen_resolution").agg(
-        truncated_mean(F.sum("price"), F.count("price")).alias("avg_price")
+        truncated_mean("sum(price)", "count(price)").alias("avg_price")
     )
 
 
+def price_extremes() -> list[Column]:
+    """Aggregates for a group's ``max_price`` and ``min_price``."""
+    return [F.max("price").alias("max_price"), F.min("price").alias("min_price")]
+
+
 def yearly_price_range(sales: DataFrame) -> DataFrame:
-    """``max_price`` and ``min_price`` of each company and year, in no order."""
-    return sales.groupBy("company", "year").agg(
-        F.max("price").alias("max_price"), F.min("price").alias("min_price")
-    )
+    """The highest and lowest price of each company and year, in no order."""
+    return sales.groupBy("company", "year").agg(*price_extremes())
 
 
 def price_range_by_year(sales: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on, lookup_table
+from specworth.distributed.joins import broadcast_if_small, join_on
+from specworth.distributed.workspace import materialize
 from specworth.operators.components import mean_price, option_totals, with_component_figures
 from specworth.schema import COMPONENTS, OVERHEAD
 from specworth.shares import DEFAULT_SHARES, Shares
@@ -41,11 +42,11 @@ def _passes(scenarios: DataFrame) -> Iterator[list[Shares]]:
 
 def _priceable_configs(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """Each requested configuration that has a price, with its eight mean prices and its count."""
-    means = lookup_table(option_totals(sales).withColumn("mean", mean_price()))
+    means = materialize(option_totals(sales).withColumn("mean", mean_price()))
     overall = means.where(F.col("component") == OVERHEAD).select("mean").scalar()
     configs = requests.groupBy(*COMPONENTS).agg(F.count("*").alias("requests"))
-    known = with_component_figures(configs, means, "mean").dropna().drop(*COMPONENTS)
-    return known.withColumn(f"{OVERHEAD}_mean", overall)
+    known = with_component_figures(configs, broadcast_if_small(means), "mean").dropna()
+    return known.drop(*COMPONENTS).withColumn(f"{OVERHEAD}_mean", overall)
 
 
 def _as_struct(shares: Shares) -> str:

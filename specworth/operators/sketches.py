@@ -19,17 +19,26 @@ _MARKET_LEVELS = {**_COMPANY_LEVELS, "year": ("year",), "total": ()}
 _MERGE_GROUPS = 256
 
 
-def approx_price_quantiles(sales: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def approx_price_quantiles(sales: DataFrame, sketch_size: int = 1000) -> DataFrame:
     """The 10th, 50th and 90th percentile of each company's prices, per year and overall.
 
-    Each is a real price whose rank is off by at most ``rank_error`` of the group's rows.
+    One KLL sketch (Karnin, Lang and Liberty, 2016) is built per company and year and merged for
+    the company. Each result is a real price; at the default size its rank is off by about 0.1%.
     """
-    quantiles = F.percentile_approx("price", [0.1, 0.5, 0.9], math.ceil(1 / rank_error))
-    return at_levels(
-        sales.where("price IS NOT NULL"),
-        _COMPANY_LEVELS,
-        F.count("*").alias("row_count"),
-        *(quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90"))),
+    sketches = (
+        sales.where("price IS NOT NULL")
+        .groupBy("company", "year")
+        .agg(F.kll_sketch_agg_bigint("price", sketch_size).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")
+    percentiles = {
+        f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        for percent in (10, 50, 90)
+    }
+    return (
+        at_levels(sketches, _COMPANY_LEVELS, merged)
+        .withColumns({"row_count": F.kll_sketch_get_n_bigint("sketch"), **percentiles})
+        .drop("sketch")
     )
 
 

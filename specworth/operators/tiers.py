@@ -19,7 +19,7 @@ def _starting_centres(prices: DataFrame, tiers: int) -> Centres:
         f"tier_{tier}": f"(row_count * {2 * tier - 1} - 1) div {2 * tiers} + 1"
         for tier in range(1, tiers + 1)
     }
-    found = values_at_ranks(prices, [], "price", ranks).first()
+    found = values_at_ranks(prices, [], "price", ranks, weight="copies").first()
     return {tier: Fraction(found[name] if found else 0) for tier, name in enumerate(ranks, 1)}
 
 

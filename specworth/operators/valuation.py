@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on, lookup_table
-from specworth.distributed.quantiles import exact_median, value_counts
+from specworth.distributed.quantiles import exact_median
 from specworth.distributed.ranking import first_rows
 from specworth.functions.measures import ratio
 from specworth.operators.components import estimated_cost, option_totals, with_component_figures
@@ -73,9 +73,7 @@ def best_value_models(
     ratios = estimate_prices(rated, CostModel.fit(sales, shares)).selectExpr(
         *model_year, "est_price / price AS row_ratio"
     )
-    counts = value_counts(ratios, model_year, "row_ratio")
-    medians = exact_median(counts, model_year, "row_ratio", "value_ratio")
-    competing = medians.where(F.col("row_count") >= min_rows)
+    competing = exact_median(ratios, model_year, "row_ratio", "value_ratio", min_rows)
     best = first_rows(competing, count, [F.desc("value_ratio"), "company", "type_name"], ["year"])
     return best.selectExpr(
         "year", "position", "company", "type_name", "row_count AS rated_rows", "value_ratio"

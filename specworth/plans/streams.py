@@ -9,10 +9,11 @@ from specworth.plans.exports import GOOD_ROWS_SQL
 from specworth.plans.feed import FEED_UPSERT_SQL
 from specworth.plans.revenue import INVESTMENT_RANKING_SQL, LATEST_REVENUE_SQL
 from specworth.plans.sql_parts import PER_COMPONENT
+from specworth.schema import COMPONENTS, FEED_SCHEMA, REQUEST_SCHEMA, sales_fields
 from specworth.sources.archive import with_archived_file_id
-from specworth.sources.tables import read_archived_lines, read_feed, read_requests, read_sales
+from specworth.sources.tables import read_archived_lines, read_feed, read_sales, table_path
 from specworth.streaming.feed import CorrectedOsRevenue, PriceRecordAlerts
-from specworth.streaming.replay import batches_in_order, mixed_batches, replay, replay_exports
+from specworth.streaming.replay import batches_in_order, replay, replay_exports, replay_table
 from specworth.streaming.requests import OptionDemand, QuoteStream
 from specworth.streaming.sales import (
     ExportLoader,
@@ -27,8 +28,7 @@ STREAM_CSV_INGEST_SQL = GOOD_ROWS_SQL
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after all exports have arrived in a watched folder."""
     job = ExportLoader(spark, scratch_path(spark, "export-loader"))
-    deliveries = batches_in_order(read_archived_lines(spark, data_dir), "file_id")
-    return with_archived_file_id(replay_exports(job, deliveries))
+    return with_archived_file_id(replay_exports(job, read_archived_lines(spark, data_dir)))
 
 
 STREAM_ESTIMATE_PRICES_SQL = f"""
@@ -41,8 +41,8 @@ def stream_estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "quote-stream")
     model = StoredCostModel(spark, f"{path}/model")
     model.fit(read_sales(spark, data_dir))
-    arrivals = batches_in_order(read_requests(spark, data_dir), "request_id")
-    quotes = replay(QuoteStream(spark, path, model.load()), arrivals)
+    job = QuoteStream(spark, path, model.load())
+    quotes = replay_table(job, table_path(data_dir, "laptop_configs"), REQUEST_SCHEMA)
     return quotes.select("request_id", "requested_at", "est_price")
 
 
@@ -57,7 +57,7 @@ GROUP BY ALL
 def stream_option_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand for each option, late requests included."""
     job = OptionDemand(spark, scratch_path(spark, "option-demand"))
-    return replay(job, batches_in_order(read_requests(spark, data_dir), "request_id"))
+    return replay_table(job, table_path(data_dir, "laptop_configs"), REQUEST_SCHEMA)
 
 
 STREAM_TOP_MODELS_SQL = """
@@ -70,7 +70,8 @@ FROM laptop_sales WHERE sales IS NOT NULL GROUP BY company, type_name QUALIFY mo
 def stream_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running leaderboard of each company's three best sellers."""
     job = Leaderboard(spark, scratch_path(spark, "leaderboard"))
-    return replay(job, mixed_batches(read_sales(spark, data_dir)))
+    schema = sales_fields("company", "type_name", "sales")
+    return replay_table(job, table_path(data_dir, "laptop_sales"), schema)
 
 
 STREAM_COMPONENT_COSTS_SQL = f"""
@@ -84,7 +85,8 @@ SELECT 'overhead', NULL, count(price), 0.15 * avg(price) FROM laptop_sales HAVIN
 def stream_component_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running cost model."""
     job = LiveCostModel(spark, scratch_path(spark, "live-costs"))
-    return replay(job, mixed_batches(read_sales(spark, data_dir))).drop("price_total")
+    schema = sales_fields(*COMPONENTS, "price")
+    return replay_table(job, table_path(data_dir, "laptop_sales"), schema)
 
 
 STREAM_INVESTMENT_RANKING_SQL = f"""
@@ -96,7 +98,8 @@ FROM ({INVESTMENT_RANKING_SQL}) JOIN ({LATEST_REVENUE_SQL}) USING (company, late
 def stream_investment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running investor ranking."""
     job = LiveInvestmentRanking(spark, scratch_path(spark, "live-ranking"))
-    return replay(job, mixed_batches(read_sales(spark, data_dir)))
+    schema = sales_fields("company", "price", "year", "sales")
+    return replay_table(job, table_path(data_dir, "laptop_sales"), schema)
 
 
 STREAM_CORRECTED_OS_REVENUE_SQL = f"""
@@ -109,7 +112,7 @@ FROM ({FEED_UPSERT_SQL}) GROUP BY op_sys
 def stream_corrected_os_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running operating system revenue, net of corrections and withdrawals."""
     job = CorrectedOsRevenue(spark, scratch_path(spark, "os-revenue"))
-    return replay(job, batches_in_order(read_feed(spark, data_dir), "received_at"))
+    return replay_table(job, table_path(data_dir, "laptop_feed"), FEED_SCHEMA)
 
 
 STREAM_PRICE_RECORDS_SQL = """

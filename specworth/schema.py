@@ -1,7 +1,5 @@
 """Columns of the sales table and of the tables around it."""
 
-from collections.abc import Iterable
-
 # A configuration is one value for each component. "memory" means storage.
 COMPONENTS = ("inches", "screen_resolution", "cpu", "ram", "memory", "gpu", "op_sys")
 
@@ -13,16 +11,13 @@ NUMBER_TYPES = {"price": "bigint", "year": "int", "sales": "bigint"}
 SALES_COLUMNS = (*TEXT_COLUMNS, *NUMBER_TYPES)
 
 
-def _text_fields(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
+def sales_fields(*names: str) -> str:
+    """The schema of some columns of the sales table."""
+    return ", ".join(f"{name} {NUMBER_TYPES.get(name, 'string')}" for name in names)
 
 
-SALES_SCHEMA = ", ".join(
-    [_text_fields(TEXT_COLUMNS), *(f"{name} {kind}" for name, kind in NUMBER_TYPES.items())]
-)
-REQUEST_SCHEMA = (
-    f"request_id bigint, requested_at timestamp, {_text_fields(COMPONENTS)}, company string"
-)
+SALES_SCHEMA = sales_fields(*SALES_COLUMNS)
+REQUEST_SCHEMA = f"request_id bigint, requested_at timestamp, {sales_fields(*COMPONENTS, 'company')}"
 FEED_SCHEMA = (
     "message_id bigint, received_at timestamp, record_id bigint, reported_at timestamp, "
     f"withdrawn boolean, {SALES_SCHEMA}"

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on
+from specworth.distributed.joins import broadcast_if_small, join_on
 from specworth.distributed.ranking import first_rows
 from specworth.distributed.workspace import materialize
 from specworth.sources.files import Files
@@ -54,7 +54,8 @@ class Commits:
     def commit(self, write: Callable[[str], None], number: int | None = None) -> int:
         """Make commit ``number``, or the next one, from what ``write`` puts at the path it gets.
 
-        Nothing happens if that commit exists, and nothing shows if ``write`` raises.
+        Nothing happens if that commit exists, and nothing shows if ``write`` raises. New commits
+        must be made in order of their numbers.
         """
         number = self.next_number() if number is None else number
         if not self.has(number):
@@ -125,13 +126,11 @@ class KeyedTable(Commits):
 
         ``matching`` limits them to the keys found in a stored DataFrame, before any is shuffled.
         """
-        numbers = [number for number in self.numbers() if before is None or number < before]
-        last_whole = max((n for n in numbers if n % self.WHOLE_EVERY == 0), default=0)
-        numbers = [number for number in numbers if number >= last_whole]
+        numbers = self._needed(self.next_number() if before is None else before)
         versions = self.scan(numbers, f"{self.schema}, _commit bigint")
         if numbers and matching is not None:
             keys = matching.select(*self.keys)
-            versions = join_on(versions, broadcast_if(fits_broadcast(keys), keys), self.keys, "semi")
+            versions = join_on(versions, broadcast_if_small(keys), self.keys, "semi")
         if len(numbers) > 1:
             versions = first_rows(versions, 1, [F.desc("_commit")], self.keys, "_age")
         return versions.drop("_commit", "_age")
@@ -149,3 +148,13 @@ class KeyedTable(Commits):
         both = amounts.unionByName(self.read(before=number, matching=amounts))
         totals = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
         self.upsert(both.groupBy(*self.keys).agg(*totals), number)
+
+    def _needed(self, before: int) -> list[int]:
+        """The commits before a number, from the last whole one on."""
+        recent = range(max(before - 1, 0) // self.WHOLE_EVERY * self.WHOLE_EVERY, before)
+        if self.has(recent.start):
+            # The usual case, which spares a long-running stream a listing of all its commits.
+            return [number for number in recent if self.has(number)]
+        numbers = [number for number in self.numbers() if number < before]
+        last_whole = max((n for n in numbers if n % self.WHOLE_EVERY == 0), default=0)
+        return [number for number in numbers if number >= last_whole]

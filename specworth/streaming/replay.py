@@ -1,57 +1,75 @@
-"""Feeding a stored table to a streaming job, to backfill the job or to rehearse it."""
+"""Feeding stored data to a streaming job in several batches, to backfill or to rehearse it.
+
+A replay that was interrupted resumes when it is called again with the same input.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specworth.sources.archive import restore_exports
 from specworth.sources.store import Commits
 from specworth.sources.tables import stream_table
-from specworth.sources.text_lines import stream_lines
+from specworth.sources.text_lines import read_lines, stream_lines
 from specworth.streaming.job import StreamingJob
 
 DEFAULT_BATCHES = 3
 
 
-def _cut(rows: DataFrame, key: Column, cuts: Sequence) -> list[DataFrame]:
-    batches = []
-    for cut in cuts:
-        batches.append(rows.where(key.isNull() | (key <= cut)))
-        rows = rows.where(key > cut)
-    return [*batches, rows]
+def _inbox(job: StreamingJob) -> Commits:
+    return Commits(job.spark, f"{job.path}/inbox")
+
+
+def _part(total: int, batches: int) -> int:
+    return max(1, -(-total // batches))
+
+
+def replay_table(
+    job: StreamingJob, path: str, schema: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Stream the ``schema`` columns of a Parquet table through a job, and return its result.
+
+    The table's files are read where they lie. Only a table of fewer files than ``batches`` is
+    first copied into smaller ones.
+    """
+    table = job.spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        inbox = _inbox(job)
+        inbox.commit(table.write.option("maxRecordsPerFile", _part(table.count(), batches)).parquet, 0)
+        table, path = inbox.scan([0], schema), inbox.folder(0)
+    reader = job.spark.readStream.option("maxFilesPerTrigger", _part(len(table.inputFiles()), batches))
+    job.start(reader.schema(schema).parquet(path)).awaitTermination()
+    return job.result()
+
+
+def replay_exports(
+    job: StreamingJob, lines: DataFrame, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Restore archived lines as CSV files, stream those through a job, and return its result."""
+    inbox = _inbox(job)
+    inbox.commit(partial(restore_exports, lines), 0)
+    files = len(read_lines(job.spark, inbox.path).inputFiles())
+    job.start(stream_lines(job.spark, inbox.path, _part(files, batches))).awaitTermination()
+    return job.result()
 
 
 def batches_in_order(rows: DataFrame, column: str, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """All rows, cut into consecutive ranges of ``column`` that are about equally full."""
     fractions = [number / count for number in range(1, count + 1)]
     ends = rows.agg(F.percentile_approx(column, fractions, 1000)).first()[0] or []
-    return _cut(rows, F.col(column), ends[:-1])
-
-
-def mixed_batches(rows: DataFrame, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
-    """All rows, dealt into batches by their hash, for a table that has no order of arrival."""
-    cuts = [2**32 * number // count - 2**31 for number in range(1, count)]
-    return _cut(rows, F.hash(*rows.columns), cuts)
+    key, batches = F.col(column), []
+    for end in ends[:-1]:
+        batches.append(rows.where(key.isNull() | (key <= end)))
+        rows = rows.where(key > end)
+    return [*batches, rows]
 
 
 def replay(job: StreamingJob, batches: Sequence[DataFrame]) -> DataFrame:
-    """Deliver the batches in turn, letting the job catch up after each, and return its result.
-
-    The job resumes from its checkpoint every time, and so does a replay that was interrupted.
-    """
-    inbox = Commits(job.spark, f"{job.path}/inbox")
+    """Deliver batches strictly in turn, letting the job catch up after each; return its result."""
+    inbox = _inbox(job)
     for number, batch in enumerate(batches):
         inbox.commit(batch.write.parquet, number)
         job.start(stream_table(job.spark, inbox.path, batch.schema)).awaitTermination()
     return job.result()
-
-
-def replay_exports(job: StreamingJob, batches: Sequence[DataFrame]) -> DataFrame:
-    """``replay`` for batches of archived lines, which are delivered as CSV files."""
-    inbox = Commits(job.spark, f"{job.path}/inbox")
-    for number, batch in enumerate(batches):
-        inbox.commit(partial(restore_exports, batch), number)
-        job.start(stream_lines(job.spark, inbox.path)).awaitTermination()
-    return job.result()

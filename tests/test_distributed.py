@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from specworth.distributed import joins, ranking
+from specworth.distributed import joins, quantiles, ranking
 from specworth.distributed.graph import connected_components
-from specworth.distributed.quantiles import exact_median, value_counts
 from specworth.distributed.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.comparison import assert_rows, executed_plan
 from tests.samples import frame
@@ -66,9 +65,25 @@ def test_medians_are_exact_across_signs_and_magnitudes(spark, kind):
         groups = {group: [value / 7e5 for value in values] for group, values in groups.items()}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     table = frame(spark, [*rows, (-4, None)], f"team int, score {kind}")
+    medians = [(group, len(v), float(statistics.median(v))) for group, v in groups.items()]
+    assert_rows(quantiles.exact_median(table, ["team"], "score", "median"), medians)
+
+    counted = quantiles.histogram(table, ["team"], "score").groupBy("team", "row_count")
+    assert_rows(counted.agg(quantiles.histogram_median("score")), [*medians, (-4, 0, None)])
+
+
+def test_a_crowded_range_is_narrowed_before_it_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 3)
+    groups = {
+        "close together": [2**60 + n for n in range(200)] + [2**60 + 2**50],
+        "all equal": [7] * 50,
+        "two clumps": [10**6 + n for n in range(20)] + [10**6 + 9000 + n for n in range(20)],
+    }
+    rows = [(group, value) for group, values in groups.items() for value in values]
+    ranks = {"twentieth": "20", "next": "21", "last": "row_count"}
     assert_rows(
-        exact_median(value_counts(table, ["team"], "score"), ["team"], "score", "median"),
-        [(group, len(values), float(statistics.median(values))) for group, values in groups.items()],
+        quantiles.values_at_ranks(frame(spark, rows, "team string, n bigint"), ["team"], "n", ranks),
+        [(group, len(v), v[19], v[20], v[-1]) for group, v in groups.items()],
     )
 
 

@@ -65,8 +65,8 @@ def test_the_recommendation_needs_one_scan_and_no_sort(spark, data_dir):
     assert "rangepartitioning" not in plan
 
 
-def test_an_exact_median_reads_the_sales_once(spark, data_dir):
-    plan = executed_plan(QUERIES["price_stats"](spark, data_dir))
+def test_the_statistics_of_units_read_the_sales_once(spark, data_dir):
+    plan = executed_plan(QUERIES["sales_stats"](spark, data_dir))
     assert plan.count("FileScan") == 1
     assert "SinglePartition" not in plan
 

@@ -16,7 +16,7 @@ from specworth.sources.tables import (
     stream_table,
 )
 from specworth.streaming.feed import CorrectedOsRevenue, PriceRecordAlerts
-from specworth.streaming.replay import batches_in_order, mixed_batches, replay, replay_exports
+from specworth.streaming.replay import batches_in_order, replay, replay_exports, replay_table
 from specworth.streaming.requests import OptionDemand, QuoteStream
 from specworth.streaming.sales import (
     ExportLoader,
@@ -55,11 +55,11 @@ def test_a_job_stopped_on_either_side_of_its_commit_resumes(
 
 
 def test_arriving_exports_are_loaded_once_across_a_stop(spark, odd_dir, tmp_path):
-    batches = batches_in_order(read_archived_lines(spark, odd_dir), "file_id", 2)
+    archive = read_archived_lines(spark, odd_dir)
     job = ExportLoader(spark, str(tmp_path))
     with stopped_at(job.loads.folder(0), after=True):
-        replay_exports(job, batches)
-    loaded = with_archived_file_id(replay_exports(job, batches))
+        replay_exports(job, archive)
+    loaded = with_archived_file_id(replay_exports(job, archive))
     assert_matches_sql(loaded, streams.STREAM_CSV_INGEST_SQL, odd_dir)
     assert_rows(job.quarantine().where("raw_line = '\t'").select("error"), [("fields",)])
 
@@ -116,6 +116,18 @@ def test_a_running_job_takes_files_a_few_at_a_time(spark, shop, tmp_path):
 @pytest.mark.parametrize("count", [1, 4])
 def test_batches_hold_every_row_once(spark, odd_dir, count):
     sales = read_sales(spark, odd_dir)
-    for batches in (mixed_batches(sales, count), batches_in_order(sales, "year", count)):
-        assert len(batches) == count
-        assert_rows([row for batch in batches for row in batch.collect()], sales.collect())
+    batches = batches_in_order(sales, "year", count)
+    assert len(batches) == count
+    assert_rows([row for batch in batches for row in batch.collect()], sales.collect())
+
+
+@pytest.mark.parametrize(("files", "copied"), [(1, True), (3, False)])
+def test_a_table_is_copied_for_replay_only_if_it_has_too_few_files(
+    spark, shop, tmp_path, files, copied
+):
+    shop.coalesce(1).repartition(files).write.parquet(str(tmp_path / "sales"))
+    job = Leaderboard(spark, str(tmp_path / "job"), k=1)
+    leaders = replay_table(job, str(tmp_path / "sales"), SALES_SCHEMA)
+    assert_rows(leaders.select("total_sales"), [(30,), (11,), (11,), (40,)])
+    assert job.output.numbers() == [0, 1, 2]
+    assert (tmp_path / "job" / "inbox").exists() is copied
