@@ -12,7 +12,9 @@ from specworth.distributed.workspace import materialize
 _BYTES_PER_FIELD = 16
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on ``keys``, a null key matching a null key, and keep the left side's key columns.
 
     ``right`` is broadcast only if it is marked for that, never on Spark's own guess, which knows

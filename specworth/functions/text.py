@@ -26,3 +26,8 @@ def folded_spelling(value: Column) -> Column:
 def folded_name(name: Column) -> Column:
     """A company name in lower case, without the spaces around it."""
     return F.lower(F.trim(name))
+
+
+def most_common(text: str) -> Column:
+    """The aggregate for the text with the greatest ``row_count``; ties go to the first in order."""
+    return F.expr(f"min_by({text}, struct(-row_count, {text}))")

@@ -57,7 +57,8 @@ class StoredCostModel:
 
     def load(self) -> CostModel:
         """The model, ready for pricing; it must have been fitted."""
-        return CostModel.from_table(self.table.scan([self.table.latest_number()], self.table.schema))
+        latest = self.table.latest_number()
+        return CostModel.from_table(self.table.scan([latest], COST_TABLE_SCHEMA))
 
     def changes(self) -> DataFrame:
         """Every cost as fitted on the history and as it is now, with the rows added since."""

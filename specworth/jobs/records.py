@@ -30,7 +30,8 @@ class RecordTable:
         if batch is None:
             batch = self.versions.next_number()
         arrived = materialize(latest_versions(messages))
-        changes = newer_versions(arrived, self.versions.read(before=batch, matching=arrived))
+        stored = self.versions.read(before=batch, matching=arrived)
+        changes = materialize(newer_versions(arrived, stored))
         self.versions.upsert(changes.drop("replaces"), batch)
         return changes
 

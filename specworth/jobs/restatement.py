@@ -21,7 +21,8 @@ class YearlyRevenueTable:
     def create(self, history: DataFrame) -> None:
         """Write the table from the sales history, unless that has been done."""
         totals = yearly_revenue(history.dropna(subset=["price", "sales"]))
-        self.table.upsert(totals.selectExpr("*", "revenue AS history_revenue", "0L AS added_rows"), 0)
+        rows = totals.selectExpr("*", "revenue AS history_revenue", "0L AS added_rows")
+        self.table.upsert(rows, 0)
 
     def restate(self, feed: DataFrame) -> None:
         """Upsert the company years whose revenue the current records of ``feed`` change.

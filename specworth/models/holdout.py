@@ -50,7 +50,8 @@ def price_holdout(sales: DataFrame, year: int) -> Holdout:
     """
     usable = sales.where("price > 0")
     predictions = _predicted(PRICE_MODEL, usable, year, "percentile_approx(price, 0.5)")
-    return _scored(predictions, PRICE_MODEL.output, "percentile_approx(abs({} - price) / price, 0.5)")
+    median_error = "percentile_approx(abs({} - price) / price, 0.5)"
+    return _scored(predictions, PRICE_MODEL.output, median_error)
 
 
 def units_holdout(sales: DataFrame, year: int) -> Holdout:

@@ -22,7 +22,8 @@ _NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 def _marked(name: str, text: str) -> str:
     """SQL that puts the name of its column before every word of a text."""
-    return f"{name} || ':' || replace(replace({text}, '{_NO_BREAK_SPACE}', ' '), ' ', ' ' || {name} || ':')"
+    spaced = f"replace({text}, '{_NO_BREAK_SPACE}', ' ')"
+    return f"{name} || ':' || replace({spaced}, ' ', ' ' || {name} || ':')"
 
 
 def _words(*marked_texts: str) -> str:

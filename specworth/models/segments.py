@@ -43,10 +43,12 @@ def _grid_cells(sales: DataFrame) -> DataFrame:
         "memory": ("storage_gb", gigabytes("value")),
         "weight": ("weight_kg", quantity("value", "kg")),
     }
-    step = F.coalesce(
-        *(F.when(F.col("component") == text, _on_grid(*reading)) for text, reading in readings.items())
-    )
-    steps = lookup_table(by_component(sales, [], list(readings)).distinct().withColumn("step", step))
+    step_by_column = [
+        F.when(F.col("component") == text, _on_grid(trait, amount))
+        for text, (trait, amount) in readings.items()
+    ]
+    texts = by_component(sales, [], list(readings)).distinct()
+    steps = lookup_table(texts.withColumn("step", F.coalesce(*step_by_column)))
     placed = with_component_figures(sales, steps, "step", items=list(readings)).select(
         "company",
         "sales",
@@ -109,10 +111,11 @@ def laptop_segments(sales: DataFrame, segments: int = 6, seed: int = DEFAULT_SEE
     cells = _with_segment(materialize(_grid_cells(sales)), segments, seed)
     totals = ("row_count", "total_sales", "revenue")
     companies = cells.groupBy("segment", "company").agg(*(F.sum(n).alias(n) for n in totals))
-    profiles = cells.groupBy("segment").agg(
-        F.sum("total_sales").alias("segment_sales"),
-        *(F.expr(f"pow(2, {_mean_over_rows(name)}) AS typical_{name}") for name in _STEPS_PER_DOUBLING),
-    )
+    typical = [
+        F.expr(f"pow(2, {_mean_over_rows(name)}) AS typical_{name}") for name in _STEPS_PER_DOUBLING
+    ]
+    profiles = cells.groupBy("segment").agg(F.sum("total_sales").alias("segment_sales"), *typical)
+    # There is one profile per segment, whatever the size of the sales.
     return join_on(companies, F.broadcast(profiles), ["segment"]).select(
         *companies.columns,
         ratio("total_sales", "segment_sales").alias("unit_share"),

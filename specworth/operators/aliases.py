@@ -7,7 +7,7 @@ from specworth.distributed.graph import connected_components
 from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
 from specworth.functions.fingerprints import FINGERPRINT, fingerprint
-from specworth.functions.text import folded_name
+from specworth.functions.text import folded_name, most_common
 
 
 def _typo_links(forms: DataFrame, min_length: int) -> DataFrame:
@@ -50,7 +50,7 @@ def company_alias_groups(sales: DataFrame, min_length: int = 5) -> DataFrame:
     branded = join_on(forms, roots, ["node"], "left").selectExpr("form", "nvl(root, node) AS brand")
     members = materialize(join_on(names, branded, ["form"]).select("company", "row_count", "brand"))
     brands = members.groupBy("brand").agg(
-        F.expr("min_by(company, struct(-row_count, company))").alias("main_company"),
+        most_common("company").alias("main_company"),
         F.count("*").alias("group_names"),
         F.sum("row_count").alias("group_rows"),
     )

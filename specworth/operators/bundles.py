@@ -47,7 +47,7 @@ def _baskets(sales: DataFrame, codes: DataFrame) -> DataFrame:
 
 def _codes_under(mask: str) -> list[str]:
     """A row's seven codes, with those outside a bit mask of components set free."""
-    return [f"IF(getbit({mask}, {bit}) = 1, {name}, {_FREE})" for bit, name in enumerate(COMPONENTS)]
+    return [f"IF(getbit({mask}, {n}) = 1, {name}, {_FREE})" for n, name in enumerate(COMPONENTS)]
 
 
 def _having_part(candidates: DataFrame, mask: str, frequent: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ and ties go to the greatest ``message_id``. The order of arrival plays no role.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specworth.distributed.joins import join_on
 from specworth.distributed.ranking import first_rows
 from specworth.schema import SALES_COLUMNS, SALES_SCHEMA
 
@@ -43,7 +44,7 @@ def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     Both sides have one row per record. ``replaces`` is null for a new record.
     """
     earlier = stored.select("record_id", F.struct(*RECORD_COLUMNS).alias("replaces"))
-    return arrived.join(earlier, "record_id", "left").where(
+    return join_on(arrived, earlier, ["record_id"], "left").where(
         F.col("replaces").isNull() | (_recency() > _recency("replaces."))
     )
 

@@ -120,16 +120,17 @@ def _with_kept_moments(state: DataFrame) -> DataFrame:
 def _clip_once(counts: DataFrame, state: DataFrame, deviations: float, small: bool) -> DataFrame:
     """Narrow each company's kept range, and take the rows that fall out of it off its sums."""
     mean, distance = F.col("mean_revenue"), reach("mean_revenue", "stddev_revenue", deviations)
-    narrowed = _with_kept_moments(state).withColumns(
-        {"new_low": F.greatest("low", mean - distance), "new_high": F.least("high", mean + distance)}
+    narrowed = (
+        _with_kept_moments(state)
+        .withColumn("new_low", F.greatest("low", mean - distance))
+        .withColumn("new_high", F.least("high", mean + distance))
     )
     limits = narrowed.select("company", "low", "high", "new_low", "new_high")
     dropped = join_on(counts, broadcast_if(small, limits), ["company"]).where(
         "revenue BETWEEN low AND high AND revenue NOT BETWEEN new_low AND new_high"
     )
-    deductions = dropped.selectExpr(
-        "company", *(f"{term} AS {name}" for name, term in power_terms("revenue", "-copies").items())
-    )
+    terms = power_terms("revenue", "-copies")
+    deductions = dropped.selectExpr("company", *terms.values()).toDF("company", *terms)
     return (
         narrowed.unionByName(deductions, allowMissingColumns=True)
         .groupBy("company")

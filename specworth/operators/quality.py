@@ -8,7 +8,7 @@ from specworth.distributed.quantiles import exact_median
 from specworth.distributed.workspace import materialize
 from specworth.functions.fingerprints import fingerprint
 from specworth.functions.measures import revenue
-from specworth.functions.text import folded_spelling
+from specworth.functions.text import folded_spelling, most_common
 from specworth.operators.components import by_component
 from specworth.schema import NUMBER_TYPES, SALES_COLUMNS, TEXT_COLUMNS
 
@@ -19,7 +19,8 @@ def _cells(rows: DataFrame) -> DataFrame:
         *(f"'{name}', {name}, bigint(NULL)" for name in TEXT_COLUMNS),
         *(f"'{name}', string(NULL), bigint({name})" for name in NUMBER_TYPES),
     ]
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)")
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
+    return stacked.toDF("column_name", "text", "number")
 
 
 def sales_column_profile(sales: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
     )
     groups = spellings.groupBy("component", "folded").agg(
         F.count("*").alias("spellings"),
-        F.expr("min_by(value, struct(-row_count, value))").alias("usual_value"),
+        most_common("value").alias("usual_value"),
     )
     return join_on(spellings, groups.where("spellings > 1"), ["component", "folded"]).select(
         "component", "value", "row_count", "usual_value"

@@ -47,11 +47,12 @@ def with_pooled_moments(rows: DataFrame, years: str) -> DataFrame:
         return f"aggregate({counted}, {zero}, (total, y) -> total + {term})"
 
     spread = "y.revenue_variance + pow(y.revenue / y.revenue_rows - mean_revenue, 2)"
+    squares = summed(f"y.revenue_rows * ({spread})")
     return rows.selectExpr(
         "*",
         f"{summed('y.revenue_rows', '0L')} AS pooled_rows",
         f"try_divide({summed('y.revenue')}, pooled_rows) AS mean_revenue",
-        f"sqrt(try_divide({summed(f'y.revenue_rows * ({spread})')}, pooled_rows)) AS stddev_revenue",
+        f"sqrt(try_divide({squares}, pooled_rows)) AS stddev_revenue",
     ).drop(years)
 
 
@@ -68,7 +69,8 @@ def latest_revenue(sales: DataFrame) -> DataFrame:
 def company_outlook(yearly: DataFrame) -> DataFrame:
     """``revenue_moments`` and ``latest_revenue`` together, from the rows of ``yearly_moments``."""
     years = F.collect_list(year_summary()).alias("years")
-    return with_pooled_moments(yearly.groupBy("company").agg(*latest_year_figures(), years), "years")
+    companies = yearly.groupBy("company").agg(*latest_year_figures(), years)
+    return with_pooled_moments(companies, "years")
 
 
 def revenue_growth_and_share(sales: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specworth.operators import comparables, estimator, scenarios, valuation
+from specworth.operators import cleaning, comparables, estimator, scenarios, valuation
 from specworth.plans.components import COMPONENT_COSTS_SQL
 from specworth.plans.sql_parts import CONFIG, CONFIG_IS_COMPLETE, PER_COMPONENT, estimated_sql
 from specworth.schema import COMPONENTS
@@ -73,6 +73,14 @@ def unknown_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimator.unknown_options(read_requests(spark, data_dir), model)
 
 
+def estimate_prices_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates that don't depend on how a value is spelt."""
+    quotes = cleaning.estimate_prices_any_spelling(
+        read_requests(spark, data_dir), read_sales(spark, data_dir)
+    )
+    return quotes.select("request_id", "est_price")
+
+
 SHARE_SCENARIO_ESTIMATES_SQL = f"""
 WITH proposed AS (
     SELECT scenario, replace(name, '_pct', '') AS component, pct
@@ -149,7 +157,8 @@ def brand_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BEST_VALUE_MODELS_SQL = f"""
 WITH models AS (
-    SELECT year, company, type_name, count(*) AS rated_rows, median(est_price / price) AS value_ratio
+    SELECT year, company, type_name, count(*) AS rated_rows,
+           median(est_price / price) AS value_ratio
     FROM ({estimated_sql("laptop_sales")})
     WHERE price > 0 AND company IS NOT NULL AND type_name IS NOT NULL AND year IS NOT NULL
         AND {CONFIG_IS_COMPLETE}

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specworth.operators import aliases, quality
+from specworth.operators import aliases, cleaning, quality
 from specworth.schema import NUMBER_TYPES, SALES_COLUMNS
 from specworth.sources.tables import read_sales
 
-_TEXT_CHECKS = "count(*) FILTER ({0} SIMILAR TO ' *') AS blank_count, max(length({0}))::INT AS max_length"
+_TEXT_CHECKS = """count(*) FILTER ({0} SIMILAR TO ' *') AS blank_count,
+    max(length({0}))::INT AS max_length"""
 _NUMBER_CHECKS = """min({0})::BIGINT AS min_number, max({0})::BIGINT AS max_number,
     count(*) FILTER ({0} <= 0) AS non_positive_count"""
 SALES_COLUMN_PROFILE_SQL = "UNION ALL BY NAME".join(
@@ -35,6 +36,11 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.company_alias_groups(read_sales(spark, data_dir))
 
 
+def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history with misspelt companies and component values put right."""
+    return cleaning.cleaned_sales(read_sales(spark, data_dir))
+
+
 REPEATED_ROW_IMPACT_SQL = """
 WITH both_ways AS (
     SELECT *, false AS once FROM laptop_sales UNION ALL SELECT DISTINCT *, true FROM laptop_sales

@@ -32,7 +32,9 @@ def estimated_sql(table: str) -> str:
     WITH costs AS MATERIALIZED (
         SELECT component, value, avg(share * price) AS cost
         FROM laptop_sales, {PER_COMPONENT} GROUP BY ALL
+    ), configs AS (
+        SELECT *, (SELECT 0.15 * avg(price) FROM laptop_sales) AS overhead FROM {table}
     )
     SELECT *, {costs} + overhead AS est_price
-    FROM (SELECT *, (SELECT 0.15 * avg(price) FROM laptop_sales) AS overhead FROM {table}) AS configs
+    FROM configs
     """

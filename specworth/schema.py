@@ -17,7 +17,9 @@ def sales_fields(*names: str) -> str:
 
 
 SALES_SCHEMA = sales_fields(*SALES_COLUMNS)
-REQUEST_SCHEMA = f"request_id bigint, requested_at timestamp, {sales_fields(*COMPONENTS, 'company')}"
+REQUEST_SCHEMA = (
+    f"request_id bigint, requested_at timestamp, {sales_fields(*COMPONENTS, 'company')}"
+)
 FEED_SCHEMA = (
     "message_id bigint, received_at timestamp, record_id bigint, reported_at timestamp, "
     f"withdrawn boolean, {SALES_SCHEMA}"

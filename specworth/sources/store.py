@@ -69,7 +69,8 @@ class Commits:
         folders = (f"{self.folder(number)}/{subfolder}" for number in numbers)
         present = [folder for folder in folders if self.files.exists(folder)]
         if not present:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+            no_rows = f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))"
+            return self.spark.sql(f"SELECT {no_rows} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*present)
 
 
@@ -127,20 +128,18 @@ class KeyedTable(Commits):
         ``matching`` limits them to the keys found in a stored DataFrame, before any is shuffled.
         """
         numbers = self._needed(self.next_number() if before is None else before)
-        versions = self.scan(numbers, f"{self.schema}, _commit bigint")
+        versions = self._versions(numbers)
         if numbers and matching is not None:
-            keys = matching.select(*self.keys)
-            versions = join_on(versions, broadcast_if_small(keys), self.keys, "semi")
-        if len(numbers) > 1:
-            versions = first_rows(versions, 1, [F.desc("_commit")], self.keys, "_age")
-        return versions.drop("_commit", "_age")
+            versions = self._with_keys_of(versions, matching.select(*self.keys))
+        return (self._newest(versions) if len(numbers) > 1 else versions).drop("_commit")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, in place of any stored rows with their keys."""
+        """Insert ``rows``, which have distinct keys, in place of stored rows with those keys."""
         number = self.next_number() if number is None else number
+        versions = rows.withColumn("_commit", F.lit(number).cast("bigint"))
         if number > 0 and number % self.WHOLE_EVERY == 0:
-            rows = rows.unionByName(join_on(self.read(before=number), rows, self.keys, "anti"))
-        self.commit(rows.withColumn("_commit", F.lit(number).cast("bigint")).write.parquet, number)
+            versions = self._newest(versions.unionByName(self._versions(self._needed(number))))
+        self.commit(versions.sortWithinPartitions(*self.keys).write.parquet, number)
 
     def add(self, amounts: DataFrame, number: int) -> None:
         """Add the other columns of ``amounts`` to the stored totals of their keys."""
@@ -149,6 +148,19 @@ class KeyedTable(Commits):
         totals = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
         self.upsert(both.groupBy(*self.keys).agg(*totals), number)
 
+    def _versions(self, numbers: Sequence[int]) -> DataFrame:
+        return self.scan(numbers, f"{self.schema}, _commit bigint")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_rows(versions, 1, [F.desc("_commit")], self.keys, "_age").drop("_age")
+
+    def _with_keys_of(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
+        # Files are sorted by key, so the range lets Parquet skip the row groups outside it.
+        leading = F.col(self.keys[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        in_range = versions.where(leading.between(lowest, highest) | leading.isNull())
+        return join_on(in_range, broadcast_if_small(keys), self.keys, "semi")
+
     def _needed(self, before: int) -> list[int]:
         """The commits before a number, from the last whole one on."""
         recent = range(max(before - 1, 0) // self.WHOLE_EVERY * self.WHOLE_EVERY, before)

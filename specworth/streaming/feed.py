@@ -43,9 +43,13 @@ class CorrectedOsRevenue(TableJob):
         self.output.add(differences, number)
 
     def result(self) -> DataFrame:
-        totals = self.output.read().where("records > 0")
-        totals = totals.withColumn("total_sales", F.expr("IF(rows_with_sales > 0, total_sales, NULL)"))
-        return os_revenue_from_totals(totals.drop("rows_with_sales"), self.shares)
+        totals = (
+            self.output.read()
+            .where("records > 0")
+            .withColumn("total_sales", F.expr("IF(rows_with_sales > 0, total_sales, NULL)"))
+            .drop("rows_with_sales")
+        )
+        return os_revenue_from_totals(totals, self.shares)
 
 
 class PriceRecordAlerts(TableJob):
@@ -70,17 +74,22 @@ class PriceRecordAlerts(TableJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         keys = self.ranges.keys
-        touched = materialize(batch.select(*keys).distinct())
-        # The stored extremes enter as two prices without a message_id, which sorts them first.
-        earlier = self.ranges.read(before=number, matching=touched).selectExpr(
-            *keys, "explode(array(max_price, min_price)) AS price"
-        )
-        prices = batch.unionByName(earlier, allowMissingColumns=True)
-        self.ranges.upsert(yearly_price_range(prices), number)
+        arrived = materialize(yearly_price_range(batch))
+        stored = self.ranges.read(before=number, matching=arrived)
+        self.ranges.upsert(yearly_price_range(_as_prices(arrived.unionByName(stored))), number)
 
+        # The stored extremes have no message_id, which sorts them before all of the batch.
+        prices = batch.unionByName(_as_prices(stored), allowMissingColumns=True)
         direction = F.expr(
             "CASE WHEN price > previous_max THEN 'high' WHEN price < previous_min THEN 'low' END"
         )
-        compared = with_earlier_extremes(prices, "price", "message_id", keys)
-        alerts = compared.withColumn("direction", direction).dropna(subset=["message_id", "direction"])
+        alerts = (
+            with_earlier_extremes(prices, "price", "message_id", keys)
+            .withColumn("direction", direction)
+            .dropna(subset=["message_id", "direction"])
+        )
         self.output.append(alerts, number)
+
+
+def _as_prices(ranges: DataFrame) -> DataFrame:
+    return ranges.selectExpr("company", "year", "explode(array(max_price, min_price)) AS price")

@@ -3,6 +3,7 @@
 A replay that was interrupted resumes when it is called again with the same input.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -22,8 +23,8 @@ def _inbox(job: StreamingJob) -> Commits:
     return Commits(job.spark, f"{job.path}/inbox")
 
 
-def _part(total: int, batches: int) -> int:
-    return max(1, -(-total // batches))
+def _files_per_batch(table: DataFrame, batches: int) -> int:
+    return max(1, len(table.inputFiles()) // batches)
 
 
 def replay_table(
@@ -37,9 +38,10 @@ def replay_table(
     table = job.spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         inbox = _inbox(job)
-        inbox.commit(table.write.option("maxRecordsPerFile", _part(table.count(), batches)).parquet, 0)
+        smaller_files = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        inbox.commit(smaller_files.parquet, 0)
         table, path = inbox.scan([0], schema), inbox.folder(0)
-    reader = job.spark.readStream.option("maxFilesPerTrigger", _part(len(table.inputFiles()), batches))
+    reader = job.spark.readStream.option("maxFilesPerTrigger", _files_per_batch(table, batches))
     job.start(reader.schema(schema).parquet(path)).awaitTermination()
     return job.result()
 
@@ -50,8 +52,8 @@ def replay_exports(
     """Restore archived lines as CSV files, stream those through a job, and return its result."""
     inbox = _inbox(job)
     inbox.commit(partial(restore_exports, lines), 0)
-    files = len(read_lines(job.spark, inbox.path).inputFiles())
-    job.start(stream_lines(job.spark, inbox.path, _part(files, batches))).awaitTermination()
+    files_per_batch = _files_per_batch(read_lines(job.spark, inbox.path), batches)
+    job.start(stream_lines(job.spark, inbox.path, files_per_batch)).awaitTermination()
     return job.result()
 
 

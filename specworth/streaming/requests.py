@@ -9,7 +9,7 @@ from specworth.operators.estimator import CostModel, estimate_prices
 from specworth.sources.store import KeyedTable
 from specworth.streaming.job import StreamingJob, TableJob
 
-_MICROSECONDS_PER_DAY = 86_400 * 1_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 class QuoteStream(StreamingJob):
@@ -41,7 +41,7 @@ class OptionDemand(TableJob):
         self.output = KeyedTable(spark, f"{path}/demand", schema, ["day", "component", "value"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        utc_days = F.floor(F.unix_micros("requested_at") / _MICROSECONDS_PER_DAY).cast("int")
+        utc_days = F.floor(F.unix_seconds("requested_at") / _SECONDS_PER_DAY).cast("int")
         dated = stream.dropna(subset="requested_at").withColumns(
             {"day": F.date_from_unix_date(utc_days), "branded": F.col("company").isNotNull()}
         )

@@ -126,7 +126,8 @@ def _odd_sale(chance: random.Random) -> dict:
     }
     row["company"] = chance.choice([row["company"], chance.choice(_ODD_VALUES["company"])])
     row["year"] = chance.choice(_ODD_VALUES["year"])
-    row["price"] = chance.choices([chance.randrange(30_000, 90_000), 0, -1, 900_001], [20, 1, 1, 1])[0]
+    prices = [chance.randrange(30_000, 90_000), 0, -1, 900_001]
+    row["price"] = chance.choices(prices, [20, 1, 1, 1])[0]
     row["sales"] = chance.choices([chance.randrange(1, 40), 0, -7, 59_000], [30, 2, 2, 1])[0]
     return {name: None if chance.random() < 0.03 else value for name, value in row.items()}
 

@@ -79,8 +79,8 @@ def tiers_by_hand(sales) -> list[tuple]:
     for tier, (members, centre) in enumerate(zip(tiers, centres), 1):
         units = [row.sales for row in members if row.sales is not None]
         if members:
-            span = (members[0].price, members[-1].price)
-            described.append((tier, float(centre), len(members), *span, sum(units) if units else None))
+            figures = (members[0].price, members[-1].price, sum(units) if units else None)
+            described.append((tier, float(centre), len(members), *figures))
     return described
 
 

@@ -23,7 +23,8 @@ def skewed(spark, as_if_large):
     """Rows of which one group holds most, with many ties and a null group."""
     chance = random.Random(5)
     groups = chance.choices(["hot", None, "", "a", "b"], [20, 3, 2, 1, 1], k=600)
-    rows = [(n, group, chance.choice([0, chance.randrange(-50, 50)])) for n, group in enumerate(groups)]
+    scores = [chance.choice([0, chance.randrange(-50, 50)]) for _ in groups]
+    rows = zip(range(600), groups, scores)
     return frame(spark, [*rows, (600, "alone", 1)], "id bigint, team string, score bigint")
 
 
@@ -31,7 +32,8 @@ def skewed(spark, as_if_large):
 def test_positions_equal_those_of_a_window(skewed, within):
     order = [F.desc("score"), "id"]
     expected = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    assert_rows(ranking.with_position(skewed, order, within), skewed.select("*", expected).collect())
+    numbered = ranking.with_position(skewed, order, within)
+    assert_rows(numbered, skewed.select("*", expected).collect())
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
@@ -81,8 +83,9 @@ def test_a_crowded_range_is_narrowed_before_it_is_sorted(spark, monkeypatch):
     }
     rows = [(group, value) for group, values in groups.items() for value in values]
     ranks = {"twentieth": "20", "next": "21", "last": "row_count"}
+    table = frame(spark, rows, "team string, n bigint")
     assert_rows(
-        quantiles.values_at_ranks(frame(spark, rows, "team string, n bigint"), ["team"], "n", ranks),
+        quantiles.values_at_ranks(table, ["team"], "n", ranks),
         [(group, len(v), v[19], v[20], v[-1]) for group, v in groups.items()],
     )
 

@@ -108,12 +108,17 @@ FEED_BATCHES = [
         message(7, 30, 6, withdrawn=True),
         message(8, 40, None, price=1),
     ],
-    [message(9, 10, None), message(10, 20, 6), message(11, 30, 6, price=3), message(12, 40, None, price=2)],
+    [
+        message(9, 10, None),
+        message(10, 20, 6),
+        message(11, 30, 6, price=3),
+        message(12, 40, None, price=2),
+    ],
 ]
 STANDING = [(10, 5, None), (30, 11, 3), (40, 12, 2)]
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 0)], ids=["as sent", "overtaken and resent"])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 0)], ids=["as sent", "reordered"])
 def test_late_messages_neither_overwrite_nor_revive(spark, tmp_path, order):
     table = RecordTable(spark, str(tmp_path))
     for index in order:

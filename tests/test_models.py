@@ -24,7 +24,8 @@ def median_relative_error(predicted, actual) -> float:
 def test_price_model_beats_the_median_price(spark, data_dir):
     sales = read_sales(spark, data_dir)
     result = price_holdout(sales, 2025)
-    assert_rows(result.predictions.select(*SALES_COLUMNS), sales.where("year = 2025 AND price > 0").collect())
+    last_year = sales.where("year = 2025 AND price > 0").collect()
+    assert_rows(result.predictions.select(*SALES_COLUMNS), last_year)
 
     held_out = result.predictions.toPandas()
     median_price = sales.where("year < 2025 AND price > 0").toPandas().price.median()
@@ -51,8 +52,8 @@ def test_units_model_beats_the_mean(spark, data_dir):
 def test_held_out_prices_do_not_influence_predictions(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
     inflated = sales.withColumn("price", F.expr("IF(year >= 2025, price * 7, price)"))
-    before, after = (price_holdout(rows, 2025).predictions.drop("price") for rows in (sales, inflated))
-    assert_rows(after, before.collect())
+    before, after = (price_holdout(rows, 2025).predictions for rows in (sales, inflated))
+    assert_rows(after.drop("price"), before.drop("price").collect())
 
 
 def test_any_input_gets_a_price_within_those_seen(spark, shop):
@@ -69,10 +70,11 @@ def test_one_row_is_enough_to_learn_from_but_none_is_not(spark):
         PRICE_MODEL.fit(only.limit(0))
 
 
-def test_stored_model_quotes_closer_to_the_market_than_fixed_shares(spark, larger_data_dir, tmp_path):
+def test_stored_model_beats_fixed_shares_on_market_prices(spark, larger_data_dir, tmp_path):
     sales = read_sales(spark, larger_data_dir)
     LearnedQuotes(spark, str(tmp_path)).train(sales)
-    quotes = LearnedQuotes(spark, str(tmp_path)).quote(estimate_prices(spark, larger_data_dir)).toPandas()
+    requests = estimate_prices(spark, larger_data_dir)
+    quotes = LearnedQuotes(spark, str(tmp_path)).quote(requests).toPandas()
     inputs = ["company", *COMPONENTS]
     assert quotes.predicted_price.between(0, math.inf, inclusive="neither").all()
     assert quotes.groupby(inputs, dropna=False).predicted_price.nunique().max() == 1

@@ -53,7 +53,9 @@ def test_a_large_cost_model_is_not_broadcast(spark, data_dir):
     assert "Broadcast" not in executed_plan(QUERIES["estimate_prices"](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["top_model_per_company", "best_value_models", "comparable_configs"])
+@pytest.mark.parametrize(
+    "name", ["top_model_per_company", "best_value_models", "comparable_configs"]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, data_dir)))
 

@@ -4,12 +4,16 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import fmean
 
 import pytest
 
-from specworth import COMPONENTS
+from specworth import COMPONENTS, DEFAULT_SHARES, SALES_COLUMNS
 from specworth.operators.aliases import company_alias_groups
+from specworth.operators.cleaning import cleaned_sales
 from specworth.operators.quality import price_outliers, spelling_variants
+from specworth.plans.estimates import estimate_prices_any_spelling
+from specworth.sources.tables import read_requests, read_sales
 from tests.comparison import assert_rows
 from tests.samples import sale, sales_frame
 
@@ -18,13 +22,16 @@ def commonest(counts: dict[str, int]) -> str:
     return min(counts, key=lambda text: (-counts[text], text))
 
 
+def fold(value: str) -> str:
+    return unicodedata.normalize("NFKC", value).lower().replace(" ", "").removesuffix(".0")
+
+
 def test_spelling_variants_match_brute_force(any_sales):
     groups = defaultdict(Counter)
     for row in any_sales.collect():
         for name in COMPONENTS:
             if row[name] is not None:
-                folded = unicodedata.normalize("NFKC", row[name]).lower().replace(" ", "")
-                groups[name, folded.removesuffix(".0")][row[name]] += 1
+                groups[name, fold(row[name])][row[name]] += 1
     assert_rows(
         spelling_variants(any_sales),
         [
@@ -84,3 +91,31 @@ def test_outliers_are_strictly_beyond_three_times_the_median(spark):
     too_few = [sale(year=1999, price=price) for price in (1, 300, 300, 300)]
     outliers = price_outliers(sales_frame(spark, [*(sale(price=p) for p in prices), *too_few]))
     assert_rows(outliers.select("price", "direction"), [(99, "low"), (99, "low"), (901, "high")])
+
+
+def test_cleaning_mends_slips_but_keeps_similar_brands_apart(spark):
+    written = {"Morquill": 60, "Morquell": 30, "MORQUELL ": 1, "Morqill": 1, "QVZ": 1, None: 1}
+    rows = [sale(company=name) for name, count in written.items() for _ in range(count)]
+    rows += [sale(company="QVX", ram=ram) for ram in ("8 gb", "8ＧＢ", "16 GB", None)]
+    cleaned = cleaned_sales(sales_frame(spark, rows)).collect()
+    assert list(cleaned[0].asDict()) == list(SALES_COLUMNS)
+    brands = {"Morquill": 61, "Morquell": 31, "QVX": 4, "QVZ": 1, None: 1}
+    assert Counter(row.company for row in cleaned) == brands
+    assert Counter(row.ram for row in cleaned) == {"8GB": 96, "16 GB": 1, None: 1}
+
+
+def test_estimates_for_any_spelling_match_brute_force(spark, any_dir):
+    priced = read_sales(spark, any_dir).dropna(subset="price").collect()
+    prices = defaultdict(list)
+    for row in priced:
+        for name in COMPONENTS:
+            if row[name] is not None:
+                prices[name, fold(row[name])].append(row.price)
+    costs = {key: getattr(DEFAULT_SHARES, key[0]) / 100 * fmean(v) for key, v in prices.items()}
+    overhead = 0.15 * fmean(row.price for row in priced)
+
+    expected = []
+    for row in read_requests(spark, any_dir).collect():
+        items = [costs.get((name, row[name] and fold(row[name]))) for name in COMPONENTS]
+        expected.append((row.request_id, None if None in items else sum(items) + overhead))
+    assert_rows(estimate_prices_any_spelling(spark, any_dir), expected)

@@ -37,7 +37,8 @@ def test_latest_year_is_each_company_s_own(shop):
 
 
 def test_revenue_of_32_bit_columns_does_not_wrap(spark):
-    rows = frame(spark, [("A", 2021, 100_000, 30_000)], "company string, year int, price int, sales int")
+    schema = "company string, year int, price int, sales int"
+    rows = frame(spark, [("A", 2021, 100_000, 30_000)], schema)
     assert_rows(revenue.yearly_revenue(rows), [("A", 2021, 3_000_000_000)])
 
 
@@ -66,8 +67,8 @@ def test_plain_forecast_shares_one_draw(shop):
 
 def test_gaussian_forecast_depends_on_the_seed_but_not_on_partitioning(shop):
     expected = to_the_paisa({"Acme": 1119726.71, "Bolt": 630754.19, "Crux": 600000})
-    assert by_company(forecasts.next_revenue_gaussian(shop), "est_revenue") == expected
-    assert by_company(forecasts.next_revenue_gaussian(shop.repartition(5)), "est_revenue") == expected
+    for rows in (shop, shop.repartition(5)):
+        assert by_company(forecasts.next_revenue_gaussian(rows), "est_revenue") == expected
     assert by_company(forecasts.next_revenue_gaussian(shop, seed=1), "est_revenue") != expected
 
 

@@ -74,8 +74,9 @@ def test_totals_survive_being_folded_into_a_whole_commit(spark, tmp_path, rows,
 def test_a_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     (tmp_path / "draft").write_text("new")
+    files = Files(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
-        Files(spark, str(tmp_path)).publish(f"{tmp_path}/draft", f"{tmp_path}/precious", replace=True)
+        files.publish(f"{tmp_path}/draft", f"{tmp_path}/precious", replace=True)
 
 
 @pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])

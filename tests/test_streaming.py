@@ -8,6 +8,7 @@ from specworth.operators.estimator import CostModel
 from specworth.plans import streams
 from specworth.schema import SALES_SCHEMA
 from specworth.sources.archive import with_archived_file_id
+from specworth.sources.store import KeyedTable
 from specworth.sources.tables import (
     read_archived_lines,
     read_feed,
@@ -42,8 +43,10 @@ from tests.stops import stopped_at
     ids=["costs", "leaderboard", "ranking", "demand", "os revenue", "price records"],
 )
 def test_a_job_stopped_on_either_side_of_its_commit_resumes(
-    spark, odd_dir, tmp_path, job_type, read_table, arrival, statement
+    spark, odd_dir, tmp_path, monkeypatch, job_type, read_table, arrival, statement
 ):
+    # The second batch then also folds the first into a whole commit.
+    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 1)
     batches = batches_in_order(read_table(spark, odd_dir), arrival, 2)
     job = job_type(spark, str(tmp_path))
     with stopped_at(job.output.folder(0), after=True):
@@ -71,7 +74,8 @@ def test_requests_are_priced_once_when_a_batch_is_run_again(spark, shop, tmp_pat
     # As if the job had stopped after writing the batch but before noting that in its checkpoint.
     for note in (tmp_path / "checkpoint" / "commits").iterdir():
         note.unlink()
-    assert_rows(replay(job, batches).select("request_id", "est_price"), [(1, 57062.63125), (2, None)])
+    quotes = replay(job, batches)
+    assert_rows(quotes.select("request_id", "est_price"), [(1, 57062.63125), (2, None)])
 
 
 def test_returns_drop_a_leader_behind_a_model_that_the_batch_lacks(spark, tmp_path):
@@ -87,7 +91,8 @@ def test_corrected_and_withdrawn_versions_leave_no_trace(spark, tmp_path):
         [message(1, 1, 1, op_sys="Old"), message(2, 2, 1, op_sys="New", price=700)],
         [message(3, 1, 2, op_sys="New", price=100, sales=None), message(4, 2, 2, withdrawn=True)],
     ]
-    totals = replay(CorrectedOsRevenue(spark, str(tmp_path)), [feed_frame(spark, b) for b in batches])
+    job = CorrectedOsRevenue(spark, str(tmp_path))
+    totals = replay(job, [feed_frame(spark, batch) for batch in batches])
     assert_rows(totals, [("New", 1, None, 5.0, None)])
 
 
@@ -96,7 +101,8 @@ def test_demand_is_counted_by_utc_day_in_any_time_zone(spark, tmp_path, configur
     last_moment = {"requested_at": NEW_YEAR - timedelta(microseconds=1), "company": "Acme"}
     batches = [request_frame(spark, {}, last_moment), request_frame(spark, last_moment)]
     demand = replay(OptionDemand(spark, str(tmp_path)), batches).where("component = 'cpu'")
-    assert_rows(demand, [(date(2026, 1, 1), "cpu", "i5", 1, 0), (date(2025, 12, 31), "cpu", "i5", 2, 2)])
+    counts = demand.select("day", "requests", "with_brand")
+    assert_rows(counts, [(date(2026, 1, 1), 1, 0), (date(2025, 12, 31), 2, 2)])
 
 
 def test_a_running_job_takes_files_a_few_at_a_time(spark, shop, tmp_path):
