@@ -12,7 +12,9 @@ from specworth.functions.draws import DEFAULT_SEED
 from specworth.jobs.estimator import StoredCostModel, run_price_estimator
 from specworth.jobs.ingest import MalformedExportError, ingest_csv
 from specworth.jobs.publish import publish_analyses, report_analyses
+from specworth.jobs.records import RecordTable
 from specworth.jobs.report import run_sales_report
+from specworth.jobs.restatement import YearlyRevenueTable
 from specworth.jobs.whole_files import WholeFileLoads
 from specworth.operators.estimator import itemised_quotes
 from specworth.plans.catalog import QUERIES
@@ -85,6 +87,27 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest.orderBy("analysis").show(truncate=False)
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a batch of feed messages into the table of current sales records."""
+    changes = RecordTable(spark, args.output).merge(spark.read.parquet(args.feed))
+    print(f"inserted, updated or deleted {changes.count()} records")
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a stored cost model up to date with all feed messages since it was fitted."""
+    model = StoredCostModel(spark, args.model)
+    model.refresh(spark.read.parquet(args.feed))
+    model.changes().orderBy(F.desc("added_rows")).show()
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restate stored yearly revenue from the feed; the history is read on the first run only."""
+    table = YearlyRevenueTable(spark, args.output)
+    table.create(spark.read.parquet(args.sales))
+    table.restate(spark.read.parquet(args.feed))
+    table.restatements().orderBy(F.desc("added_rows")).show()
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     if args.job == "exports":
@@ -123,11 +146,12 @@ _ARGUMENTS = {
     "report": {"help": "the text file to write"},
     "configs": {"help": "a Parquet table with the seven component columns"},
     "sales": {"help": "a Parquet table with the 13 sales columns"},
+    "feed": {"help": "a Parquet table of feed messages"},
     "output": {"help": "the folder to keep the results in"},
     "model": {"help": "the model folder that the estimate command wrote"},
     "job": {"choices": ["exports", "quotes", *_TABLE_STREAMS]},
     "inbox": {"help": "the folder in which files arrive"},
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "the folder that holds laptop_sales.parquet and the other tables"},
     "--exports": {"help": "CSV exports to fit on; without them the stored model is used"},
     "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
@@ -148,17 +172,28 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     quote: ["model", *(f"--{component}" for component in COMPONENTS)],
     ingest: ["exports", "output", "--strict", "--whole-files"],
     publish: ["sales", "output", "--seed", "--shares", "--run"],
+    merge: ["feed", "output"],
+    refresh: ["feed", "model"],
+    restate: ["sales", "feed", "output"],
     stream: ["job", "inbox", "output", "--model", "--every", "--files-per-batch"],
     query: ["name", "data_dir", "--output"],
 }
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name:<31}{function.__doc__}" for name, function in QUERIES.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("specworth", description="Laptop sales and price analytics.")
     commands = parser.add_subparsers(required=True)
     for command, arguments in _COMMANDS.items():
         options = commands.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         options.set_defaults(command=command)
         for name in arguments:

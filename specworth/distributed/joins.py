@@ -1,13 +1,17 @@
 """Joins of a large, possibly skewed table with a table of figures about its keys."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.workspace import materialize
 
+# The largest measured size, in bytes, that is broadcast. It can be well above Spark's own
+# threshold, which has to allow for bad estimates.
+BROADCAST_SETTING = "spark.specworth.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 # What a field takes in a broadcast row beyond its text: its slot, padding and null flag.
 _BYTES_PER_FIELD = 16
 
@@ -28,21 +32,17 @@ def join_on(
     return joined.drop(*right_keys.values())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def within_broadcast_limit(table: DataFrame) -> Column:
+    """The aggregate that tells whether rows of a table of text and numbers may be broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    return F.expr(f"nvl(sum({row_bytes}), 0) <= {limit}")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table of text and numbers measures less than the broadcast threshold."""
-    sizes = [
-        f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *sizes])
-    table_bytes = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return table_bytes <= broadcast_limit(table.sparkSession)
+    """Measure a stored table against the broadcast limit."""
+    return table.agg(within_broadcast_limit(table)).first()[0]
 
 
 def broadcast_if(small: bool, table: DataFrame) -> DataFrame:

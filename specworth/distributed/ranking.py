@@ -29,8 +29,19 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def _with_lowest(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    return join_on(rows, rows.groupBy(*keys).agg(F.min(column).alias(name)), keys)
+def _with_overall_starts(sliced: DataFrame) -> DataFrame:
+    """Add ``_start``, the position of the first row of a row's slice. This keeps the row order."""
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    return sliced.withColumn("_start", F.expr(f"array({', '.join(map(str, starts))})[_slice]"))
+
+
+def _with_group_starts(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add ``_start``, which turns ``_row`` into a position in the row's group."""
+    piece = [*within, "_slice"]
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*within).orderBy("_slice"))
+    starts = sliced.groupBy(*piece).agg((rows_so_far - F.max("_row")).alias("_start"))
+    return join_on(sliced, starts, piece)
 
 
 def with_position(
@@ -41,14 +52,8 @@ def with_position(
 ) -> DataFrame:
     """Number the rows from 1 in ``order``, starting again for each group of ``within``."""
     sliced = _sorted_slices(rows, [*within, *order])
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _row")
-    numbered = sliced.withColumn(name, position).drop("_slice", "_row")
-    if not within:
-        return numbered
-    grouped = _with_lowest(numbered, within, name, "_group_start")
-    return grouped.withColumn(name, F.col(name) - F.col("_group_start") + 1).drop("_group_start")
+    placed = _with_group_starts(sliced, within) if within else _with_overall_starts(sliced)
+    return placed.select(*rows.columns, F.expr("_start + _row").alias(name))
 
 
 def with_rank(rows: DataFrame, measure: str, within: Sequence[str], name: str) -> DataFrame:
@@ -56,7 +61,8 @@ def with_rank(rows: DataFrame, measure: str, within: Sequence[str], name: str) -
     # Sorting by all the other columns too lets a long run of ties span several slices.
     others = [column for column in rows.columns if column not in (measure, *within)]
     numbered = with_position(rows, [F.desc(measure), *others], within, "_position")
-    return _with_lowest(numbered, [*within, measure], "_position", name).drop("_position")
+    ranks = numbered.groupBy(*within, measure).agg(F.min("_position").alias(name))
+    return join_on(numbered, ranks, [*within, measure]).drop("_position")
 
 
 def with_earlier_extremes(

@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that Spark knows the true size of the result.
+    """Like ``materialize``, but as Parquet, which can be read in part and has a known size.
 
     A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
     squared again and again, until merely computing it takes longer than the work.

@@ -5,14 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on, lookup_table
+from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
 from specworth.functions.draws import DEFAULT_SEED
 from specworth.functions.measures import ratio, revenue
 from specworth.functions.specs import gigabytes, megapixels, quantity
-from specworth.operators.components import by_component, with_component_figures
+from specworth.operators.components import by_component, component_lookups, with_component_figures
 
-# The traits that are compared, each with how many steps of the grid make one doubling of it.
+# The traits that are compared, price first, with how many steps of the grid make one doubling.
 _STEPS_PER_DOUBLING = {
     "price": 4,
     "inches": 8,
@@ -25,7 +25,7 @@ _STEPS_PER_DOUBLING = {
 
 # A mistyped price must not earn a segment of its own, so no trait counts beyond this.
 _MAX_DEVIATIONS = 3
-_CELLS_PER_TASK = 10_000
+_POINTS_PER_TASK = 10_000
 
 
 def _on_grid(trait: str, amount: Column) -> Column:
@@ -48,8 +48,8 @@ def _grid_cells(sales: DataFrame) -> DataFrame:
         for text, (trait, amount) in readings.items()
     ]
     texts = by_component(sales, [], list(readings)).distinct()
-    steps = lookup_table(texts.withColumn("step", F.coalesce(*step_by_column)))
-    placed = with_component_figures(sales, steps, "step", items=list(readings)).select(
+    steps = materialize(texts.withColumn("step", F.coalesce(*step_by_column)))
+    placed = with_component_figures(sales, component_lookups(steps, list(readings)), "step").select(
         "company",
         "sales",
         revenue().alias("revenue"),
@@ -80,24 +80,26 @@ def _standardised(cells: DataFrame) -> Column:
         variance = 0.0 if mean is None else max(mean_square - mean**2, 0.0)
         score = f"coalesce(try_divide({name} - {mean or 0.0}D, sqrt({variance}D)), 0)"
         scores.append(f"greatest(least({score}, {_MAX_DEVIATIONS}), -{_MAX_DEVIATIONS})")
-    return array_to_vector(F.expr(f"array({', '.join(scores)})"))
+    return F.expr(f"array({', '.join(scores)})")
 
 
 def _with_segment(cells: DataFrame, segments: int, seed: int) -> DataFrame:
-    features = _standardised(cells)
-    points = cells.groupBy(*_STEPS_PER_DOUBLING).agg(F.sum("row_count").alias("row_count"))
+    scored = cells.withColumn("scores", _standardised(cells))
+    points = scored.groupBy("scores").agg(F.sum("row_count").alias("row_count"))
     point_count = points.count()
-    if point_count == 0:
+    segments = min(segments, point_count)
+    if segments < 2:
         return cells.withColumn("segment", F.lit(1))
+
+    features = array_to_vector(F.col("scores")).alias("features")
     # The starting centres depend on the order of the points, so that is fixed by their content.
-    ordered = points.repartition(1 + point_count // _CELLS_PER_TASK, *_STEPS_PER_DOUBLING)
-    ordered = ordered.sortWithinPartitions(*_STEPS_PER_DOUBLING)
-    model = KMeans(k=segments, seed=seed, weightCol="row_count", tol=0.01).fit(
-        materialize(ordered.select(features.alias("features"), "row_count"))
-    )
+    tasks = 1 + point_count // _POINTS_PER_TASK
+    ordered = points.repartition(tasks, "scores").sortWithinPartitions("scores")
+    k_means = KMeans(k=segments, seed=seed, weightCol="row_count", tol=0.01)
+    model = k_means.fit(materialize(ordered.select(features, "row_count")))
     by_price = sorted((centre.tolist(), n) for n, centre in enumerate(model.clusterCenters()))
     segment = F.array_position(F.lit([n for _, n in by_price]), F.col("prediction")).cast("int")
-    return model.transform(cells.withColumn("features", features)).withColumn("segment", segment)
+    return model.transform(scored.select("*", features)).withColumn("segment", segment)
 
 
 def laptop_segments(sales: DataFrame, segments: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:

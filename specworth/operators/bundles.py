@@ -12,9 +12,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import lookup_table
 from specworth.distributed.workspace import materialize
-from specworth.operators.components import by_component, with_component_figures
+from specworth.operators.components import by_component, component_lookups, with_component_figures
 from specworth.schema import COMPONENTS
 
 # Frequent values are numbered from 1; this code marks a component that a bundle leaves free.
@@ -27,12 +26,12 @@ def _value_codes(sales: DataFrame, min_rows: int) -> DataFrame:
     counts = by_component(sales, []).dropna().groupBy("component", "value").count()
     code = F.row_number().over(Window.partitionBy("component").orderBy("value"))
     frequent = counts.where(F.col("count") >= min_rows)
-    return lookup_table(frequent.select("component", "value", code.alias("code")))
+    return materialize(frequent.select("component", "value", code.alias("code")))
 
 
 def _baskets(sales: DataFrame, codes: DataFrame) -> DataFrame:
     """Totals per combination of codes. Rare values all become free, which merges many rows."""
-    coded = with_component_figures(sales, codes, "code").selectExpr(
+    coded = with_component_figures(sales, component_lookups(codes), "code").selectExpr(
         *(f"coalesce({name}_code, {_FREE}) AS {name}" for name in COMPONENTS), "price", "sales"
     )
     return materialize(
@@ -88,7 +87,7 @@ def component_bundles(sales: DataFrame, one_in: int = 200) -> DataFrame:
             break
         levels.append(_frequent_bundles(baskets, size, levels[-1], min_rows))
 
-    texts = codes.selectExpr("component", "code AS value", "value AS text")
+    texts = component_lookups(codes.selectExpr("component", "code AS value", "value AS text"))
     return with_component_figures(reduce(DataFrame.unionByName, levels), texts, "text").selectExpr(
         *(f"{name}_text AS {name}" for name in COMPONENTS),
         "size",

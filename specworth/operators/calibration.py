@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, broadcast_if_small, fits_broadcast, join_on
-from specworth.distributed.workspace import cached, materialize
+from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on
+from specworth.distributed.workspace import materialize, scratch_table
 from specworth.operators.components import (
+    component_lookups,
     estimated_cost,
     mean_price,
     option_totals,
@@ -39,7 +40,7 @@ def learned_component_shares(sales: DataFrame) -> DataFrame:
     options = materialize(option_totals(usable).withColumn("mean", mean_price()))
     overall = _overall(options, "mean")
     terms = [*(f"{component}_mean" for component in COMPONENTS), "price"]
-    centred = with_component_figures(usable, broadcast_if_small(options), "mean").selectExpr(
+    centred = with_component_figures(usable, component_lookups(options), "mean").selectExpr(
         *(f"{term} - {overall}D AS {term}" for term in terms)
     )
     sums = centred.selectExpr(
@@ -61,32 +62,41 @@ def _cooccurrences(usable: DataFrame, options: DataFrame) -> DataFrame:
     """How many ``shared_rows`` each ``option`` has with each ``partner`` of another component."""
     chosen = [f"{component}_option" for component in COMPONENTS]
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(chosen, 2))
-    configs = with_component_figures(usable, options, "option").groupBy(*chosen).count()
+    coded = with_component_figures(usable, component_lookups(options), "option")
+    configs = coded.groupBy(*chosen).count()
     counts = configs.selectExpr(f"inline(array({pairs}))", "count").groupBy("a", "b")
     return counts.agg(F.sum("count").alias("shared_rows")).selectExpr(
         "stack(2, a, b, b, a) AS (option, partner)", "shared_rows"
     )
 
 
-def _visit_terms(usable: DataFrame, options: DataFrame, small: bool) -> DataFrame:
-    """Each ``visit`` as a sparse linear map from the costs before it to the costs after it.
+def _partners(usable: DataFrame, options: DataFrame, small: bool) -> DataFrame:
+    """All that backfitting needs to know about the sales.
 
-    An option's new cost is its ``base`` plus the ``weight`` times the cost of each ``partner``.
-    Options of the components not visited have only themselves as partner.
+    For each ``option`` that is its ``headroom``, its mean price less the overhead, and for each
+    ``partner`` the ``fraction`` of its rows that have that partner too.
     """
-    lookup = broadcast_if(small, options)
-    refitted = join_on(_cooccurrences(usable, lookup), lookup, ["option"]).selectExpr(
-        "component AS visit",
+    shared = _cooccurrences(usable, options)
+    return join_on(shared, broadcast_if(small, options), ["option"]).selectExpr(
+        "component",
         "option",
-        f"price_total / row_count - {_overall(options, 'start_cost')}D AS base",
+        f"price_total / row_count - {_overall(options, 'start_cost')}D AS headroom",
         "partner",
-        "-shared_rows / row_count AS weight",
+        "shared_rows / row_count AS fraction",
     )
-    other_visits = F.explode(F.array_remove(F.lit(list(COMPONENTS)), F.col("component")))
-    unchanged = options.withColumn("visit", other_visits).selectExpr(
-        "visit", "option", "0D AS base", "option AS partner", "1D AS weight"
+
+
+def _refit(costs: DataFrame, partners: DataFrame, component: str, small: bool) -> DataFrame:
+    """The costs of all options after those of one component have been set anew."""
+    latest = broadcast_if(small, costs.selectExpr("option AS partner", "cost"))
+    visited = join_on(partners.where(f"component = '{component}'"), latest, ["partner"])
+    kept = costs.where(f"component <> '{component}'")
+    return (
+        visited.selectExpr("component", "option", "headroom", "fraction * cost AS taken")
+        .unionByName(kept.selectExpr("component", "option", "cost AS headroom", "0D AS taken"))
+        .groupBy("component", "option")
+        .agg(F.expr("first(headroom) - sum(taken) AS cost"))
     )
-    return refitted.unionByName(unchanged)
 
 
 def refitted_component_costs(
@@ -105,19 +115,9 @@ def refitted_component_costs(
         .withColumn("option", F.monotonically_increasing_id())
     )
     small = fits_broadcast(options)
-    costs = options.selectExpr("option", "start_cost AS cost")
-    # Partitioned once by option, the terms need no further shuffle in any visit.
-    unsorted = materialize(_visit_terms(usable, options, small))
-    with cached(unsorted.repartition("option").sortWithinPartitions("visit")) as terms:
-        for _ in range(sweeps):
-            for component in COMPONENTS:
-                partners = broadcast_if(small, costs.selectExpr("option AS partner", "cost"))
-                costs = (
-                    join_on(terms.where(f"visit = '{component}'"), partners, ["partner"])
-                    .groupBy("option")
-                    .agg(F.expr("first(base) + sum(weight * cost) AS cost"))
-                )
-            costs = materialize(costs)
-    return join_on(options.where(F.col("component") != OVERHEAD), costs, ["option"]).selectExpr(
-        "component", "value", "start_cost", "cost AS refitted_cost"
-    )
+    partners = scratch_table(_partners(usable, options, small).sortWithinPartitions("component"))
+    costs = options.selectExpr("component", "option", "start_cost AS cost")
+    for component in COMPONENTS * sweeps:
+        costs = materialize(_refit(costs, partners, component, small))
+    refitted = join_on(options, costs, ["component", "option"]).where(f"component <> '{OVERHEAD}'")
+    return refitted.selectExpr("component", "value", "start_cost", "cost AS refitted_cost")

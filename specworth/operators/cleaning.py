@@ -9,6 +9,7 @@ from specworth.functions.text import folded_name, folded_spelling, most_common
 from specworth.operators.aliases import company_alias_groups
 from specworth.operators.components import (
     by_component,
+    component_lookups,
     estimated_cost,
     option_totals,
     with_component_figures,
@@ -37,8 +38,8 @@ def cleaned_sales(sales: DataFrame, typo_share: float = 0.05) -> DataFrame:
     alias group only if it holds less than ``typo_share`` of the group's rows; otherwise just its
     case and surrounding spaces are put right.
     """
-    spellings = spelling_variants(sales).where("value <> usual_value")
-    respelled = with_component_figures(sales, lookup_table(spellings), "usual_value")
+    spellings = materialize(spelling_variants(sales).where("value <> usual_value"))
+    respelled = with_component_figures(sales, component_lookups(spellings), "usual_value")
     branded = join_on(respelled, lookup_table(_brand_names(sales, typo_share)), ["company"], "left")
     corrections = {"company": "brand", **{name: f"{name}_usual_value" for name in COMPONENTS}}
     corrected = {name: F.coalesce(correction, name) for name, correction in corrections.items()}

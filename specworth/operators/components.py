@@ -3,17 +3,19 @@
 Mean prices here are means over sales rows; they are not weighted by units sold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on
+from specworth.distributed.joins import broadcast_if, join_on, within_broadcast_limit
 from specworth.distributed.ranking import with_position
 from specworth.functions.measures import ratio, revenue, share_of
 from specworth.schema import COMPONENTS, OVERHEAD
 from specworth.shares import DEFAULT_SHARES, Shares
 
+Lookups = Mapping[str, DataFrame]
+
 
 def by_component(
     rows: DataFrame, keep: Sequence[str], items: Sequence[str] = COMPONENTS
@@ -22,23 +24,28 @@ def by_component(
     return rows.unpivot(list(keep), list(items), "component", "value")
 
 
+def component_lookups(table: DataFrame, items: Sequence[str] = COMPONENTS) -> Lookups:
+    """Split a stored table by ``component``, marking for broadcast each part that is small enough.
+
+    One component with very many values thus costs one shuffle, not seven.
+    """
+    small = dict(table.groupBy("component").agg(within_broadcast_limit(table)).collect())
+    return {
+        item: broadcast_if(small.get(item, True), table.where(f"component = '{item}'"))
+        for item in items
+    }
+
+
 def with_component_figures(
-    rows: DataFrame,
-    table: DataFrame,
-    figure: str,
-    keys: Sequence[str] = (),
-    items: Sequence[str] = COMPONENTS,
+    rows: DataFrame, lookups: Lookups, figure: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Look up each of a row's component values, adding the columns ``<component>_<figure>``.
 
-    ``table`` has ``figure`` once per ``component``, ``value`` and ``keys``. A value that it lacks
-    gives null.
+    Each lookup has ``figure`` once per ``value`` and ``keys``. A value that it lacks gives null.
     """
-    for component in items:
-        figures = table.where(f"component = '{component}'").selectExpr(
-            *keys, f"value AS {component}", f"{figure} AS {component}_{figure}"
-        )
-        rows = join_on(rows, figures, [*keys, component], "left")
+    for component, table in lookups.items():
+        columns = [*keys, f"value AS {component}", f"{figure} AS {component}_{figure}"]
+        rows = join_on(rows, table.selectExpr(*columns), [*keys, component], "left")
     return rows
 
 

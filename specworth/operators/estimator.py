@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if_small, join_on, lookup_table
+from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.workspace import materialize
 from specworth.operators.components import (
+    Lookups,
+    component_lookups,
     estimated_cost,
     option_totals,
     overhead_cost,
@@ -40,11 +42,11 @@ def total_cost() -> Column:
 class CostModel:
     """The cost of every option and the overhead, computed once for any number of estimates.
 
-    The costs are broadcast if they measure less than the session's threshold, so that pricing
-    shuffles nothing. A larger model is joined by shuffle, with the same results.
+    A component's costs are broadcast if they measure less than the limit, so that pricing shuffles
+    nothing. Larger ones are joined by shuffle, with the same results.
     """
 
-    costs: DataFrame
+    costs: Lookups
     overhead: float | None
 
     @classmethod
@@ -57,7 +59,7 @@ class CostModel:
         """Use the stored rows of a ``cost_table``."""
         costs = table.select("component", "value", "est_cost")
         overhead = costs.where(F.col("component") == OVERHEAD).first()
-        return cls(broadcast_if_small(costs), overhead.est_cost if overhead else None)
+        return cls(component_lookups(costs), overhead.est_cost if overhead else None)
 
     def with_costs(self, configs: DataFrame) -> DataFrame:
         """Add ``<component>_est_cost``, null for a value without a cost, and ``overhead``."""

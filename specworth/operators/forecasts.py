@@ -1,6 +1,6 @@
 """Forecasts of a company's revenue, and checks of how well they hold."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import broadcast_if, fits_broadcast, join_on, lookup_table
@@ -17,7 +17,6 @@ from specworth.functions.measures import (
 from specworth.operators.revenue import (
     revenue_moments,
     with_pooled_moments,
-    year_summary,
     yearly_moments,
     yearly_revenue,
 )
@@ -73,13 +72,13 @@ def forecast_backtest(sales: DataFrame, deviations: float = 1.96) -> DataFrame:
     would cover 95% of normally distributed revenues.
     """
     usable = sales.dropna(subset=["company", "year", "price", "sales"])
-    earlier = Window.partitionBy("company").orderBy("year")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    history = yearly_moments(usable).select(
-        "company", "year", F.collect_list(year_summary()).over(earlier).alias("earlier_years")
-    )
-    forecasts = with_pooled_moments(history.where("size(earlier_years) > 0"), "earlier_years").toDF(
-        "company", "year", "history_rows", "forecast_mean", "forecast_stddev"
+    history = with_pooled_moments(yearly_moments(usable), earlier_only=True)
+    forecasts = history.where("pooled_rows > 0").selectExpr(
+        "company",
+        "year",
+        "pooled_rows AS history_rows",
+        "mean_revenue AS forecast_mean",
+        "stddev_revenue AS forecast_stddev",
     )
     actual = usable.select("company", "year", revenue().alias("revenue"))
     miss = F.expr("abs(revenue - forecast_mean)")
@@ -137,6 +136,7 @@ def _clip_once(counts: DataFrame, state: DataFrame, deviations: float, small: bo
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in POWER_SUMS),
             F.expr("max(all_rows) AS all_rows"),
+            # Only a deduction has a negative count.
             F.expr("max(rounds) + int(min(value_count) < 0) AS rounds"),
             F.expr("max(new_low) AS low"),
             F.expr("max(new_high) AS high"),

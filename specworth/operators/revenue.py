@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on
+from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.ranking import with_rank
+from specworth.distributed.workspace import materialize
 from specworth.functions.measures import ratio, revenue
 
 
@@ -30,30 +31,32 @@ def yearly_moments(sales: DataFrame, *other_figures: Column) -> DataFrame:
     )
 
 
-def year_summary() -> Column:
-    """One row of ``yearly_moments`` as a value, to be listed for ``with_pooled_moments``."""
-    return F.struct("year", "revenue", "revenue_rows", "revenue_variance")
+def with_pooled_moments(yearly: DataFrame, earlier_only: bool = False) -> DataFrame:
+    """Add to ``yearly_moments`` the moments of all the company's years, or of the earlier ones.
 
-
-def with_pooled_moments(rows: DataFrame, years: str) -> DataFrame:
-    """Replace a list of ``year_summary`` values by the moments of all their rows together.
-
-    Adds ``pooled_rows``, ``mean_revenue`` and ``stddev_revenue`` without reading the sales again.
-    The list has one entry per year, so it stays short.
+    These are ``pooled_rows``, ``mean_revenue`` and ``stddev_revenue``. Squares are taken about the
+    first year's mean, so that little cancels when they are shifted to the pooled mean.
     """
-
-    def summed(term: str, zero: str = "0D") -> str:
-        counted = f"filter(array_sort({years}), y -> y.revenue_rows > 0)"
-        return f"aggregate({counted}, {zero}, (total, y) -> total + {term})"
-
-    spread = "y.revenue_variance + pow(y.revenue / y.revenue_rows - mean_revenue, 2)"
-    squares = summed(f"y.revenue_rows * ({spread})")
-    return rows.selectExpr(
-        "*",
-        f"{summed('y.revenue_rows', '0L')} AS pooled_rows",
-        f"try_divide({summed('y.revenue')}, pooled_rows) AS mean_revenue",
-        f"sqrt(try_divide({squares}, pooled_rows)) AS stddev_revenue",
-    ).drop(years)
+    years = Window.partitionBy("company").orderBy("year")
+    all_years = years.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pool = years.rowsBetween(Window.unboundedPreceding, -1) if earlier_only else all_years
+
+    def per_row(total: str) -> Column:
+        return F.try_divide(F.sum(F.expr(total)).over(pool), F.sum("revenue_rows").over(pool))
+
+    year_mean = "try_divide(revenue, revenue_rows)"
+    squares = f"revenue_rows * (revenue_variance + pow({year_mean} - anchor, 2))"
+    pooled = {
+        "pooled_rows": F.sum("revenue_rows").over(pool),
+        "mean_revenue": per_row("double(revenue)"),
+        "square": per_row(squares),
+    }
+    return (
+        yearly.withColumn("anchor", F.first(F.expr(year_mean), ignorenulls=True).over(all_years))
+        .withColumns(pooled)
+        .withColumn("stddev_revenue", F.expr("sqrt(abs(square - pow(mean_revenue - anchor, 2)))"))
+        .drop("anchor", "square")
+    )
 
 
 def latest_year_figures() -> list[Column]:
@@ -68,14 +71,13 @@ def latest_revenue(sales: DataFrame) -> DataFrame:
 
 def company_outlook(yearly: DataFrame) -> DataFrame:
     """``revenue_moments`` and ``latest_revenue`` together, from the rows of ``yearly_moments``."""
-    years = F.collect_list(year_summary()).alias("years")
-    companies = yearly.groupBy("company").agg(*latest_year_figures(), years)
-    return with_pooled_moments(companies, "years")
+    moments = (F.first(name).alias(name) for name in ("mean_revenue", "stddev_revenue"))
+    return with_pooled_moments(yearly).groupBy("company").agg(*latest_year_figures(), *moments)
 
 
 def revenue_growth_and_share(sales: DataFrame) -> DataFrame:
     """Yearly revenue with market share, rank in the year and growth on the calendar year before."""
-    yearly = yearly_revenue(sales.dropna(subset=["year", "price", "sales"]))
+    yearly = materialize(yearly_revenue(sales.dropna(subset=["year", "price", "sales"])))
     year_before = (
         Window.partitionBy("company").orderBy(F.col("year").cast("bigint")).rangeBetween(-1, -1)
     )
@@ -83,8 +85,8 @@ def revenue_growth_and_share(sales: DataFrame) -> DataFrame:
     market = yearly.groupBy("year").agg(
         F.expr("double(sum(CAST(revenue AS DECIMAL(19, 0)))) AS market_revenue")
     )
-    ranked = with_rank(join_on(compared, market, ["year"]), "revenue", ["year"], "year_rank")
-    return ranked.select(
+    ranked = with_rank(compared, "revenue", ["year"], "year_rank")
+    return join_on(ranked, lookup_table(market), ["year"]).select(
         "company",
         "year",
         "revenue",

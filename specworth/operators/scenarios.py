@@ -7,9 +7,14 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if_small, join_on
+from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
-from specworth.operators.components import mean_price, option_totals, with_component_figures
+from specworth.operators.components import (
+    component_lookups,
+    mean_price,
+    option_totals,
+    with_component_figures,
+)
 from specworth.schema import COMPONENTS, OVERHEAD
 from specworth.shares import DEFAULT_SHARES, Shares
 
@@ -45,7 +50,7 @@ def _priceable_configs(requests: DataFrame, sales: DataFrame) -> DataFrame:
     means = materialize(option_totals(sales).withColumn("mean", mean_price()))
     overall = means.where(F.col("component") == OVERHEAD).select("mean").scalar()
     configs = requests.groupBy(*COMPONENTS).agg(F.count("*").alias("requests"))
-    known = with_component_figures(configs, broadcast_if_small(means), "mean").dropna()
+    known = with_component_figures(configs, component_lookups(means), "mean").dropna()
     return known.drop(*COMPONENTS).withColumn(f"{OVERHEAD}_mean", overall)
 
 

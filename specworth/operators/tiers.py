@@ -19,7 +19,7 @@ def _starting_centres(prices: DataFrame, tiers: int) -> Centres:
         f"tier_{tier}": f"(row_count * {2 * tier - 1} - 1) div {2 * tiers} + 1"
         for tier in range(1, tiers + 1)
     }
-    found = values_at_ranks(prices, [], "price", ranks, weight="copies").first()
+    found = values_at_ranks(prices, ["market"], "price", ranks, weight="copies").first()
     return {tier: Fraction(found[name] if found else 0) for tier, name in enumerate(ranks, 1)}
 
 
@@ -56,7 +56,7 @@ def price_tiers(sales: DataFrame, tiers: int = 5, max_iterations: int = 20) -> D
     """
     prices = materialize(
         sales.where("price > 0")
-        .groupBy("price")
+        .groupBy(F.lit("all").alias("market"), "price")
         .agg(F.count("*").alias("copies"), F.sum("sales").alias("total_sales"))
     )
     centres = _starting_centres(prices, tiers)

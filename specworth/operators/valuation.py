@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on, lookup_table
+from specworth.distributed.joins import broadcast_if_small, join_on
 from specworth.distributed.quantiles import exact_median
 from specworth.distributed.ranking import first_rows
+from specworth.distributed.workspace import materialize
 from specworth.functions.measures import ratio
-from specworth.operators.components import estimated_cost, option_totals, with_component_figures
+from specworth.operators.components import (
+    component_lookups,
+    estimated_cost,
+    option_totals,
+    with_component_figures,
+)
 from specworth.operators.estimator import CostModel, estimate_prices, total_cost
 from specworth.schema import COMPONENTS, OVERHEAD
 from specworth.shares import DEFAULT_SHARES, Shares
@@ -28,13 +34,13 @@ def _costs_from_earlier_years(sales: DataFrame, shares: Shares) -> DataFrame:
 def estimator_backtest(sales: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
     """The estimator's mean errors on each year's laptops when it knows only earlier years."""
     usable = sales.where("year IS NOT NULL AND price > 0")
-    costs = lookup_table(_costs_from_earlier_years(usable, shares))
+    costs = materialize(_costs_from_earlier_years(usable, shares))
     overheads = costs.where(F.col("component") == OVERHEAD).select(
         "year", F.col("est_cost").alias(OVERHEAD)
     )
-    tested = join_on(usable, overheads, ["year"])
+    tested = join_on(usable, broadcast_if_small(overheads), ["year"])
     return (
-        with_component_figures(tested, costs, "est_cost", ["year"])
+        with_component_figures(tested, component_lookups(costs), "est_cost", ["year"])
         .withColumn("error", F.abs(total_cost() - F.col("price")))
         .groupBy("year")
         .agg(

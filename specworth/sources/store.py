@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if_small, join_on
+from specworth.distributed.joins import broadcast_if, join_on, within_broadcast_limit
 from specworth.distributed.ranking import first_rows
 from specworth.distributed.workspace import materialize
 from specworth.sources.files import Files
@@ -157,9 +157,10 @@ class KeyedTable(Commits):
     def _with_keys_of(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
         # Files are sorted by key, so the range lets Parquet skip the row groups outside it.
         leading = F.col(self.keys[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        extent = keys.agg(F.min(leading), F.max(leading), within_broadcast_limit(keys))
+        lowest, highest, small = extent.first()
         in_range = versions.where(leading.between(lowest, highest) | leading.isNull())
-        return join_on(in_range, broadcast_if_small(keys), self.keys, "semi")
+        return join_on(in_range, broadcast_if(small, keys), self.keys, "semi")
 
     def _needed(self, before: int) -> list[int]:
         """The commits before a number, from the last whole one on."""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for checkpoint and output, and one way to start."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from specworth.sources.store import AppendTable, KeyedTable, SnapshotTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A streaming query and the result it keeps below ``path``.
@@ -61,3 +65,23 @@ class TableJob(StreamingJob):
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, number)
+
+
+class AggregateJob(TableJob):
+    """A job whose running totals are Spark's streaming state.
+
+    Every shuffle partition gets a state store that commits files in every batch, and their number
+    is fixed when the stream first starts. Totals are small, so there is at most one per core.
+    """
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = stream.sparkSession.conf
+        cores = self.spark.sparkContext.defaultParallelism
+        # A query copies the session's settings as it starts, so the change lasts only that long.
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, min(int(usual), cores))
+            try:
+                return super().start(stream, every)
+            finally:
+                settings.set(_PARTITIONS, usual)

@@ -15,7 +15,7 @@ from specworth.operators.revenue import yearly_moments
 from specworth.operators.sales import leading_models, model_totals
 from specworth.shares import DEFAULT_SHARES, Shares
 from specworth.sources.store import KeyedTable, SnapshotTable
-from specworth.streaming.job import StreamingJob, TableJob
+from specworth.streaming.job import AggregateJob, StreamingJob
 
 
 class ExportLoader(StreamingJob):
@@ -36,7 +36,7 @@ class ExportLoader(StreamingJob):
         return self.loads.read().quarantine
 
 
-class LiveCostModel(TableJob):
+class LiveCostModel(AggregateJob):
     """Costs and overhead for ``CostModel.from_table``; a batch rewrites only those it changes."""
 
     output_mode = "update"
@@ -56,7 +56,7 @@ class LiveCostModel(TableJob):
         return self.output.read().drop("price_total")
 
 
-class Leaderboard(TableJob):
+class Leaderboard(AggregateJob):
     """Each company's ``k`` best-selling models, with ties.
 
     Returns can drop a leader behind a model that the batch never mentions, so the ranks are taken
@@ -78,7 +78,7 @@ class Leaderboard(TableJob):
         self.output.replace(leading_models(batch, self.k), number)
 
 
-class LiveInvestmentRanking(TableJob):
+class LiveInvestmentRanking(AggregateJob):
     """The forecasts and the investor ranking, for sales that arrive with years in any order."""
 
     output_mode = "complete"

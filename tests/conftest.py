@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from specworth.distributed.joins import BROADCAST_SETTING
 from specworth.session import session_builder
 from specworth.sources.tables import read_sales
 from tests import samples
@@ -19,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,6 +50,7 @@ def as_if_large(configure) -> None:
     """Plan small tables like large ones: many partitions and nothing broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "-1")
 
 
 @pytest.fixture(scope="session")

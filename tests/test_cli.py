@@ -4,7 +4,17 @@ import pytest
 
 from specworth import COMPONENTS
 from specworth.cli import main
-from tests.samples import HEADER, SHOP_LINES, SHOP_ROWS, request_frame, write_export
+from specworth.jobs.estimator import StoredCostModel
+from specworth.plans.catalog import QUERIES
+from tests.samples import (
+    HEADER,
+    SHOP_LINES,
+    SHOP_ROWS,
+    feed_frame,
+    message,
+    request_frame,
+    write_export,
+)
 
 
 @pytest.fixture
@@ -58,6 +68,24 @@ def test_publish(run, data_dir, tmp_path):
     assert "price_range_by_year" in run("publish", f"{data_dir}/laptop_sales.parquet", tmp_path)
 
 
+def test_feed_commands(spark, run, shop, tmp_path):
+    sales, feed, model = (str(tmp_path / name) for name in ("sales", "feed", "model"))
+    shop.write.parquet(sales)
+    feed_frame(spark, [message(1, 1, 1, cpu="i9", year=2026)]).write.parquet(feed)
+    StoredCostModel(spark, model).fit(shop)
+    assert "deleted 1 records" in run("merge", feed, tmp_path / "records")
+    assert "deleted 0 records" in run("merge", feed, tmp_path / "records")
+    assert "i9" in run("refresh", feed, model)
+    assert "insert" in run("restate", sales, feed, tmp_path / "revenue")
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in QUERIES.items())
+
+
 def test_query(spark, run, data_dir, tmp_path):
     assert "est_profit" in run("query", "best_investment", data_dir)
     run("query", "overhead_cost", data_dir, "--output", tmp_path / "overhead")

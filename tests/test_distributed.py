@@ -118,9 +118,9 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure):
     assert joined.where("count = 30000").count() == 30_000
 
 
-@pytest.mark.parametrize(("threshold", "broadcast"), [("1m", True), ("50KB", False), ("-1", False)])
-def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, configure, threshold, broadcast):
-    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+@pytest.mark.parametrize(("limit", "broadcast"), [("110000", True), ("90000", False)])
+def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, configure, limit, broadcast):
+    configure(joins.BROADCAST_SETTING, limit)
     table = spark.range(100).selectExpr("repeat('é', 500) || id AS value")
     assert joins.fits_broadcast(table) is broadcast
 

@@ -152,7 +152,7 @@ def test_refreshing_the_cost_model_equals_refitting_it(spark, shop, tmp_path):
 
     model.refresh(feed_frame(spark, REPORTS + CORRECTIONS))
     refitted = cost_table(sales_frame(spark, [*SHOP_ROWS, sale(price=300)]), shares)
-    assert_rows(model.load().costs, refitted.select("component", "value", "est_cost").collect())
+    assert_rows(model.table.read().select(*refitted.columns), refitted.collect())
 
 
 def test_restating_touches_only_reported_years_and_can_be_repeated(spark, shop, tmp_path):

@@ -129,3 +129,10 @@ def test_segments_cover_every_row_however_they_are_partitioned(spark, odd_dir):
         sales.selectExpr("count(*)", "sum(sales)", "sum(price * sales)").collect(),
     )
     assert_rows(laptop_segments(sales.repartition(5)), segments.collect())
+
+
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_there_are_no_more_segments_than_kinds_of_laptop(spark, kinds):
+    rows = sales_frame(spark, [sale(price=10**digits) for digits in range(kinds)] * 2)
+    segments = laptop_segments(rows).select("segment", "row_count")
+    assert_rows(segments, [(number, 2) for number in range(1, kinds + 1)])

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from specworth.distributed.joins import BROADCAST_SETTING
+from specworth.operators.estimator import CostModel, estimate_prices
 from specworth.operators.sales import model_totals
 from specworth.plans.catalog import QUERIES
 from specworth.sources.csv_exports import read_sales_csv
 from specworth.sources.tables import read_sales
 from tests.comparison import executed_plan
-from tests.samples import HEADER, SHOP_LINES, write_export
+from tests.samples import HEADER, SHOP_LINES, request_frame, write_export
 
 
 def shuffles(plan: str) -> int:
@@ -53,6 +56,13 @@ def test_a_large_cost_model_is_not_broadcast(spark, data_dir):
     assert "Broadcast" not in executed_plan(QUERIES["estimate_prices"](spark, data_dir))
 
 
+def test_only_the_component_that_is_too_large_costs_a_shuffle(spark, shop, configure):
+    configure(BROADCAST_SETTING, "2000")
+    model = CostModel.fit(shop.withColumn("gpu", F.repeat("gpu", 500)))
+    plan = executed_plan(estimate_prices(request_frame(spark, {}), model))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (6, 1)
+
+
 @pytest.mark.parametrize(
     "name", ["top_model_per_company", "best_value_models", "comparable_configs"]
 )

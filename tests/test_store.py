@@ -79,9 +79,13 @@ def test_a_folder_is_never_replaced(spark, tmp_path):
         files.publish(f"{tmp_path}/draft", f"{tmp_path}/precious", replace=True)
 
 
-@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
-def test_parts_are_joined_by_copying_or_by_the_file_system(spark, tmp_path, configure, file_system):
-    configure("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
+@pytest.mark.parametrize(
+    "file_system",
+    ["fs.LocalFileSystem", "fs.RawLocalFileSystem", "hive.ql.io.ProxyLocalFileSystem"],
+    ids=["plain", "joins files itself", "refuses to rename over a file"],
+)
+def test_parts_become_one_file_on_any_file_system(spark, tmp_path, configure, file_system):
+    configure("fs.file.impl", f"org.apache.hadoop.{file_system}")
     configure("fs.file.impl.disable.cache", "true")
     target = tmp_path / "whole.txt"
     target.write_text("earlier")

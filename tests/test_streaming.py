@@ -119,6 +119,14 @@ def test_a_running_job_takes_files_a_few_at_a_time(spark, shop, tmp_path):
     assert_rows(job.result().select("total_sales"), [(30,), (11,), (11,), (40,)])
 
 
+def test_state_is_not_spread_over_more_stores_than_cores(spark, shop, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    replay(LiveCostModel(spark, str(tmp_path)), [shop])
+    stores = list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_batches_hold_every_row_once(spark, odd_dir, count):
     sales = read_sales(spark, odd_dir)
