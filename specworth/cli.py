@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -208,7 +209,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("specworth").setLevel(logging.INFO)
     try:
         args.command(session_builder().getOrCreate(), args)
-    except (MalformedExportError, FileExistsError, FileNotFoundError) as error:
+    except (AnalysisException, MalformedExportError, FileExistsError, FileNotFoundError) as error:
         print(f"specworth: {error}", file=sys.stderr)
         return 1
     return 0

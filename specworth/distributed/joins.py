@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a field takes in a broadcast row beyond its text: its slot, padding and null flag.
 _BYTES_PER_FIELD = 16
 
+# A hot key is cut finer than its partitions, because some of the pieces will land together.
+_SALTS_PER_PARTITION = 8
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,6 +35,30 @@ def join_on(
     return joined.drop(*right_keys.values())
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``join_on`` of two large tables, for keys that are expected to be hot.
+
+    A key that would fill more than one shuffle partition has its ``rows`` dealt over several by
+    ``row_id``, and only its own rows of ``table`` are repeated to meet them. There are fewer such
+    keys than partitions, which bounds the list of them that is broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = rows.count() // partitions + 1
+    counts = rows.groupBy(*keys).count().where(F.col("count") > fair_share)
+    salts = F.ceil(_SALTS_PER_PARTITION * F.col("count") / fair_share)
+    hot_keys = F.broadcast(counts.select(*keys, salts.alias("_salts")))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = join_on(side, hot_keys, keys, "left").fillna(1, "_salts")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({row_id}), _salts)")
+    repeated = with_salt(table, "explode(sequence(0, _salts - 1))")
+    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def within_broadcast_limit(table: DataFrame) -> Column:
     """The aggregate that tells whether rows of a table of text and numbers may be broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -78,7 +78,9 @@ def with_earlier_extremes(
         F.max(F.max(measure)).over(earlier_slices).alias("_carried_max"),
         F.min(F.min(measure)).over(earlier_slices).alias("_carried_min"),
     )
-    return join_on(sliced, carried, piece).select(
+    # Only the group that opens a slice can have begun in an earlier one: one row per slice.
+    continued = F.broadcast(carried.where("_carried_max IS NOT NULL"))
+    return join_on(sliced, continued, piece, "left").select(
         *rows.columns,
         F.greatest("_carried_max", F.max(measure).over(earlier_rows)).alias("previous_max"),
         F.least("_carried_min", F.min(measure).over(earlier_rows)).alias("previous_min"),

@@ -37,9 +37,13 @@ def _predicted(model: WordRegression, rows: DataFrame, year: int, baseline: str)
 
 
 def _scored(predictions: DataFrame, output: str, metric: str) -> Holdout:
-    errors = predictions.selectExpr(metric.format(output), metric.format("baseline")).first()
+    """Measure both errors, log them, and note them in the metadata of the ``output`` column."""
+    errors = predictions.selectExpr(
+        f"{metric.format(output)} AS holdout_error",
+        f"{metric.format('baseline')} AS baseline_error",
+    ).first()
     logger.info("holdout error of %s: %s, of the baseline: %s", output, *errors)
-    return Holdout(predictions.drop("baseline"), *errors)
+    return Holdout(predictions.drop("baseline").withMetadata(output, errors.asDict()), *errors)
 
 
 def price_holdout(sales: DataFrame, year: int) -> Holdout:

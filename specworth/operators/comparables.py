@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on
+from specworth.distributed.joins import join_salted
 from specworth.distributed.ranking import first_rows
 from specworth.functions.fingerprints import FINGERPRINT, fingerprint
 from specworth.operators.contexts import CONTEXT, in_contexts
@@ -33,7 +33,8 @@ def config_market_prices(requests: DataFrame, sales: DataFrame) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    matched = join_on(requests.selectExpr("request_id", *offer), market, FINGERPRINT, "left")
+    asked = requests.selectExpr("request_id", *offer)
+    matched = join_salted(asked, market, FINGERPRINT, "request_id", "left")
     return matched.drop(*FINGERPRINT).fillna(0, "matched_rows")
 
 
@@ -55,9 +56,11 @@ def comparable_configs(requests: DataFrame, sales: DataFrame, count: int = 3) ->
     leaders = first_rows(offers, count + 1, best_selling, CONTEXT).drop("position")
 
     wanted = in_contexts(requests.select(*COMPONENTS).distinct(), FINGERPRINT).drop("component")
-    neighbours = join_on(wanted, leaders, CONTEXT).where("value IS DISTINCT FROM offered_value")
+    # Distinct configurations leave no hot key, so this join can reuse the leaders' partitioning.
+    same_context = wanted.join(leaders.hint("merge"), list(CONTEXT))
+    neighbours = same_context.where("value IS DISTINCT FROM offered_value")
     suggestions = first_rows(neighbours, count, best_selling, FINGERPRINT)
     asked = requests.selectExpr("request_id", *fingerprint(COMPONENTS))
-    return join_on(asked, suggestions, FINGERPRINT).select(
+    return join_salted(asked, suggestions, FINGERPRINT, "request_id").select(
         "request_id", "position", "component", "offered_value", "total_sales", "mean_price"
     )

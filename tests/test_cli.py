@@ -58,6 +58,11 @@ def test_strict_ingest_fails_with_the_line(spark, exports, tmp_path, capsys):
     assert "bad.csv: too,short" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    assert main(["report", str(tmp_path / "nowhere"), str(tmp_path / "report.txt")]) == 1
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_stream(run, shop, exports, tmp_path):
     assert "Celeron" in run("stream", "exports", exports, tmp_path / "loader")
     shop.write.parquet(str(tmp_path / "inbox"))

@@ -118,6 +118,17 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure):
     assert joined.where("count = 30000").count() == 30_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, configure, how):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS key")
+    table = spark.range(3000).selectExpr("nullif(id, 0) AS key", "-id AS figure")
+    salted = joins.join_salted(rows, table, ["key"], "id", how)
+    assert_rows(salted, joins.join_on(rows, table, ["key"], how).collect())
+    sizes = salted.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 1000
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [("110000", True), ("90000", False)])
 def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, configure, limit, broadcast):
     configure(joins.BROADCAST_SETTING, limit)

@@ -47,6 +47,13 @@ def test_units_model_beats_the_mean(spark, data_dir):
     assert error <= 0.85 * baseline_error
     assert result[1:] == pytest.approx((error, baseline_error))
     assert (held_out.predicted_sales >= 0).all()
+    noted = result.predictions.schema["predicted_sales"].metadata
+    assert noted == {"holdout_error": result.error, "baseline_error": result.baseline_error}
+
+
+def test_a_year_without_rows_has_no_predictions_and_no_errors(shop):
+    result = price_holdout(shop, 2030)
+    assert (result.predictions.count(), result.error, result.baseline_error) == (0, None, None)
 
 
 def test_held_out_prices_do_not_influence_predictions(spark, odd_dir):
