@@ -1,9 +1,10 @@
 """Models of price and of units sold, tested on a year that they never saw."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.workspace import materialize
@@ -17,8 +18,13 @@ _DESCRIPTION = ("company", "type_name", *COMPONENTS)
 PRICE_MODEL = WordRegression("ln(price)", "exp", "predicted_price", _DESCRIPTION)
 UNITS_MODEL = WordRegression("log1p(sales)", "expm1", "predicted_sales", (*_DESCRIPTION, "band"))
 
-# Price enters the units model as one more word, that of its band; a band is about 18% wide.
-_PRICE_BAND = "string(floor(6 * ln(price)))"
+# Price enters the units model as two more words: its band of 18%, and, for the bands that have
+# few rows, its band of 100%.
+_PRICE_BANDS = "concat('narrow', floor(6 * ln(price)), ' wide', floor(log2(price)))"
+
+_MEDIAN_RANK_ERROR = 0.0001
+
+Metric = Callable[[DataFrame, Column], float | None]
 
 
 class Holdout(NamedTuple):
@@ -29,33 +35,42 @@ class Holdout(NamedTuple):
     baseline_error: float | None
 
 
-def _predicted(model: WordRegression, rows: DataFrame, year: int, baseline: str) -> DataFrame:
-    """The rows of ``year`` with the model's output and a ``baseline``, both from earlier years."""
-    training = rows.where(F.col("year") < year)
-    predictions = model.predict(model.fit(training), rows.where(F.col("year") == year))
-    return materialize(predictions.withColumn("baseline", training.selectExpr(baseline).scalar()))
+def _split(rows: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The rows to train on and the rows to test on."""
+    return rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+
+
+def _median(rows: DataFrame, value: Column) -> float | None:
+    found = rows.select(value.alias("value")).approxQuantile("value", [0.5], _MEDIAN_RANK_ERROR)
+    return found[0] if found else None
+
+
+def _median_relative_error(rows: DataFrame, predicted: Column) -> float | None:
+    return _median(rows, F.abs(predicted - F.col("price")) / F.col("price"))
+
+
+def _root_mean_square_log_error(rows: DataFrame, predicted: Column) -> float | None:
+    return rows.agg(F.sqrt(F.avg((F.log1p(predicted) - F.log1p("sales")) ** 2))).first()[0]
 
 
-def _scored(predictions: DataFrame, output: str, metric: str) -> Holdout:
+def _scored(predictions: DataFrame, output: str, baseline: float, metric: Metric) -> Holdout:
     """Measure both errors, log them, and note them in the metadata of the ``output`` column."""
-    errors = predictions.selectExpr(
-        f"{metric.format(output)} AS holdout_error",
-        f"{metric.format('baseline')} AS baseline_error",
-    ).first()
-    logger.info("holdout error of %s: %s, of the baseline: %s", output, *errors)
-    return Holdout(predictions.drop("baseline").withMetadata(output, errors.asDict()), *errors)
+    predictions = materialize(predictions)
+    error, baseline_error = metric(predictions, F.col(output)), metric(predictions, F.lit(baseline))
+    logger.info("holdout error of %s: %s, of the baseline: %s", output, error, baseline_error)
+    noted = {"holdout_error": error, "baseline_error": baseline_error}
+    return Holdout(predictions.withMetadata(output, noted), error, baseline_error)
 
 
 def price_holdout(sales: DataFrame, year: int) -> Holdout:
     """Learn price from the years before ``year``, and add ``predicted_price`` to that year's rows.
 
     The error is the median relative error. The baseline gives every row the median training price.
-    Both medians are sketched, to within 0.01% in rank.
     """
-    usable = sales.where("price > 0")
-    predictions = _predicted(PRICE_MODEL, usable, year, "percentile_approx(price, 0.5)")
-    median_error = "percentile_approx(abs({} - price) / price, 0.5)"
-    return _scored(predictions, PRICE_MODEL.output, median_error)
+    training, held_out = _split(sales.where("price > 0"), year)
+    predictions = PRICE_MODEL.predict(PRICE_MODEL.fit(training), held_out)
+    baseline = _median(training, F.col("price"))
+    return _scored(predictions, PRICE_MODEL.output, baseline, _median_relative_error)
 
 
 def units_holdout(sales: DataFrame, year: int) -> Holdout:
@@ -64,6 +79,8 @@ def units_holdout(sales: DataFrame, year: int) -> Holdout:
     The error is the root mean square error of ln(1 + units), so that bulk orders don't decide it.
     The baseline gives every row the training mean on that scale.
     """
-    usable = sales.where("price > 0 AND sales >= 0").withColumn("band", F.expr(_PRICE_BAND))
-    predictions = _predicted(UNITS_MODEL, usable, year, "expm1(avg(log1p(sales)))").drop("band")
-    return _scored(predictions, UNITS_MODEL.output, "sqrt(avg(pow(log1p({}) - log1p(sales), 2)))")
+    usable = sales.where("price > 0 AND sales >= 0").withColumn("band", F.expr(_PRICE_BANDS))
+    training, held_out = _split(usable, year)
+    predictions = UNITS_MODEL.predict(UNITS_MODEL.fit(training), held_out).drop("band")
+    baseline = training.selectExpr("expm1(avg(log1p(sales)))").first()[0]
+    return _scored(predictions, UNITS_MODEL.output, baseline, _root_mean_square_log_error)

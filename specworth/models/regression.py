@@ -44,8 +44,8 @@ class WordRegression:
     texts: Sequence[str]
     # Few enough words for the normal equations, which need no iterations over the rows.
     vocabulary_size: int = 600
-    # The penalty weighs as much as this many rows, so it fades as the evidence grows.
-    prior_rows: float = 200.0
+    # Every word is pulled toward 0 as if by this many rows, which holds back only the rare ones.
+    prior_rows: float = 10.0
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Train on all ``rows``. Those with equal texts are merged first and enter by weight."""
@@ -69,7 +69,10 @@ class WordRegression:
         ]
         encoded = PipelineModel(encoding).transform(examples).select("features", "label", "copies")
         ridge = LinearRegression(
-            weightCol="copies", solver="normal", regParam=self.prior_rows / row_count
+            weightCol="copies",
+            solver="normal",
+            standardization=False,
+            regParam=self.prior_rows / row_count,
         )
         with cached(encoded):
             regression = ridge.fit(encoded)

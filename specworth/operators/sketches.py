@@ -102,9 +102,9 @@ def approx_quote_percentile(
     The market is summarised as ``steps`` evenly spaced quantiles, in which each estimate is looked
     up by binary search. The fraction is off by at most ``1.5 / steps``.
     """
-    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
-    quantiles = sales.agg(F.percentile_approx("price", fractions, 4 * steps)).first()[0] or []
-    quantiles = [float(price) for price in quantiles]
+    fractions = [step / steps for step in range(1, steps + 1)]
+    quantiles = sales.approxQuantile("price", fractions, 1 / (4 * steps))
+    # The edge at 0 is there because Bucketizer wants two buckets even if there are no prices.
     edges = [-math.inf, *sorted({0.0, *quantiles}), math.inf]
     reached = ", ".join(f"{bisect_right(quantiles, edge) / steps}D" for edge in edges)
     search = Bucketizer(splits=edges, inputCol="est_price", outputCol="step", handleInvalid="keep")
