@@ -181,6 +181,7 @@ def _odd_lines(chance: random.Random) -> list[dict]:
         0: [HEADER, *damaged, *(csv_line(_odd_sale(chance)) for _ in range(200))],
         7: [HEADER.upper(), *SHOP_LINES, HEADER.upper(), *SHOP_LINES],
         8: [*SHOP_LINES, good],
+        9: [f"\N{BYTE ORDER MARK}{HEADER}", good, HEADER, f"\N{BYTE ORDER MARK}{HEADER}"],
         10**12: ["", HEADER, good],
     }
     return [
