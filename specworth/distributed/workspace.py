@@ -1,9 +1,11 @@
 """Intermediate results, kept where they outlive an executor."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named:
+        if posixpath.normpath(urlsplit(named).path or "/") not in in_use:
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="specworth-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="specworth-"))
     return context.getCheckpointDir()
 
 

@@ -1,9 +1,9 @@
 """Combinations of component values that are often sold together.
 
-The search is level by level (Agrawal and Srikant, 1994): a bundle is counted only if smaller
-bundles inside it are frequent. A row has one value per component, so at most ``one_in`` bundles
-over the same components can each be held by one row in ``one_in``. That bounds every table
-broadcast here, whatever the size of the sales.
+The search is level by level (Agrawal and Srikant, 1994): a bundle is counted only if it is frequent
+without its first value. A row has one value per component, so at most ``one_in`` bundles over the
+same components can each be held by one row in ``one_in``. That bounds every table broadcast here,
+whatever the size of the sales.
 """
 
 from functools import reduce
@@ -59,6 +59,10 @@ def _having_part(candidates: DataFrame, mask: str, frequent: DataFrame) -> DataF
 def _frequent_bundles(
     baskets: DataFrame, size: int, smaller: DataFrame | None, min_rows: int
 ) -> DataFrame:
+    """The frequent bundles of ``size`` values, given those that are one value ``smaller``.
+
+    A basket is counted under every choice of components, a bit ``mask``, for which it has codes.
+    """
     bits = [1 << bit for bit in range(len(COMPONENTS))]
     masks = ", ".join(str(sum(chosen)) for chosen in combinations(bits, size))
     held = " + ".join(f"IF({name} = {_FREE}, 0, {bit})" for name, bit in zip(COMPONENTS, bits))

@@ -3,6 +3,7 @@
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +52,8 @@ def learned_component_shares(sales: DataFrame) -> DataFrame:
     products[np.triu_indices(len(terms))] = list(sums)
     products += np.triu(products, 1).T
     shares = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-12)[0].tolist()
-    return sales.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(
-            F.map_from_arrays(F.lit([*COMPONENTS, OVERHEAD]), F.lit([*shares, 1 - sum(shares)]))
-        ).alias("component", "share")
-    )
+    table = pa.table({"component": [*COMPONENTS, OVERHEAD], "share": [*shares, 1 - sum(shares)]})
+    return sales.sparkSession.createDataFrame(table)
 
 
 def _cooccurrences(usable: DataFrame, options: DataFrame) -> DataFrame:

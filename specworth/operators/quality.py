@@ -1,5 +1,6 @@
 """Checks of the sales table: what is missing, misspelt, repeated or implausible."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ def sales_column_profile(sales: DataFrame) -> DataFrame:
     """Null, distinct, blank, overlong and non-positive values of each column, in one pass."""
     values = _cells(sales).groupBy("column_name", "text", "number").count()
     # An entry of no rows for every column, so that an empty table is profiled too.
-    names = sales.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(SALES_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
+    names = sales.sparkSession.createDataFrame(
+        pa.table({"column_name": SALES_COLUMNS, "count": [0] * len(SALES_COLUMNS)})
     )
     is_text = F.col("column_name").isin(*TEXT_COLUMNS)
     return (
@@ -86,7 +87,7 @@ def repeated_row_impact(sales: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: float = 3.0, min_rows: int = 5) -> DataFrame:
     """The rows priced more than ``factor`` times above or below their model's median that year.
 
-    A model needs ``min_rows`` prices in the year, and a median above 0, to be judged.
+    A model needs ``min_rows`` prices in the year, and a median above 0, to be checked.
     """
     model_year = ["company", "type_name", "year"]
     priced = sales.dropna(subset=[*model_year, "price"])

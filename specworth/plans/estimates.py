@@ -1,4 +1,4 @@
-"""Queries that price requested configurations, and that judge those prices."""
+"""Queries that price requested configurations, and that test those prices."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -130,4 +130,5 @@ QUALIFY price NOT BETWEEN previous_min AND previous_max
 def stream_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts for record prices that the feed raises."""
     job = PriceRecordAlerts(spark, scratch_path(spark, "price-records"))
-    return replay(job, batches_in_order(read_feed(spark, data_dir), "message_id"))
+    feed = read_feed(spark, data_dir).select("message_id", "withdrawn", "company", "year", "price")
+    return replay(job, batches_in_order(feed, "message_id"))

@@ -136,20 +136,25 @@ def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, configure, limit, br
     assert joins.fits_broadcast(table) is broadcast
 
 
-def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleNamespace:
-    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def folders_chosen(master: str, named: str | None, in_use: str | None) -> list[str]:
+    """The checkpoint folders that ``shared_folder`` sets on a stand-in for a session."""
+    context = Mock(master=master, **{"getCheckpointDir.return_value": in_use})
+    shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: named}))
+    return [call.args[0] for call in context.setCheckpointDir.call_args_list]
 
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(session_without_checkpoint_folder("yarn", {}))
-    session = session_without_checkpoint_folder("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+        folders_chosen("yarn", None, None)
+
+
+def test_the_named_folder_is_always_the_one_in_use():
+    named = "hdfs:///shared/"
+    assert folders_chosen("yarn", named, None) == [named]
+    assert folders_chosen("yarn", named, "file:/elsewhere/1") == [named]
+    assert folders_chosen("yarn", named, "hdfs://host:8020/shared/1") == []
 
 
 def test_a_local_session_gets_a_temporary_folder():
-    session = session_without_checkpoint_folder("local[2]", {})
-    shared_folder(session)
-    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+    (folder,) = folders_chosen("local[2]", None, None)
+    assert Path(folder).is_dir()
