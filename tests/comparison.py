@@ -56,8 +56,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    found, wanted = ([(field.name, field.type) for field in t.schema] for t in (actual, expected))
+    assert found == wanted, f"found the columns {found}, expected {wanted}"
     assert_rows(table_rows(actual), table_rows(expected))
 
 

@@ -2,14 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from specworth.distributed.joins import BROADCAST_SETTING
 from specworth.session import session_builder
 from specworth.sources.tables import read_sales
 from tests import samples
+from tests.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         session_builder("specworth-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.ui.explainMode", "simple")
@@ -31,26 +33,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Plan small tables like large ones: many partitions and nothing broadcast."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure(BROADCAST_SETTING, "-1")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

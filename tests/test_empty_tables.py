@@ -4,6 +4,7 @@ import pytest
 
 from specworth import SALES_COLUMNS
 from specworth.plans.catalog import QUERIES
+from tests.side_by_side import run_selected
 
 # These have nothing to learn from.
 REFUSED = ["price_model_holdout", "units_sold_model", "learned_price_quotes"]
@@ -17,12 +18,17 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, empty_dir):
+    return run_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in REFUSED])
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_runs_on_empty_tables(runs, name):
+    assert len(runs[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("name", REFUSED)
-def test_learning_from_nothing_is_refused(spark, empty_dir, name):
+def test_learning_from_nothing_is_refused(runs, name):
     with pytest.raises(ValueError, match="no rows"):
-        QUERIES[name](spark, empty_dir)
+        runs[name].result()

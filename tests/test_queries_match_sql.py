@@ -1,24 +1,42 @@
 """Every ready-made query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from specworth.plans.catalog import QUERIES, statement
 from specworth.plans.exports import EXPORT_REPORT_FIGURES_SQL, sales_report_job
 from specworth.plans.reporting import REPORT_FIGURES_SQL, report_lines
 from tests.comparison import assert_matches_sql
+from tests.settings import AS_IF_LARGE, changed_settings
+from tests.side_by_side import run_selected
 
 STATED = [name for name in QUERIES if statement(name)]
 
 
+def compare(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+
+@pytest.fixture(scope="module")
+def shared_comparisons(request, spark, data_dir):
+    return run_selected(request, partial(compare, spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_dir):
+    with changed_settings(spark, AS_IF_LARGE):
+        return run_selected(request, partial(compare, spark, odd_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_shared_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_query_on_shared_tables(shared_comparisons, name):
+    shared_comparisons[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_odd_tables_without_broadcasts(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)
+def test_query_on_odd_tables_without_broadcasts(odd_comparisons, name):
+    odd_comparisons[name].result()
 
 
 def test_report_figures(spark, any_dir):
