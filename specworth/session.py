@@ -11,7 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark remove a checkpoint once nothing refers to it; streams make some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One batch of a stream, or one report, generates more classes than the default cache holds.
+    # The report alone generates twice as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
