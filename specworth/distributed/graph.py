@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on
-from specworth.distributed.workspace import scratch_table
+from specworth.distributed.workspace import scratch_table, temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one ordered type. Roots themselves get no row.
     """
-    downward = links.toDF("a", "b").where("a <> b")
-    edges = scratch_table(
-        downward.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
-    )
-    while not _only_stars(edges):
-        edges = scratch_table(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("neighbour", "root")
+    pairs = links.toDF("a", "b").where("a <> b")
+    downward = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+    with temporary_tables(links.sparkSession) as store:
+        edges = store(downward.distinct())
+        while not _only_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        return scratch_table(edges.withColumnRenamed("neighbour", "root"))
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     nodes = _both_directions(edges).groupBy("node")
     degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
-    return degrees.where("lowest < node AND degree > 1").isEmpty()
+    return degrees.where("lowest < node AND degree > 1").count() == 0

@@ -1,4 +1,4 @@
-"""Positions, ranks and running extremes over any number of rows.
+"""Positions, ranks, running totals and running extremes over any number of rows.
 
 A window function sends a whole group to one task. Here the rows are sorted into many consecutive
 slices instead, and each slice learns only a summary of the slices before it.
@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on
+from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.workspace import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -37,11 +37,14 @@ def _with_overall_starts(sliced: DataFrame) -> DataFrame:
 
 
 def _with_group_starts(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add ``_start``, which turns ``_row`` into a position in the row's group."""
+    """Add ``_start``, which turns ``_row`` into a position in the row's group.
+
+    The rows stay where their sort put them, unless the groups are too many to broadcast.
+    """
     piece = [*within, "_slice"]
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*within).orderBy("_slice"))
     starts = sliced.groupBy(*piece).agg((rows_so_far - F.max("_row")).alias("_start"))
-    return join_on(sliced, starts, piece)
+    return join_on(sliced, lookup_table(starts), piece)
 
 
 def with_position(
@@ -65,25 +68,52 @@ def with_rank(rows: DataFrame, measure: str, within: Sequence[str], name: str) -
     return join_on(numbered, ranks, [*within, measure]).drop("_position")
 
 
-def with_earlier_extremes(
-    rows: DataFrame, measure: str, order: str, within: Sequence[str]
+def _over_earlier_rows(
+    rows: DataFrame,
+    measure: str,
+    order: Sequence[Column | str],
+    within: Sequence[str],
+    aggregates: Sequence[str],
 ) -> DataFrame:
-    """Add ``previous_max`` and ``previous_min`` of ``measure`` over the group's earlier rows."""
-    sliced = _sorted_slices(rows, [*within, order])
+    """Aggregate ``measure`` over a group's earlier rows, in two parts for each SQL aggregate.
+
+    ``_carried_<aggregate>`` covers the earlier slices and ``_local_<aggregate>`` the row's own.
+    """
+    sliced = _sorted_slices(rows, [*within, *order])
     piece = [*within, "_slice"]
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = earlier.partitionBy(*within).orderBy("_slice")
     earlier_rows = earlier.partitionBy(*piece).orderBy("_row")
     carried = sliced.groupBy(*piece).agg(
-        F.max(F.max(measure)).over(earlier_slices).alias("_carried_max"),
-        F.min(F.min(measure)).over(earlier_slices).alias("_carried_min"),
+        *(
+            F.expr(f"{name}({name}({measure}))").over(earlier_slices).alias(f"_carried_{name}")
+            for name in aggregates
+        )
     )
     # Only the group that opens a slice can have begun in an earlier one: one row per slice.
-    continued = F.broadcast(carried.where("_carried_max IS NOT NULL"))
-    return join_on(sliced, continued, piece, "left").select(
+    continued = F.broadcast(carried.where(f"_carried_{aggregates[0]} IS NOT NULL"))
+    return join_on(sliced, continued, piece, "left").withColumns(
+        {f"_local_{name}": F.expr(f"{name}({measure})").over(earlier_rows) for name in aggregates}
+    )
+
+
+def with_earlier_extremes(
+    rows: DataFrame, measure: str, order: str, within: Sequence[str]
+) -> DataFrame:
+    """Add ``previous_max`` and ``previous_min`` of ``measure`` over the group's earlier rows."""
+    return _over_earlier_rows(rows, measure, [order], within, ["max", "min"]).select(
         *rows.columns,
-        F.greatest("_carried_max", F.max(measure).over(earlier_rows)).alias("previous_max"),
-        F.least("_carried_min", F.min(measure).over(earlier_rows)).alias("previous_min"),
+        F.greatest("_carried_max", "_local_max").alias("previous_max"),
+        F.least("_carried_min", "_local_min").alias("previous_min"),
+    )
+
+
+def with_earlier_total(
+    rows: DataFrame, measure: str, order: Sequence[Column | str], within: Sequence[str]
+) -> DataFrame:
+    """Add ``previous_total``, the sum of ``measure`` over the group's earlier rows, or else 0."""
+    return _over_earlier_rows(rows, measure, order, within, ["sum"]).select(
+        *rows.columns, F.expr("nvl(_carried_sum, 0) + nvl(_local_sum, 0) AS previous_total")
     )
 
 

@@ -3,13 +3,18 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specworth.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,15 +45,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, which can be read in part and has a known size.
 
     A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
     squared again and again, until merely computing it takes longer than the work.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``scratch_table`` whose tables are removed again at the end of the block."""
+    beside = scratch_path(spark, "tables")
+    with Files(spark, beside).draft(beside) as folder:
+        yield lambda rows, **options: _stored(rows, f"{folder}/{uuid.uuid4().hex}", **options)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as that query has ended.
+
+    They otherwise stay until a garbage collection, so a job that stores each step's result would
+    need disk for all its shuffles at once.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
 
 
 @contextmanager
