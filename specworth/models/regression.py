@@ -3,19 +3,20 @@
 Words such as a processor's family and clock speed outlast the full names they appear in, so the
 model has something to go on for a value it has never seen. A null or wholly unknown value simply
 contributes no words.
+
+Words are hashed to their weights, so every one counts and no vocabulary is ever gathered.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specworth.distributed.workspace import cached, materialize
-from specworth.operators.components import by_component
 
 _NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
@@ -42,8 +43,9 @@ class WordRegression:
     inverse: str
     output: str
     texts: Sequence[str]
-    # Few enough words for the normal equations, which need no iterations over the rows.
-    vocabulary_size: int = 600
+    # Words that hash to the same one of these weights share it.
+    weights: int = 2**18
+    max_iterations: int = 30
     # Every word is pulled toward 0 as if by this many rows, which holds back only the rare ones.
     prior_rows: float = 10.0
 
@@ -54,8 +56,9 @@ class WordRegression:
                 F.expr(f"avg({self.label}) AS label"), F.count("*").alias("copies")
             )
         )
-        row_count, lowest, highest = examples.selectExpr(
-            "sum(copies)", "min(label)", "max(label)"
+        mean, mean_square = (f"sum(copies * pow(label, {n})) / sum(copies)" for n in (1, 2))
+        row_count, lowest, highest, deviation = examples.selectExpr(
+            "sum(copies)", "min(label)", "max(label)", f"sqrt(abs({mean_square} - pow({mean}, 2)))"
         ).first()
         if not row_count:
             raise ValueError(f"there are no rows to learn {self.output} from")
@@ -63,16 +66,18 @@ class WordRegression:
         words = _words(*(_marked(f"'{column}'", column) for column in self.texts))
         encoding = [
             SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(
-                self._vocabulary(examples), inputCol="words", outputCol="features", binary=True
+            HashingTF(
+                numFeatures=self.weights, binary=True, inputCol="words", outputCol="features"
             ),
         ]
         encoded = PipelineModel(encoding).transform(examples).select("features", "label", "copies")
         ridge = LinearRegression(
             weightCol="copies",
-            solver="normal",
+            solver="l-bfgs",
+            maxIter=self.max_iterations,
             standardization=False,
-            regParam=self.prior_rows / row_count,
+            # MLlib divides the penalty by the deviation of the label.
+            regParam=self.prior_rows / row_count * deviation,
         )
         with cached(encoded):
             regression = ridge.fit(encoded)
@@ -84,12 +89,3 @@ class WordRegression:
     def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """Add the ``output`` column to ``rows``."""
         return model.transform(rows).select(*rows.columns, self.output)
-
-    def _vocabulary(self, examples: DataFrame) -> list[str]:
-        values = by_component(examples, ["copies"], self.texts).groupBy("component", "value")
-        uses = values.agg(F.sum("copies").alias("copies")).selectExpr(
-            f"explode({_words(_marked('component', 'value'))}) AS word", "copies"
-        )
-        counts = uses.groupBy("word").agg(F.sum("copies").alias("uses"))
-        commonest = counts.orderBy(F.desc("uses"), "word").take(self.vocabulary_size)
-        return [row.word for row in commonest]
