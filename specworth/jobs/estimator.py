@@ -6,23 +6,26 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specworth.distributed.ranking import with_position
 from specworth.functions.measures import share_of
 from specworth.jobs.ingest import ingest_csv
+from specworth.jobs.records import RecordTable
 from specworth.operators.components import estimated_cost, option_totals
 from specworth.operators.estimator import COST_TABLE_SCHEMA, CostModel, estimate_prices
-from specworth.operators.feed import current_records
+from specworth.operators.feed import signed_records
+from specworth.schema import CHOICES
 from specworth.shares import DEFAULT_SHARES, Shares
 from specworth.sources.store import SnapshotTable
 
-_SHARES_FILE = "_shares.json"
+_FIT_FILE = "_fit.json"
 _TOTALS = ("row_count", "price_total", "history_rows", "history_total")
 
 
 class StoredCostModel:
-    """A cost model kept in a folder, together with the shares it was fitted with.
+    """Costs and overheads kept in a folder, together with the shares they were fitted with.
 
-    Beside each cost lie the totals that the sales history contributed to it. That is all a refresh
-    needs to know about the history.
+    Beside each cost lie the totals behind it, and the part of them that the sales history gave.
+    That is all a refresh needs to know about the history.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -30,40 +33,50 @@ class StoredCostModel:
         self.table = SnapshotTable(spark, path, schema)
 
     def fit(self, sales: DataFrame, shares: Shares = DEFAULT_SHARES) -> None:
-        """Replace the model by one fitted on the history ``sales``."""
-        totals = option_totals(sales).selectExpr(
+        """Replace the model, with all its refreshes, by one fitted on the history ``sales``."""
+        totals = option_totals(sales, items=CHOICES).selectExpr(
             "*", "row_count AS history_rows", "price_total AS history_total"
         )
-        self._store(totals, shares)
+        self._store(totals, {"shares": asdict(shares), "commit": self.table.next_number()})
 
-    def refresh(self, feed: DataFrame) -> None:
-        """Make the model that of the history plus the current records of ``feed``.
+    def refresh(self, messages: DataFrame) -> None:
+        """Bring the model up to date with some further feed ``messages``.
 
-        ``feed`` holds all messages since the fit. Its records take the place of those from an
-        earlier refresh, so repeating one counts nothing twice and corrections take effect.
+        Messages that were given before change nothing. A correction or withdrawal takes back what
+        the record's earlier version added, whichever refresh brought that.
         """
-        history = self.table.read().where("history_rows > 0").drop("est_cost")
-        history = history.withColumns(
-            {"row_count": F.col("history_rows"), "price_total": F.col("history_total")}
-        )
-        both = history.unionByName(option_totals(current_records(feed)), allowMissingColumns=True)
-        sums = (F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in _TOTALS)
-        self._store(both.groupBy("component", "value").agg(*sums), self.shares())
+        fit = self._fit()
+        records = RecordTable(self.table.spark, f"{self.table.path}/feed-{fit['commit']}")
+        for _, changes in records.catch_up(messages, self.table.latest_number() - fit["commit"]):
+            signed = option_totals(signed_records(changes), ["sign"], CHOICES).withColumns(
+                {total: F.col("sign") * F.col(total) for total in ("row_count", "price_total")}
+            )
+            both = self.table.read().unionByName(signed, allowMissingColumns=True)
+            sums = (F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in _TOTALS)
+            self._store(both.groupBy("component", "value").agg(*sums).where("row_count > 0"), fit)
 
     def shares(self) -> Shares:
         """The shares that the model was fitted with."""
-        folder = self.table.folder(self.table.latest_number())
-        return Shares(**json.loads(self.table.files.read_text(f"{folder}/{_SHARES_FILE}")))
+        return Shares(**self._fit()["shares"])
 
     def load(self) -> CostModel:
         """The model, ready for pricing; it must have been fitted."""
-        latest = self.table.latest_number()
-        return CostModel.from_table(self.table.scan([latest], COST_TABLE_SCHEMA))
+        return CostModel.from_table(self._costs())
+
+    def choices(self) -> DataFrame:
+        """Each ``value`` that can be chosen for a ``field``, with the priced rows behind it."""
+        named = self._costs().dropna(subset="value")
+        return named.selectExpr("component AS field", "value", "row_count")
+
+    def options(self) -> DataFrame:
+        """The choices of each field, with their ``position`` in descending text order."""
+        return with_position(self.choices(), [F.desc("value")], ["field"])
 
     def changes(self) -> DataFrame:
         """Every cost as fitted on the history and as it is now, with the rows added since."""
         old_mean = F.try_divide("history_total", "history_rows")
-        return self.table.read().select(
+        costs = self.table.read().where("component <> 'company'")
+        return costs.select(
             "component",
             "value",
             share_of(old_mean, self.shares().percent()).alias("old_cost"),
@@ -71,10 +84,19 @@ class StoredCostModel:
             F.expr("row_count - history_rows").alias("added_rows"),
         )
 
-    def _store(self, totals: DataFrame, shares: Shares) -> None:
+    def _costs(self) -> DataFrame:
+        return self.table.scan([self.table.latest_number()], COST_TABLE_SCHEMA)
+
+    def _fit(self) -> dict:
+        """The ``shares`` of the fit that the model goes back to, and that fit's ``commit``."""
+        folder = self.table.folder(self.table.latest_number())
+        return json.loads(self.table.files.read_text(f"{folder}/{_FIT_FILE}"))
+
+    def _store(self, totals: DataFrame, fit: dict) -> None:
         def write(draft: str) -> None:
-            totals.withColumn("est_cost", estimated_cost(shares)).write.parquet(draft)
-            self.table.files.write_text(f"{draft}/{_SHARES_FILE}", json.dumps(asdict(shares)))
+            cost = estimated_cost(Shares(**fit["shares"]))
+            totals.withColumn("est_cost", cost).write.parquet(draft)
+            self.table.files.write_text(f"{draft}/{_FIT_FILE}", json.dumps(fit))
 
         self.table.commit(write)
 

@@ -20,7 +20,7 @@ from specworth.operators.sales import (
     sales_stats,
 )
 from specworth.shares import DEFAULT_SHARES, Shares
-from specworth.sources.store import SnapshotTable
+from specworth.sources.store import Commits, OutOfOrderError, SnapshotTable
 
 MANIFEST_SCHEMA = "analysis string, row_count bigint, control_total double"
 
@@ -53,6 +53,15 @@ def report_analyses(
     }
 
 
+def _open_run(runs: Commits, manifest: SnapshotTable, run: int | None) -> int:
+    """Record the run before any table is written, so that a later call can find it unfinished."""
+    usual = max(runs.next_number() - 1, manifest.next_number())
+    if run is not None and run < runs.next_number() - 1:
+        raise OutOfOrderError(f"run {run} is older than run {runs.latest_number()}")
+    number = usual if run is None else run
+    return runs.commit(lambda draft: runs.files.write_text(f"{draft}/opened", ""), number)
+
+
 def publish_analyses(
     sales: DataFrame,
     path: str,
@@ -68,7 +77,7 @@ def publish_analyses(
     spark = sales.sparkSession
     analyses = analyses or report_analyses()
     manifest = SnapshotTable(spark, f"{path}/manifest", MANIFEST_SCHEMA)
-    run = manifest.next_number() if run is None else run
+    run = _open_run(Commits(spark, f"{path}/runs"), manifest, run)
 
     @inheritable_thread_target(spark)
     def publish(name: str, analysis: Analysis) -> DataFrame:

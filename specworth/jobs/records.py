@@ -1,11 +1,14 @@
 """The stored table of current sales records, kept up to date from the feed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from specworth.distributed.workspace import materialize
 from specworth.operators.feed import RECORD_SCHEMA, latest_versions, newer_versions, not_withdrawn
 from specworth.schema import FEED_SCHEMA
-from specworth.sources.store import AppendTable, KeyedTable
+from specworth.sources.keyed_table import KeyedTable
+from specworth.sources.store import AppendTable
 
 
 class RecordTable:
@@ -35,6 +38,18 @@ class RecordTable:
         self.versions.upsert(changes.drop("replaces"), batch)
         return changes
 
+    def catch_up(self, messages: DataFrame, applied: int) -> Iterator[tuple[int, DataFrame]]:
+        """Merge ``messages`` for a follower that has ``applied`` so many batches to its own table.
+
+        Yields each batch that the follower lacks, with its changes: any that was merged just before
+        a stop, and then the new one.
+        """
+        following = self.versions.next_number()
+        for batch in range(applied, following):
+            written = self.versions.written_by(batch)
+            yield batch, newer_versions(written, self.versions.read(batch, matching=written))
+        yield following, self.merge(messages)
+
     def current(self) -> DataFrame:
         """The records that stand, each with the ``message_id`` and time of its version."""
         return not_withdrawn(self.versions.read())

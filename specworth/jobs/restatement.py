@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specworth.functions.measures import revenue
-from specworth.operators.feed import current_records
+from specworth.jobs.records import RecordTable
+from specworth.operators.feed import signed_records
 from specworth.operators.revenue import yearly_revenue
-from specworth.sources.store import KeyedTable
+from specworth.sources.keyed_table import KeyedTable
 
 _KEYS = ["company", "year"]
 _SCHEMA = "company string, year int, revenue bigint, history_revenue bigint, added_rows bigint"
@@ -17,6 +18,7 @@ class YearlyRevenueTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, _SCHEMA, _KEYS)
+        self.records = RecordTable(spark, f"{path}/feed")
 
     def create(self, history: DataFrame) -> None:
         """Write the table from the sales history, unless that has been done."""
@@ -24,25 +26,22 @@ class YearlyRevenueTable:
         rows = totals.selectExpr("*", "revenue AS history_revenue", "0L AS added_rows")
         self.table.upsert(rows, 0)
 
-    def restate(self, feed: DataFrame) -> None:
-        """Upsert the company years whose revenue the current records of ``feed`` change.
+    def restate(self, messages: DataFrame) -> None:
+        """Upsert the company years whose revenue some further feed ``messages`` change.
 
-        ``feed`` holds all messages since the history. A year is always restated from its revenue
-        in the history, so a repeat counts nothing twice and a withdrawn record is taken back.
+        Messages that were given before change nothing. A correction or withdrawal takes back what
+        the record's earlier version added, whichever call brought that.
         """
-        number = self.table.latest_number() + 1
-        records = current_records(feed).dropna(subset=["price", "sales"])
-        reported = records.select(*_KEYS, revenue().alias("added"))
-        both = self.table.read().unionByName(reported, allowMissingColumns=True)
-        totals = both.groupBy(*_KEYS).agg(
-            F.expr("sum(coalesce(history_revenue, added))").alias("revenue"),
-            F.max("history_revenue").alias("history_revenue"),
-            F.count("added").alias("added_rows"),
-            F.max("revenue").alias("stored_revenue"),
-            F.max("added_rows").alias("stored_rows"),
-        )
-        changed = totals.where("NOT (revenue <=> stored_revenue AND added_rows <=> stored_rows)")
-        self.table.upsert(changed.drop("stored_revenue", "stored_rows"), number)
+        for batch, changes in self.records.catch_up(messages, self.table.latest_number()):
+            years = signed_records(changes).dropna(subset=["price", "sales"]).groupBy(*_KEYS)
+            differences = years.agg(
+                F.sum(F.col("sign") * revenue()).alias("revenue"),
+                F.expr("bigint(NULL) AS history_revenue"),
+                F.sum("sign").alias("added_rows"),
+            )
+            totals = self.table.totals_after(differences, batch + 1)
+            left = F.expr("IF(added_rows = 0, history_revenue, revenue)")
+            self.table.upsert(totals.withColumn("revenue", left), batch + 1)
 
     def read(self) -> DataFrame:
         """``company``, ``year`` and ``revenue`` as they stand."""

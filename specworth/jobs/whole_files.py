@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specworth.distributed.joins import broadcast_if_small, join_on
 from specworth.distributed.ranking import first_rows
-from specworth.distributed.workspace import materialize
+from specworth.distributed.workspace import materialize, temporary_tables
 from specworth.schema import SALES_COLUMNS, SALES_SCHEMA
 from specworth.sources.csv_exports import parse_sales_lines, strip_header
 from specworth.sources.store import Commits
@@ -52,8 +52,11 @@ class WholeFileLoads(Commits):
         number = self.next_number()
         if number > 0:
             lines = join_on(lines, _accepted_files(self._all_verdicts()), ["file_id"], "anti")
-        parsed = parse_sales_lines(strip_header(lines))
-        verdicts = _file_verdicts(lines, parsed)
+        with temporary_tables(self.spark) as store:
+            parsed = store(parse_sales_lines(strip_header(lines)).drop("raw_line"))
+            self._commit_news(parsed, _file_verdicts(lines, parsed), number)
+
+    def _commit_news(self, parsed: DataFrame, verdicts: DataFrame, number: int) -> None:
         news = materialize(join_on(verdicts, self.manifest(), verdicts.columns, "anti"))
 
         def write(draft: str) -> None:

@@ -49,13 +49,13 @@ def with_component_figures(
     return rows
 
 
-def price_totals(sales: DataFrame, keys: Sequence[str] = (), overhead: bool = False) -> DataFrame:
-    """``row_count`` and ``price_total`` of the priced rows with each component value.
+def price_totals(
+    sales: DataFrame, keys: Sequence[str] = (), items: Sequence[str] = COMPONENTS
+) -> DataFrame:
+    """``row_count`` and ``price_total`` of the priced rows with each value of the ``items``.
 
-    With ``overhead``, a row of that name and without a value covers all rows. Totals of separate
-    batches of sales add up, and ``sales`` may be a stream.
+    The item ``overhead`` has no value and covers all rows. Totals of separate batches add up.
     """
-    items = (*COMPONENTS, OVERHEAD) if overhead else COMPONENTS
     rows = sales.withColumn(OVERHEAD, F.lit(None).cast("string"))
     return (
         by_component(rows, [*keys, "price"], items)
@@ -64,9 +64,11 @@ def price_totals(sales: DataFrame, keys: Sequence[str] = (), overhead: bool = Fa
     )
 
 
-def option_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def option_totals(
+    sales: DataFrame, keys: Sequence[str] = (), items: Sequence[str] = COMPONENTS
+) -> DataFrame:
     """``price_totals`` of the overhead and of the values that can be chosen: named and priced."""
-    totals = price_totals(sales.where("price IS NOT NULL"), keys, overhead=True)
+    totals = price_totals(sales.where("price IS NOT NULL"), keys, (*items, OVERHEAD))
     return totals.where(f"value IS NOT NULL OR component = '{OVERHEAD}'")
 
 

@@ -7,17 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.workspace import materialize
 from specworth.operators.components import (
     Lookups,
     component_lookups,
     estimated_cost,
     option_totals,
-    overhead_cost,
     with_component_figures,
 )
-from specworth.schema import COMPONENTS, OVERHEAD
+from specworth.schema import CHOICES, COMPONENTS, OVERHEAD
 from specworth.shares import DEFAULT_SHARES, Shares
 
 COST_TABLE_SCHEMA = (
@@ -29,8 +27,8 @@ _COMPONENT_ITEMS = [f"'{name}', {name}, {cost}" for name, cost in zip(COMPONENTS
 
 
 def cost_table(sales: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
-    """A cost model as rows: one for each option and one for the overhead; streams too."""
-    return option_totals(sales).withColumn("est_cost", estimated_cost(shares))
+    """A cost model as rows: one for each option, each company's overhead and the overall one."""
+    return option_totals(sales, items=CHOICES).withColumn("est_cost", estimated_cost(shares))
 
 
 def total_cost() -> Column:
@@ -40,7 +38,7 @@ def total_cost() -> Column:
 
 @dataclass(frozen=True)
 class CostModel:
-    """The cost of every option and the overhead, computed once for any number of estimates.
+    """The cost of every option and the overheads, computed once for any number of estimates.
 
     A component's costs are broadcast if they measure less than the limit, so that pricing shuffles
     nothing. Larger ones are joined by shuffle, with the same results.
@@ -59,12 +57,19 @@ class CostModel:
         """Use the stored rows of a ``cost_table``."""
         costs = table.select("component", "value", "est_cost")
         overhead = costs.where(F.col("component") == OVERHEAD).first()
-        return cls(component_lookups(costs), overhead.est_cost if overhead else None)
+        return cls(component_lookups(costs, CHOICES), overhead.est_cost if overhead else None)
 
-    def with_costs(self, configs: DataFrame) -> DataFrame:
-        """Add ``<component>_est_cost``, null for a value without a cost, and ``overhead``."""
-        costed = with_component_figures(configs, self.costs, "est_cost")
-        return costed.withColumn(OVERHEAD, F.lit(self.overhead).cast("double"))
+    def with_costs(self, configs: DataFrame, by_brand: bool = False) -> DataFrame:
+        """Add ``<component>_est_cost``, null for a value without a cost, and ``overhead``.
+
+        With ``by_brand``, a row that names a ``company`` gets that one's own overhead, or null.
+        """
+        lookups = {item: self.costs[item] for item in (CHOICES if by_brand else COMPONENTS)}
+        costed = with_component_figures(configs, lookups, "est_cost")
+        overhead = F.lit(self.overhead).cast("double")
+        if by_brand:
+            overhead = F.nvl2("company", "company_est_cost", overhead)
+        return costed.withColumn(OVERHEAD, overhead).drop("company_est_cost")
 
 
 def estimate_prices(configs: DataFrame, model: CostModel) -> DataFrame:
@@ -77,32 +82,24 @@ def estimate_prices(configs: DataFrame, model: CostModel) -> DataFrame:
     return priced.drop(*_COST_COLUMNS, OVERHEAD)
 
 
-def estimate_prices_by_brand(
-    configs: DataFrame, sales: DataFrame, shares: Shares = DEFAULT_SHARES
-) -> DataFrame:
+def estimate_prices_by_brand(configs: DataFrame, model: CostModel) -> DataFrame:
     """Add the preferred company's own ``overhead``, and ``est_price`` with that overhead.
 
     The overhead stands for brand value, which is why the preference changes nothing else. A row
     without a company takes the overall overhead; a company without any price gives no estimate.
     """
-    brands = overhead_cost(sales, shares, ["company"]).withColumnRenamed(OVERHEAD, "own_overhead")
-    costed = CostModel.fit(sales, shares).with_costs(configs)
-    return (
-        join_on(costed, lookup_table(brands), ["company"], "left")
-        .withColumn(OVERHEAD, F.expr(f"IF(company IS NULL, {OVERHEAD}, own_overhead)"))
-        .withColumn("est_price", total_cost())
-        .drop(*_COST_COLUMNS, "own_overhead")
-    )
+    priced = model.with_costs(configs, by_brand=True).withColumn("est_price", total_cost())
+    return priced.drop(*_COST_COLUMNS)
 
 
 def _stacked(items: list[str]) -> str:
     return f"stack({len(items)}, {', '.join(items)}) AS (item, value, cost)"
 
 
-def itemised_quotes(requests: DataFrame, model: CostModel) -> DataFrame:
+def itemised_quotes(requests: DataFrame, model: CostModel, by_brand: bool = False) -> DataFrame:
     """Eight rows per request, one for each component and the overhead, each with the total."""
     items = [*_COMPONENT_ITEMS, f"'{OVERHEAD}', string(NULL), {OVERHEAD}"]
-    priced = model.with_costs(requests).withColumn("est_price", total_cost())
+    priced = model.with_costs(requests, by_brand).withColumn("est_price", total_cost())
     return priced.selectExpr("request_id", _stacked(items), "est_price")
 
 

@@ -22,7 +22,7 @@ def yearly_revenue(sales: DataFrame) -> DataFrame:
 
 
 def yearly_moments(sales: DataFrame, *other_figures: Column) -> DataFrame:
-    """``yearly_revenue`` with the number and variance of the rows behind it; streams too."""
+    """``yearly_revenue`` with the number and variance of the rows behind it."""
     return sales.groupBy("company", "year").agg(
         F.sum(revenue()).alias("revenue"),
         F.count(revenue()).alias("revenue_rows"),
@@ -31,6 +31,19 @@ def yearly_moments(sales: DataFrame, *other_figures: Column) -> DataFrame:
     )
 
 
+def merged_moments(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``yearly_moments`` of two sets of sales together, from those of each."""
+    rows, mean = "nullif(sum(revenue_rows), 0)", "try_divide(revenue, revenue_rows)"
+    within = "sum(revenue_rows * revenue_variance)"
+    between = f"pow(max({mean}) - min({mean}), 2) * min(revenue_rows) * max(revenue_rows) / {rows}"
+    years = one.unionByName(other).groupBy("company", "year")
+    return years.agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("revenue_rows").alias("revenue_rows"),
+        F.expr(f"({within} + {between}) / {rows} AS revenue_variance"),
+    )
+
+
 def with_pooled_moments(yearly: DataFrame, earlier_only: bool = False) -> DataFrame:
     """Add to ``yearly_moments`` the moments of all the company's years, or of the earlier ones.
 

@@ -6,6 +6,9 @@ COMPONENTS = ("inches", "screen_resolution", "cpu", "ram", "memory", "gpu", "op_
 # The part of a price that no component explains: brand value, design and build quality.
 OVERHEAD = "overhead"
 
+# What a request chooses: its configuration, and perhaps a brand.
+CHOICES = (*COMPONENTS, "company")
+
 TEXT_COLUMNS = ("company", "type_name", *COMPONENTS, "weight")
 NUMBER_TYPES = {"price": "bigint", "year": "int", "sales": "bigint"}
 SALES_COLUMNS = (*TEXT_COLUMNS, *NUMBER_TYPES)

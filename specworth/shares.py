@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,8 +46,9 @@ class Shares:
         return 100 - sum(astuple(self))
 
     def percent(self) -> Column:
-        """The share of the component, or the overhead, named in a row's ``component`` column."""
-        cases = (f"WHEN '{item}' THEN {getattr(self, item)}" for item in (*COMPONENTS, OVERHEAD))
+        """The share of the item in a row's ``component`` column; a company's is the overhead."""
+        items = {**asdict(self), OVERHEAD: self.overhead, "company": self.overhead}
+        cases = (f"WHEN '{item}' THEN {percent}" for item, percent in items.items())
         return F.expr(f"CASE component {' '.join(cases)} END")
 
 

@@ -9,16 +9,16 @@ is left to the owner of the folder. One job at a time may write to a table.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if, join_on, within_broadcast_limit
-from specworth.distributed.ranking import first_rows
-from specworth.distributed.workspace import materialize
 from specworth.sources.files import Files
 
 _PREFIX = "commit-"
 
 
+class OutOfOrderError(ValueError):
+    """Something came after what should have followed it."""
+
+
 class Commits:
     """A folder of numbered commits."""
 
@@ -54,11 +54,14 @@ class Commits:
     def commit(self, write: Callable[[str], None], number: int | None = None) -> int:
         """Make commit ``number``, or the next one, from what ``write`` puts at the path it gets.
 
-        Nothing happens if that commit exists, and nothing shows if ``write`` raises. New commits
-        must be made in order of their numbers.
+        Nothing happens if that commit exists, and nothing shows if ``write`` raises. A new number
+        below the latest is refused, because no reader would ever see that commit.
         """
-        number = self.next_number() if number is None else number
+        following = self.next_number()
+        number = following if number is None else number
         if not self.has(number):
+            if number < following:
+                raise OutOfOrderError(f"{self.path} is past commit {number}, at {following - 1}")
             with self.files.draft(self.folder(number)) as draft:
                 write(draft)
                 self.files.publish(draft, self.folder(number))
@@ -67,11 +70,13 @@ class Commits:
     def scan(self, numbers: Sequence[int], schema: str, subfolder: str = "") -> DataFrame:
         """The rows of some commits, or of one ``subfolder`` of each."""
         folders = (f"{self.folder(number)}/{subfolder}" for number in numbers)
-        present = [folder for folder in folders if self.files.exists(folder)]
-        if not present:
+        return self._parquet([folder for folder in folders if self.files.exists(folder)], schema)
+
+    def _parquet(self, paths: Sequence[str], schema: str) -> DataFrame:
+        if not paths:
             no_rows = f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))"
             return self.spark.sql(f"SELECT {no_rows} LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*present)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class SnapshotTable(Commits):
@@ -106,68 +111,3 @@ class AppendTable(Commits):
     def read(self) -> DataFrame:
         """All rows added so far."""
         return self.scan(self.numbers(), self.schema)
-
-
-class KeyedTable(Commits):
-    """A table with one row per key, of which a commit writes only the rows that change.
-
-    A commit whose number is a multiple of ``WHOLE_EVERY`` holds the whole table instead, so that
-    readers need no commit before it.
-    """
-
-    WHOLE_EVERY = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
-        self.keys = list(keys)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a commit.
-
-        ``matching`` limits them to the keys found in a stored DataFrame, before any is shuffled.
-        """
-        numbers = self._needed(self.next_number() if before is None else before)
-        versions = self._versions(numbers)
-        if numbers and matching is not None:
-            versions = self._with_keys_of(versions, matching.select(*self.keys))
-        return (self._newest(versions) if len(numbers) > 1 else versions).drop("_commit")
-
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, in place of stored rows with those keys."""
-        number = self.next_number() if number is None else number
-        versions = rows.withColumn("_commit", F.lit(number).cast("bigint"))
-        if number > 0 and number % self.WHOLE_EVERY == 0:
-            versions = self._newest(versions.unionByName(self._versions(self._needed(number))))
-        self.commit(versions.sortWithinPartitions(*self.keys).write.parquet, number)
-
-    def add(self, amounts: DataFrame, number: int) -> None:
-        """Add the other columns of ``amounts`` to the stored totals of their keys."""
-        amounts = materialize(amounts)
-        both = amounts.unionByName(self.read(before=number, matching=amounts))
-        totals = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
-        self.upsert(both.groupBy(*self.keys).agg(*totals), number)
-
-    def _versions(self, numbers: Sequence[int]) -> DataFrame:
-        return self.scan(numbers, f"{self.schema}, _commit bigint")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_rows(versions, 1, [F.desc("_commit")], self.keys, "_age").drop("_age")
-
-    def _with_keys_of(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
-        # Files are sorted by key, so the range lets Parquet skip the row groups outside it.
-        leading = F.col(self.keys[0])
-        extent = keys.agg(F.min(leading), F.max(leading), within_broadcast_limit(keys))
-        lowest, highest, small = extent.first()
-        in_range = versions.where(leading.between(lowest, highest) | leading.isNull())
-        return join_on(in_range, broadcast_if(small, keys), self.keys, "semi")
-
-    def _needed(self, before: int) -> list[int]:
-        """The commits before a number, from the last whole one on."""
-        recent = range(max(before - 1, 0) // self.WHOLE_EVERY * self.WHOLE_EVERY, before)
-        if self.has(recent.start):
-            # The usual case, which spares a long-running stream a listing of all its commits.
-            return [number for number in recent if self.has(number)]
-        numbers = [number for number in self.numbers() if number < before]
-        last_whole = max((n for n in numbers if n % self.WHOLE_EVERY == 0), default=0)
-        return [number for number in numbers if number >= last_whole]

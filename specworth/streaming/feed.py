@@ -8,9 +8,10 @@ from specworth.distributed.workspace import materialize
 from specworth.jobs.records import RecordTable
 from specworth.operators.components import os_revenue_from_totals
 from specworth.operators.feed import not_withdrawn, signed_records
-from specworth.operators.sales import yearly_price_range
+from specworth.operators.sales import price_extremes
 from specworth.shares import DEFAULT_SHARES, Shares
-from specworth.sources.store import AppendTable, KeyedTable
+from specworth.sources.keyed_table import KeyedTable
+from specworth.sources.store import AppendTable, OutOfOrderError
 from specworth.streaming.job import TableJob
 
 
@@ -55,13 +56,16 @@ class CorrectedOsRevenue(TableJob):
 class PriceRecordAlerts(TableJob):
     """An alert for each reported price above or below all of its company's earlier ones that year.
 
-    Batches must arrive in order of ``message_id``. Corrections and resent messages count like any
-    other, and an alert is never taken back.
+    Corrections and resent messages count like any other, and an alert is never taken back. Batches
+    must therefore arrive in order of ``message_id``. One with a message that is not later than all
+    those stored for its company and year stops the job with an ``OutOfOrderError``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        range_schema = "company string, year int, max_price bigint, min_price bigint"
+        range_schema = (
+            "company string, year int, max_price bigint, min_price bigint, last_id bigint"
+        )
         self.ranges = KeyedTable(spark, f"{path}/ranges", range_schema, ["company", "year"])
         alert_schema = (
             "message_id bigint, company string, year int, price bigint, "
@@ -74,9 +78,20 @@ class PriceRecordAlerts(TableJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         keys = self.ranges.keys
-        arrived = materialize(yearly_price_range(batch))
-        stored = self.ranges.read(before=number, matching=arrived)
-        self.ranges.upsert(yearly_price_range(_as_prices(arrived.unionByName(stored))), number)
+        ids = F.min("message_id").alias("first_id"), F.max("message_id").alias("last_id")
+        arrived = materialize(batch.groupBy(*keys).agg(*price_extremes(), *ids))
+        stored = materialize(self.ranges.read(before=number, matching=arrived))
+        both = arrived.unionByName(stored, allowMissingColumns=True).groupBy(*keys)
+        ranges = both.agg(
+            F.expr("max(max_price) AS max_price"),
+            F.expr("min(min_price) AS min_price"),
+            F.expr("max(last_id) AS last_id"),
+            F.expr("min(first_id) AS first_id"),
+            F.expr("max(last_id) FILTER (WHERE first_id IS NULL) AS stored_id"),
+        )
+        for late in ranges.where("first_id <= stored_id").take(1):
+            raise OutOfOrderError(f"message {late.first_id} came after message {late.stored_id}")
+        self.ranges.upsert(ranges.drop("first_id", "stored_id"), number)
 
         # The stored extremes have no message_id, which sorts them before all of the batch.
         prices = batch.unionByName(_as_prices(stored), allowMissingColumns=True)

@@ -1,15 +1,12 @@
 """What all streaming jobs share: one folder for checkpoint and output, and one way to start."""
 
-import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from specworth.sources.store import AppendTable, KeyedTable, SnapshotTable
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
+from specworth.sources.keyed_table import KeyedTable
+from specworth.sources.store import AppendTable, SnapshotTable
 
 
 class StreamingJob(ABC):
@@ -42,7 +39,6 @@ class TableJob(StreamingJob):
     """A job that ends each batch with one commit to ``output``, numbered like the batch."""
 
     output: AppendTable | KeyedTable | SnapshotTable
-    output_mode = "append"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the query."""
@@ -53,35 +49,11 @@ class TableJob(StreamingJob):
         """Write one batch of the transformed stream, committing to ``output`` last."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self._store_once)
+        return self.transform(stream).writeStream.foreachBatch(self._store_once)
 
     def result(self) -> DataFrame:
         return self.output.read()
 
     def _store_once(self, batch: DataFrame, number: int) -> None:
-        if self.output.has(number):
-            # Stored just before a stop. Spark still needs the batch run to advance its state.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not self.output.has(number):
             self.store(batch, number)
-
-
-class AggregateJob(TableJob):
-    """A job whose running totals are Spark's streaming state.
-
-    Every shuffle partition gets a state store that commits files in every batch, and their number
-    is fixed when the stream first starts. Totals are small, so there is at most one per core.
-    """
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = stream.sparkSession.conf
-        cores = self.spark.sparkContext.defaultParallelism
-        # A query copies the session's settings as it starts, so the change lasts only that long.
-        with _STARTING:
-            usual = settings.get(_PARTITIONS)
-            settings.set(_PARTITIONS, min(int(usual), cores))
-            try:
-                return super().start(stream, every)
-            finally:
-                settings.set(_PARTITIONS, usual)

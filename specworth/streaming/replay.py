@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from specworth.sources.archive import restore_exports
 from specworth.sources.store import Commits
 from specworth.sources.tables import stream_table
-from specworth.sources.text_lines import read_lines, stream_lines
+from specworth.sources.text_lines import stream_lines
 from specworth.streaming.job import StreamingJob
 
 DEFAULT_BATCHES = 3
@@ -49,11 +49,15 @@ def replay_table(
 def replay_exports(
     job: StreamingJob, lines: DataFrame, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Restore archived lines as CSV files, stream those through a job, and return its result."""
+    """Restore archived lines as CSV files, stream those through a job, and return its result.
+
+    An export may be restored in several pieces. They appear together and are read in one batch.
+    """
     inbox = _inbox(job)
-    inbox.commit(partial(restore_exports, lines), 0)
-    files_per_batch = _files_per_batch(read_lines(job.spark, inbox.path), batches)
-    job.start(stream_lines(job.spark, inbox.path, files_per_batch)).awaitTermination()
+    for number in range(batches):
+        delivery = lines.where(F.pmod(F.xxhash64("file_id"), F.lit(batches)) == number)
+        inbox.commit(partial(restore_exports, delivery), number)
+        job.start(stream_lines(job.spark, inbox.path)).awaitTermination()
     return job.result()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from specworth.operators.components import by_component
 from specworth.operators.estimator import CostModel, estimate_prices
-from specworth.sources.store import KeyedTable
+from specworth.sources.keyed_table import KeyedTable
 from specworth.streaming.job import StreamingJob, TableJob
 
 _SECONDS_PER_DAY = 86_400

@@ -1,21 +1,25 @@
 """Results kept current while sales stream in.
 
-No sale is too late to count, so there is no watermark. The state does not grow with the rows: it
-is one entry per component value, per model, or per company and year.
+No sale is too late to count, so no total can ever be dropped. The totals therefore live in stored
+tables rather than in streaming state, and a batch reads and writes only those that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from specworth.distributed.joins import join_on
+from specworth.distributed.workspace import materialize
 from specworth.functions.draws import DEFAULT_SEED
 from specworth.jobs.ingest import SalesLoads
-from specworth.operators.estimator import COST_TABLE_SCHEMA, cost_table
+from specworth.operators.components import estimated_cost, option_totals
+from specworth.operators.estimator import COST_TABLE_SCHEMA
 from specworth.operators.investment import estimated_profits, rank_by_profit
-from specworth.operators.revenue import yearly_moments
+from specworth.operators.revenue import merged_moments, yearly_moments
 from specworth.operators.sales import leading_models, model_totals
 from specworth.shares import DEFAULT_SHARES, Shares
-from specworth.sources.store import KeyedTable, SnapshotTable
-from specworth.streaming.job import AggregateJob, StreamingJob
+from specworth.sources.keyed_table import KeyedTable
+from specworth.sources.store import SnapshotTable
+from specworth.streaming.job import StreamingJob, TableJob
 
 
 class ExportLoader(StreamingJob):
@@ -36,64 +40,76 @@ class ExportLoader(StreamingJob):
         return self.loads.read().quarantine
 
 
-class LiveCostModel(AggregateJob):
+class LiveCostModel(TableJob):
     """Costs and overhead for ``CostModel.from_table``; a batch rewrites only those it changes."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, shares: Shares = DEFAULT_SHARES) -> None:
         super().__init__(spark, path)
         self.shares = shares
-        self.output = KeyedTable(spark, f"{path}/costs", COST_TABLE_SCHEMA, ["component", "value"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return cost_table(stream, self.shares)
+        self.output = KeyedTable(spark, f"{path}/costs", COST_TABLE_SCHEMA, ["value", "component"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.output.upsert(batch, number)
+        totals = self.output.totals_after(option_totals(batch), number)
+        self.output.upsert(totals.withColumn("est_cost", estimated_cost(self.shares)), number)
 
     def result(self) -> DataFrame:
         return self.output.read().drop("price_total")
 
 
-class Leaderboard(AggregateJob):
+class Leaderboard(TableJob):
     """Each company's ``k`` best-selling models, with ties.
 
-    Returns can drop a leader behind a model that the batch never mentions, so the ranks are taken
-    from all totals each time.
+    Returns can drop a leader behind a model that the batch never mentions, so a company in the
+    batch is ranked again from all its totals. Other companies are left alone.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, path: str, k: int = 3) -> None:
         super().__init__(spark, path)
         self.k = k
-        schema = "company string, type_name string, total_sales bigint, model_rank int"
-        self.output = SnapshotTable(spark, f"{path}/leaderboard", schema)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return model_totals(stream)
+        keys = ["company", "type_name"]
+        schema = "company string, type_name string, total_sales bigint"
+        self.totals = KeyedTable(spark, f"{path}/totals", schema, keys)
+        self.output = KeyedTable(spark, f"{path}/leaderboard", f"{schema}, model_rank int", keys)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.output.replace(leading_models(batch, self.k), number)
+        self.totals.add(model_totals(batch), number)
+        companies = self.totals.written_by(number).select("company")
+        leaders = leading_models(self.totals.read(number + 1, matching=companies), self.k)
+        earlier = self.output.read(number, matching=companies).dropna(subset="model_rank")
+        fallen = join_on(earlier.select(*self.output.keys), leaders, self.output.keys, "anti")
+        self.output.upsert(leaders.unionByName(fallen, allowMissingColumns=True), number)
 
+    def result(self) -> DataFrame:
+        return self.output.read().dropna(subset="model_rank")
 
-class LiveInvestmentRanking(AggregateJob):
-    """The forecasts and the investor ranking, for sales that arrive with years in any order."""
 
-    output_mode = "complete"
+class LiveInvestmentRanking(TableJob):
+    """The forecasts and the investor ranking, for sales that arrive with years in any order.
+
+    A batch forecasts only its own companies again. The ranking then reads one row per company.
+    """
 
     def __init__(self, spark: SparkSession, path: str, seed: int = DEFAULT_SEED) -> None:
         super().__init__(spark, path)
         self.seed = seed
-        schema = (
+        moments = (
+            "company string, year int, revenue bigint, revenue_rows bigint, revenue_variance double"
+        )
+        profits = (
             "company string, latest_year int, latest_revenue bigint, "
-            "est_revenue double, est_profit double, position bigint"
+            "est_revenue double, est_profit double"
         )
-        self.output = SnapshotTable(spark, f"{path}/ranking", schema)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return yearly_moments(stream)
+        self.years = KeyedTable(spark, f"{path}/years", moments, ["company", "year"])
+        self.profits = KeyedTable(spark, f"{path}/profits", profits, ["company"])
+        self.output = SnapshotTable(spark, f"{path}/ranking", f"{profits}, position bigint")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.output.replace(rank_by_profit(estimated_profits(batch, self.seed)), number)
+        arrived = materialize(yearly_moments(batch))
+        stored = self.years.read(number, matching=arrived)
+        self.years.upsert(merged_moments(arrived, stored), number)
+
+        companies = arrived.select("company")
+        profits = estimated_profits(self.years.read(number + 1, matching=companies), self.seed)
+        # A company that no longer competes keeps a row without figures.
+        self.profits.upsert(join_on(companies.distinct(), profits, ["company"], "left"), number)
+        self.output.replace(rank_by_profit(self.profits.read(number + 1).dropna()), number)

@@ -40,9 +40,9 @@ def test_estimates_of_the_fitted_rows_average_to_the_mean_price(shop, shares):
     assert mean_estimate == pytest.approx(mean_price)
 
 
-def test_brand_preference_changes_only_the_overhead(spark, shop):
+def test_brand_preference_changes_only_the_overhead(spark, model):
     requests = request_frame(spark, {"company": "Bolt"}, {}, {"company": "bolt"})
-    quotes = estimator.estimate_prices_by_brand(requests, shop)
+    quotes = estimator.estimate_prices_by_brand(requests, model)
     assert_rows(
         quotes.select("company", "overhead", "est_price"),
         [("Bolt", 10687.5, 57625.1125), (None, 10125.01875, 57062.63125), ("bolt", None, None)],

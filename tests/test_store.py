@@ -3,7 +3,8 @@
 import pytest
 
 from specworth.sources.files import Files
-from specworth.sources.store import AppendTable, KeyedTable, SnapshotTable
+from specworth.sources.keyed_table import KeyedTable
+from specworth.sources.store import AppendTable, OutOfOrderError, SnapshotTable
 from tests.comparison import assert_rows
 from tests.samples import frame
 from tests.stops import stopped_at
@@ -61,8 +62,8 @@ def test_an_upsert_writes_only_its_rows(spark, tmp_path, rows):
     assert spark.read.parquet(table.folder(1)).count() == 3
 
 
-def test_totals_survive_being_folded_into_a_whole_commit(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 3)
+def test_totals_survive_being_folded_into_one_commit(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLDED_FROM", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     for number in (0, 1, 2, 3, 3, 4):
         table.add(rows((None, 1), (f"key {number}", number)), number)
@@ -71,6 +72,29 @@ def test_totals_survive_being_folded_into_a_whole_commit(spark, tmp_path, rows,
     assert commits_read == {"commit-00000003", "commit-00000004"}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_new_keys_and_one_old_correction_open_and_fold_only_one_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLDED_FROM", 1)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"])
+    table.upsert(spark.range(8000).selectExpr("id", "1L AS amount"))
+    batch = frame(spark, [(key, 2) for key in (17, *range(8000, 8100))], table.schema)
+
+    found = table.read(matching=batch)
+    assert_rows(found, [(17, 1)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+    table.upsert(batch)
+    assert 101 < spark.read.parquet(table.folder(1)).count() < 2000
+    assert_rows(table.read().selectExpr("count(*)", "sum(amount)"), [(8100, 8201)])
+
+
+def test_a_commit_below_the_latest_is_refused(spark, tmp_path, rows):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(rows(("a", 1)), 5)
+    with pytest.raises(OutOfOrderError):
+        table.replace(rows(("b", 2)), 1)
+
+
 def test_a_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     (tmp_path / "draft").write_text("new")

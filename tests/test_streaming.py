@@ -3,12 +3,13 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from specworth.operators.estimator import CostModel
 from specworth.plans import streams
 from specworth.schema import SALES_SCHEMA
 from specworth.sources.archive import with_archived_file_id
-from specworth.sources.store import KeyedTable
+from specworth.sources.keyed_table import KeyedTable
 from specworth.sources.tables import (
     read_archived_lines,
     read_feed,
@@ -45,8 +46,8 @@ from tests.stops import stopped_at
 def test_a_job_stopped_on_either_side_of_its_commit_resumes(
     spark, odd_dir, tmp_path, monkeypatch, job_type, read_table, arrival, statement
 ):
-    # The second batch then also folds the first into a whole commit.
-    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 1)
+    # The second batch then also folds the first into its own commit.
+    monkeypatch.setattr(KeyedTable, "FOLDED_FROM", 1)
     batches = batches_in_order(read_table(spark, odd_dir), arrival, 2)
     job = job_type(spark, str(tmp_path))
     with stopped_at(job.output.folder(0), after=True):
@@ -57,7 +58,7 @@ def test_a_job_stopped_on_either_side_of_its_commit_resumes(
     assert job.output.numbers() == [0, 1]
 
 
-def test_arriving_exports_are_loaded_once_across_a_stop(spark, odd_dir, tmp_path):
+def test_arriving_exports_are_loaded_whole_and_once_across_a_stop(spark, odd_dir, tmp_path):
     archive = read_archived_lines(spark, odd_dir)
     job = ExportLoader(spark, str(tmp_path))
     with stopped_at(job.loads.folder(0), after=True):
@@ -66,6 +67,11 @@ def test_arriving_exports_are_loaded_once_across_a_stop(spark, odd_dir, tmp_path
     assert_matches_sql(loaded, streams.STREAM_CSV_INGEST_SQL, odd_dir)
     assert_rows(job.quarantine().where("raw_line = '\t'").select("error"), [("fields",)])
 
+    loads = (with_archived_file_id(job.loads.read([n]).rows) for n in job.loads.numbers())
+    file_ids = [row[0] for load in loads for row in load.select("file_id").distinct().collect()]
+    assert len(file_ids) == len(set(file_ids)) and len(job.loads.numbers()) > 1
+    assert len(list(tmp_path.glob("inbox/*/file_id=0/piece=*"))) > 1
+
 
 def test_requests_are_priced_once_when_a_batch_is_run_again(spark, shop, tmp_path):
     job = QuoteStream(spark, str(tmp_path), CostModel.fit(shop))
@@ -119,12 +125,23 @@ def test_a_running_job_takes_files_a_few_at_a_time(spark, shop, tmp_path):
     assert_rows(job.result().select("total_sales"), [(30,), (11,), (11,), (40,)])
 
 
-def test_state_is_not_spread_over_more_stores_than_cores(spark, shop, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "5000")
-    replay(LiveCostModel(spark, str(tmp_path)), [shop])
-    stores = list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_a_batch_of_one_company_writes_only_that_company(spark, shop, tmp_path):
+    batches = [shop, sales_frame(spark, [sale(company="Bolt", year=2030, price=None)])]
+    leaders = Leaderboard(spark, str(tmp_path / "leaders"))
+    ranking = LiveInvestmentRanking(spark, str(tmp_path / "ranking"))
+    replay(leaders, batches)
+    assert {row.company for row in replay(ranking, batches).collect()} == {"Acme", "Crux"}
+    for table in (leaders.totals, leaders.output, ranking.years, ranking.profits):
+        assert {row.company for row in spark.read.parquet(table.folder(1)).collect()} == {"Bolt"}
+    assert not list(tmp_path.glob("*/checkpoint/state"))
+
+
+def test_a_message_that_was_overtaken_stops_the_alerts(spark, tmp_path):
+    job = PriceRecordAlerts(spark, str(tmp_path))
+    batches = [feed_frame(spark, [message(n, n, 1, price=100 * n)]) for n in (2, 1)]
+    with pytest.raises(StreamingQueryException, match="message 1 came after message 2"):
+        replay(job, batches)
+    assert job.result().count() == 0
 
 
 @pytest.mark.parametrize("count", [1, 4])
