@@ -31,12 +31,18 @@ def _typo_links(forms: DataFrame, min_length: int) -> DataFrame:
     return join_on(patterns, hubs.where("sharers > 1"), FINGERPRINT).select("node", "hub")
 
 
-def company_alias_groups(sales: DataFrame, min_length: int = 5) -> DataFrame:
-    """Each company name with its group's ``main_company``, the name with the most rows.
+def company_alias_groups(
+    sales: DataFrame, min_length: int = 5, min_rows: int = 10, max_ratio: int = 10
+) -> DataFrame:
+    """Each company name with its ``main_company``, the brand that it most likely means.
 
-    Names belong together if they are equal but for case and surrounding spaces, or are connected
-    by a chain of single-character edits among names of at least ``min_length`` characters.
-    Shorter names are too easily one edit away from another brand.
+    Names form a cluster if they are equal but for case and surrounding spaces, or are connected by
+    a chain of single-character edits among names of at least ``min_length`` characters. Shorter
+    names are too easily one edit away from another brand.
+
+    Two real brands can be one letter apart too. Beside a cluster's commonest name, a spelling is
+    therefore a brand if it has ``min_rows`` rows, and that name at most ``max_ratio`` times as
+    many. Every name goes to the nearest brand of its cluster, ties to the one with most rows.
     """
     names = materialize(
         sales.where("company IS NOT NULL")
@@ -45,13 +51,31 @@ def company_alias_groups(sales: DataFrame, min_length: int = 5) -> DataFrame:
         .withColumn("form", folded_name(F.col("company")))
         .withColumn("name_id", F.monotonically_increasing_id())
     )
-    forms = names.groupBy("form").agg(F.min("name_id").alias("node"))
+    forms = names.groupBy("form").agg(
+        F.min("name_id").alias("node"),
+        most_common("company").alias("usual"),
+        F.max("row_count").alias("row_count"),
+    )
     roots = connected_components(_typo_links(forms, min_length))
-    branded = join_on(forms, roots, ["node"], "left").selectExpr("form", "nvl(root, node) AS brand")
-    members = materialize(join_on(names, branded, ["form"]).select("company", "row_count", "brand"))
-    brands = members.groupBy("brand").agg(
-        most_common("company").alias("main_company"),
-        F.count("*").alias("group_names"),
-        F.sum("row_count").alias("group_rows"),
+    linked = join_on(forms, roots, ["node"], "left")
+    clustered = materialize(linked.withColumn("cluster", F.nvl("root", "node")))
+    meant = _nearest_brands(clustered, min_rows, max_ratio)
+    members = materialize(join_on(names, meant, ["form"]).drop("form", "name_id"))
+    groups = members.groupBy("main_company").agg(
+        F.count("*").alias("group_names"), F.sum("row_count").alias("group_rows")
+    )
+    return join_on(members, groups, ["main_company"])
+
+
+def _nearest_brands(forms: DataFrame, min_rows: int, max_ratio: int) -> DataFrame:
+    """Each ``form`` with its ``main_company``. Only forms that are no brand are compared."""
+    firsts = forms.groupBy("cluster").agg(
+        most_common("usual").alias("first_name"), F.max("row_count").alias("first_rows")
     )
-    return join_on(members, brands, ["brand"]).drop("brand")
+    common = f"row_count >= {min_rows} AND {max_ratio} * row_count >= first_rows"
+    is_brand = F.expr(f"usual = first_name OR {common}")
+    judged = join_on(forms, firsts, ["cluster"])
+    brands = judged.where(is_brand).selectExpr("cluster", "form AS brand", "usual", "row_count")
+    rivals = join_on(judged.where(~is_brand).select("cluster", "form"), brands, ["cluster"])
+    nearest = "min_by(usual, struct(levenshtein(form, brand), -row_count, usual)) AS main_company"
+    return rivals.groupBy("form").agg(F.expr(nearest)).union(brands.select("brand", "usual"))

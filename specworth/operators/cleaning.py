@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specworth.distributed.joins import join_on, lookup_table
 from specworth.distributed.workspace import materialize
-from specworth.functions.text import folded_name, folded_spelling, most_common
+from specworth.functions.text import folded_spelling
 from specworth.operators.aliases import company_alias_groups
 from specworth.operators.components import (
     by_component,
@@ -20,27 +20,17 @@ from specworth.schema import COMPONENTS
 from specworth.shares import DEFAULT_SHARES, Shares
 
 
-def _brand_names(sales: DataFrame, typo_share: float) -> DataFrame:
-    """The ``brand`` that each misspelt ``company`` stands for."""
-    names = company_alias_groups(sales).withColumn("form", folded_name(F.col("company")))
-    is_typo = F.sum("row_count") < typo_share * F.col("group_rows")
-    brands = names.groupBy("form", "main_company", "group_rows").agg(
-        F.when(is_typo, F.col("main_company")).otherwise(most_common("company")).alias("brand")
-    )
-    renamed = join_on(names, brands.select("form", "brand"), ["form"]).where("company <> brand")
-    return renamed.select("company", "brand")
-
-
-def cleaned_sales(sales: DataFrame, typo_share: float = 0.05) -> DataFrame:
+def cleaned_sales(sales: DataFrame) -> DataFrame:
     """All sales rows, with company names and component values in their usual spelling.
 
-    Two real brands can be one letter apart. A name therefore passes to the main company of its
-    alias group only if it holds less than ``typo_share`` of the group's rows; otherwise just its
-    case and surrounding spaces are put right.
+    A name becomes its ``main_company`` of ``company_alias_groups``, so a slip goes to the brand it
+    is nearest to, and real brands that are one letter apart stay apart.
     """
+    renamed = company_alias_groups(sales).where("company <> main_company")
+    brands = lookup_table(renamed.selectExpr("company", "main_company AS brand"))
     spellings = materialize(spelling_variants(sales).where("value <> usual_value"))
     respelled = with_component_figures(sales, component_lookups(spellings), "usual_value")
-    branded = join_on(respelled, lookup_table(_brand_names(sales, typo_share)), ["company"], "left")
+    branded = join_on(respelled, brands, ["company"], "left")
     corrections = {"company": "brand", **{name: f"{name}_usual_value" for name in COMPONENTS}}
     corrected = {name: F.coalesce(correction, name) for name, correction in corrections.items()}
     return branded.withColumns(corrected).select(*sales.columns)

@@ -1,7 +1,6 @@
 """Spelling variants and company aliases, against versions that compare everything."""
 
 import random
-import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
@@ -14,6 +13,7 @@ from specworth.operators.cleaning import cleaned_sales
 from specworth.operators.quality import price_outliers, spelling_variants
 from specworth.plans.estimates import estimate_prices_any_spelling
 from specworth.sources.tables import read_requests, read_sales
+from tests.by_hand import edit_distance, fold
 from tests.comparison import assert_rows
 from tests.samples import sale, sales_frame
 
@@ -22,10 +22,6 @@ def commonest(counts: dict[str, int]) -> str:
     return min(counts, key=lambda text: (-counts[text], text))
 
 
-def fold(value: str) -> str:
-    return unicodedata.normalize("NFKC", value).lower().replace(" ", "").removesuffix(".0")
-
-
 def test_spelling_variants_match_brute_force(any_sales):
     groups = defaultdict(Counter)
     for row in any_sales.collect():
@@ -60,11 +56,16 @@ def aliases_by_hand(sales) -> list[tuple]:
         if a == b or (min(len(a), len(b)) >= 5 and one_edit_apart(a, b)):
             merged = groups[pair[0]] | groups[pair[1]]
             groups.update(dict.fromkeys(merged, merged))
-    sizes = {name: {other: counts[other] for other in group} for name, group in groups.items()}
-    return [
-        (name, counts[name], commonest(group), len(group), sum(group.values()))
-        for name, group in sizes.items()
-    ]
+    forms, main = {name: name.strip(" ").lower() for name in counts}, {}
+    for name, group in groups.items():
+        ranked = sorted(group, key=lambda other: (-counts[other], other))
+        usual = {forms[other]: other for other in reversed(ranked)}.values()
+        least = max(10, counts[ranked[0]] / 10)
+        brands = ranked[:1] + [one for one in ranked if one in usual and counts[one] >= least]
+        nearest = sorted(brands, key=lambda brand: edit_distance(forms[brand], forms[name]))
+        main[name] = nearest[0]
+    names, rows = Counter(main.values()), Counter(main[name] for name in counts.elements())
+    return [(name, counts[name], brand, names[brand], rows[brand]) for name, brand in main.items()]
 
 
 def test_alias_groups_match_brute_force(any_sales):
@@ -95,13 +96,14 @@ def test_outliers_are_strictly_beyond_three_times_the_median(spark):
 
 def test_cleaning_mends_slips_but_keeps_similar_brands_apart(spark):
     written = {"Morquill": 60, "Morquell": 30, "MORQUELL ": 1, "Morqill": 1, "QVZ": 1, None: 1}
+    written |= {"Morrquell": 2, "Morquall": 1}
     rows = [sale(company=name) for name, count in written.items() for _ in range(count)]
     rows += [sale(company="QVX", ram=ram) for ram in ("8 gb", "8ＧＢ", "16 GB", None)]
     cleaned = cleaned_sales(sales_frame(spark, rows)).collect()
     assert list(cleaned[0].asDict()) == list(SALES_COLUMNS)
-    brands = {"Morquill": 61, "Morquell": 31, "QVX": 4, "QVZ": 1, None: 1}
+    brands = {"Morquill": 62, "Morquell": 33, "QVX": 4, "QVZ": 1, None: 1}
     assert Counter(row.company for row in cleaned) == brands
-    assert Counter(row.ram for row in cleaned) == {"8GB": 96, "16 GB": 1, None: 1}
+    assert Counter(row.ram for row in cleaned) == {"8GB": 99, "16 GB": 1, None: 1}
 
 
 def test_estimates_for_any_spelling_match_brute_force(spark, any_dir):
