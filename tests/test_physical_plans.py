@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from specworth.distributed.joins import BROADCAST_SETTING
 from specworth.operators.estimator import CostModel, estimate_prices
+from specworth.operators.report import unnumbered_lines
 from specworth.operators.sales import model_totals
 from specworth.plans.catalog import QUERIES
 from specworth.sources.csv_exports import read_sales_csv
@@ -83,6 +84,12 @@ def test_the_statistics_of_units_read_the_sales_once(spark, data_dir):
     assert "SinglePartition" not in plan
 
 
+def test_the_report_scans_the_sales_five_times_and_keeps_its_lines_sorted(spark, data_dir):
+    # The fifth scan, for the yearly totals, has run by the time there is a plan.
+    assert executed_plan(unnumbered_lines(read_sales(spark, data_dir))).count("FileScan") == 4
+    assert shuffles(executed_plan(QUERIES["report_lines"](spark, data_dir))) == 0
+
+
 def test_exports_are_parsed_once_and_without_a_shuffle(spark, tmp_path):
     path = write_export(tmp_path / "sales.csv", [HEADER, *SHOP_LINES])
     plan = executed_plan(read_sales_csv(spark, path).where("price > 0 AND year > 2020"))
