@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
 from specworth.functions.fingerprints import FINGERPRINT, fingerprint
 from specworth.operators.contexts import CONTEXT, in_contexts
@@ -44,22 +45,52 @@ def like_for_like_price_index(sales: DataFrame) -> DataFrame:
     )
 
 
+def _contested_prices(sales: DataFrame) -> DataFrame:
+    """Each value's mean ``price`` in every context of several ``choices``.
+
+    A context is a company, model, year and the other six components.
+    """
+    products = _fully_described(sales).groupBy(*_PRODUCT, "year")
+    prices = materialize(products.agg(F.avg("price").alias("price"), F.count("*").alias("copies")))
+    offers = in_contexts(prices, ["price", "copies"], fixed=["company", "type_name", "year"])
+    counts = offers.groupBy(*CONTEXT).agg(F.count("*").alias("choices"))
+    return materialize(join_on(offers, counts.where("choices > 1"), CONTEXT))
+
+
+def premiums_over_usual(sales: DataFrame) -> DataFrame:
+    """What choosing a ``value`` instead of the ``usual_value`` adds to an otherwise equal laptop.
+
+    In each context the usual value is the one with most rows, ties going to the first in order.
+    Every other value is compared with it alone, so the work is linear however many there are. The
+    prices and their difference, the ``premium``, are means over the ``contexts`` where both meet.
+    """
+    offers = _contested_prices(sales)
+    commonest = F.expr("min(struct(-copies, value, price)) AS usual")
+    compared = join_on(offers, offers.groupBy(*CONTEXT).agg(commonest), CONTEXT)
+    return (
+        compared.where("value <> usual.value")
+        .groupBy("component", F.col("usual.value").alias("usual_value"), "value")
+        .agg(
+            F.count("*").alias("contexts"),
+            F.avg("usual.price").alias("mean_usual_price"),
+            F.avg("price").alias("mean_price"),
+            F.expr("avg(price - usual.price) AS premium"),
+        )
+    )
+
+
 def upgrade_premiums(sales: DataFrame) -> DataFrame:
     """What swapping one component changes in price, from laptops that are otherwise identical.
 
-    A context is a company, model, year and the other six components. For two values that meet in
-    ``contexts`` contexts, the premium is the difference of their mean prices over just those.
+    For two values that meet in ``contexts`` contexts, the premium is the difference of their mean
+    prices over just those. The result grows with the square of a context's values; where those are
+    many, use ``premiums_over_usual``.
 
     Sales rows are never paired: they are first reduced to one price per context and value, and
     every pair of values formed from those is part of the result.
     """
-    prices = _fully_described(sales).groupBy(*_PRODUCT, "year").agg(F.avg("price").alias("price"))
-    offers = in_contexts(prices, ["price"], fixed=["company", "type_name", "year"])
-    contested = materialize(
-        offers.withColumn("choices", F.count("*").over(Window.partitionBy(*CONTEXT)))
-        .where("choices > 1")
-        .withColumn("tiles", F.ceil(F.col("choices") / VALUES_PER_TILE))
-    )
+    tiles = F.ceil(F.col("choices") / VALUES_PER_TILE)
+    contested = _contested_prices(sales).withColumn("tiles", tiles)
     first = contested.selectExpr(
         *CONTEXT,
         "explode(sequence(0, tiles - 1)) AS tile",

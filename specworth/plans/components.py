@@ -115,6 +115,35 @@ def upgrade_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_prices.upgrade_premiums(read_sales(spark, data_dir))
 
 
+_PREMIUMS_OVER_USUAL_OF_ONE_COMPONENT = """
+SELECT '{0}' AS component, usual_value, {0} AS value, count(*) AS contexts,
+       avg(usual_price) AS mean_usual_price, avg(price) AS mean_price,
+       avg(price - usual_price) AS premium
+FROM (
+    SELECT *, first({0}) OVER context AS usual_value, first(price) OVER context AS usual_price
+    FROM offers
+    WINDOW context AS (PARTITION BY company, type_name, year, {1} ORDER BY copies DESC, {0})
+)
+WHERE {0} <> usual_value GROUP BY ALL
+"""
+PREMIUMS_OVER_USUAL_SQL = f"""
+WITH offers AS (
+    SELECT company, type_name, year, {CONFIG}, avg(price) AS price, count(*) AS copies
+    FROM laptop_sales
+    WHERE price > 0 AND company || type_name || year IS NOT NULL AND {CONFIG_IS_COMPLETE}
+    GROUP BY ALL
+)
+""" + "UNION ALL".join(
+    _PREMIUMS_OVER_USUAL_OF_ONE_COMPONENT.format(one, ", ".join(c for c in COMPONENTS if c != one))
+    for one in COMPONENTS
+)
+
+
+def premiums_over_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each component value costs more than the usual one in otherwise equal laptops."""
+    return matched_prices.premiums_over_usual(read_sales(spark, data_dir))
+
+
 COMPONENT_BUNDLES_SQL = f"""
 SELECT {CONFIG}, (7 - bit_count(grouping({CONFIG})))::INT AS size, count(*) AS row_count,
        sum(sales)::BIGINT AS total_sales, avg(price) AS mean_price

@@ -97,3 +97,20 @@ def test_a_context_split_into_tiles_gives_every_comparison_once(spark, monkeypat
         matched_prices.upgrade_premiums(rows),
         [("cpu", a, b, 1, prices[a], prices[b]) for a, b in combinations(prices, 2)],
     )
+
+
+def test_each_value_is_compared_once_with_its_context_s_commonest(spark):
+    offers = {
+        2021: [("i5", 100), ("i5", 120), ("i3", 90), ("i7", 150)],
+        2022: [("i5", 200), ("i7", 260)],
+        2023: [("i7", 300), ("i7", 300), ("i5", 250), ("i9", 0), (None, 400)],
+    }
+    rows = [sale(year=year, cpu=cpu, price=price) for year in offers for cpu, price in offers[year]]
+    assert_rows(
+        matched_prices.premiums_over_usual(sales_frame(spark, rows)),
+        [
+            ("cpu", "i5", "i3", 1, 110.0, 90.0, -20.0),
+            ("cpu", "i5", "i7", 2, 155.0, 205.0, 50.0),
+            ("cpu", "i7", "i5", 1, 300.0, 250.0, -50.0),
+        ],
+    )
