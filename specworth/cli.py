@@ -10,18 +10,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from specworth.functions.draws import DEFAULT_SEED
+from specworth.jobs.consolidation import consolidate_sales
 from specworth.jobs.estimator import StoredCostModel, run_price_estimator
 from specworth.jobs.ingest import MalformedExportError, ingest_csv
 from specworth.jobs.publish import publish_analyses, report_analyses
+from specworth.jobs.quote_desk import QuoteDesk, RefusedRequestError, quote_one
 from specworth.jobs.records import RecordTable
 from specworth.jobs.report import run_sales_report
 from specworth.jobs.restatement import YearlyRevenueTable
 from specworth.jobs.whole_files import WholeFileLoads
-from specworth.operators.estimator import itemised_quotes
 from specworth.plans.catalog import QUERIES
-from specworth.schema import COMPONENTS, FEED_SCHEMA, REQUEST_SCHEMA, SALES_SCHEMA
+from specworth.schema import CHOICES, COMPONENTS, FEED_SCHEMA, REQUEST_SCHEMA, SALES_SCHEMA
 from specworth.session import session_builder
 from specworth.shares import DEFAULT_SHARES, Shares
+from specworth.sources.store import OutOfOrderError
 from specworth.sources.tables import stream_table
 from specworth.sources.text_lines import read_numbered_lines, stream_lines
 from specworth.streaming.feed import CorrectedOsRevenue, PriceRecordAlerts
@@ -35,16 +37,25 @@ from specworth.streaming.sales import (
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-# The streaming jobs that read arriving Parquet files, each with the schema of those files.
+# The streaming jobs that read arriving Parquet files: the schema of those, and the options taken.
 _TABLE_STREAMS = {
-    "costs": (LiveCostModel, SALES_SCHEMA),
-    "leaderboard": (Leaderboard, SALES_SCHEMA),
-    "ranking": (LiveInvestmentRanking, SALES_SCHEMA),
-    "demand": (OptionDemand, REQUEST_SCHEMA),
-    "os-revenue": (CorrectedOsRevenue, FEED_SCHEMA),
-    "price-records": (PriceRecordAlerts, FEED_SCHEMA),
+    "costs": (LiveCostModel, SALES_SCHEMA, ["shares"]),
+    "leaderboard": (Leaderboard, SALES_SCHEMA, []),
+    "ranking": (LiveInvestmentRanking, SALES_SCHEMA, ["seed"]),
+    "demand": (OptionDemand, REQUEST_SCHEMA, []),
+    "os-revenue": (CorrectedOsRevenue, FEED_SCHEMA, ["shares"]),
+    "price-records": (PriceRecordAlerts, FEED_SCHEMA, []),
 }
 
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    FileNotFoundError,
+    MalformedExportError,
+    OutOfOrderError,
+    RefusedRequestError,
+)
+
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Analyse CSV exports and replace the text report."""
@@ -63,10 +74,29 @@ def estimate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quote(spark: SparkSession, args: argparse.Namespace) -> None:
     """Price one configuration, item by item, from a stored cost model."""
-    chosen = {component: F.lit(getattr(args, component)) for component in COMPONENTS}
-    request = spark.range(1).toDF("request_id").withColumns(chosen)
-    items = itemised_quotes(request, StoredCostModel(spark, args.model).load())
-    items.drop("request_id").show(truncate=False)
+    quote_one(StoredCostModel(spark, args.model), vars(args)).show(truncate=False)
+
+
+def options(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the values that a stored cost model can price."""
+    listed = StoredCostModel(spark, args.model).options()
+    chosen = listed.where(F.col("field").isin(args.field or list(CHOICES)))
+    for option in chosen.orderBy("field", "position").toLocalIterator():
+        print(f"{option.field}\t{option.value}")
+
+
+def desk(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quote a table of requests by brand from a stored cost model, and explain each refusal."""
+    answers = QuoteDesk(spark, args.output, StoredCostModel(spark, args.model))
+    answers.answer(spark.read.parquet(args.requests))
+    print(f"quoted {answers.quotes().count()} requests and refused {answers.refusals().count()}")
+
+
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unite the sales history, CSV exports and the feed in one table."""
+    accounts = consolidate_sales(spark, args.sales, args.exports, args.feed, args.output)
+    outcomes = accounts.groupBy("source", "outcome").agg(F.sum("row_count").alias("row_count"))
+    outcomes.orderBy("source", "outcome").show()
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +125,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring a stored cost model up to date with all feed messages since it was fitted."""
+    """Bring a stored cost model up to date with further feed messages."""
     model = StoredCostModel(spark, args.model)
     model.refresh(spark.read.parquet(args.feed))
     model.changes().orderBy(F.desc("added_rows")).show()
@@ -119,8 +149,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = QuoteStream(spark, args.output, model)
         arrivals = stream_table(spark, args.inbox, REQUEST_SCHEMA, args.files_per_batch)
     else:
-        job_type, schema = _TABLE_STREAMS[args.job]
-        job = job_type(spark, args.output)
+        job_type, schema, settings = _TABLE_STREAMS[args.job]
+        job = job_type(spark, args.output, **{name: getattr(args, name) for name in settings})
         arrivals = stream_table(spark, args.inbox, schema, args.files_per_batch)
     job.start(arrivals, args.every).awaitTermination()
     job.result().show()
@@ -146,6 +176,7 @@ _ARGUMENTS = {
     "exports": {"help": "a CSV export, or a folder of them"},
     "report": {"help": "the text file to write"},
     "configs": {"help": "a Parquet table with the seven component columns"},
+    "requests": {"help": "a Parquet table with request_id, the seven components and company"},
     "sales": {"help": "a Parquet table with the 13 sales columns"},
     "feed": {"help": "a Parquet table of feed messages"},
     "output": {"help": "the folder to keep the results in"},
@@ -157,6 +188,8 @@ _ARGUMENTS = {
     "--exports": {"help": "CSV exports to fit on; without them the stored model is used"},
     "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
     "--model": {"help": "the cost model for the quotes job (default: OUTPUT/model)"},
+    "--company": {"help": "the preferred brand, whose own overhead is then used"},
+    "--field": {"choices": CHOICES, "action": "append", "help": "list only this field"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the forecasts' draws"},
     "--shares": {"type": _shares, "default": DEFAULT_SHARES, "help": "such as cpu=25,gpu=10"},
     "--strict": {"action": "store_true", "help": "fail on any malformed line"},
@@ -170,13 +203,19 @@ _ARGUMENTS = {
 _COMMANDS: dict[Command, Sequence[str]] = {
     report: ["exports", "report", "--seed", "--shares", "--strict"],
     estimate: ["configs", "output", "--exports", "--shares", "--strict"],
-    quote: ["model", *(f"--{component}" for component in COMPONENTS)],
+    quote: ["model", *(f"--{component}" for component in COMPONENTS), "--company"],
+    options: ["model", "--field"],
+    desk: ["model", "requests", "output"],
+    consolidate: ["sales", "exports", "feed", "output"],
     ingest: ["exports", "output", "--strict", "--whole-files"],
     publish: ["sales", "output", "--seed", "--shares", "--run"],
     merge: ["feed", "output"],
     refresh: ["feed", "model"],
     restate: ["sales", "feed", "output"],
-    stream: ["job", "inbox", "output", "--model", "--every", "--files-per-batch"],
+    stream: [
+        *("job", "inbox", "output"),
+        *("--model", "--seed", "--shares", "--every", "--files-per-batch"),
+    ],
     query: ["name", "data_dir", "--output"],
 }
 
@@ -189,16 +228,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("specworth", description="Laptop sales and price analytics.")
     commands = parser.add_subparsers(required=True)
     for command, arguments in _COMMANDS.items():
-        options = commands.add_parser(
+        own = commands.add_parser(
             command.__name__,
             help=command.__doc__,
             description=command.__doc__,
             epilog=_query_list() if command is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        options.set_defaults(command=command)
+        own.set_defaults(command=command)
         for name in arguments:
-            options.add_argument(name, **_ARGUMENTS[name])
+            own.add_argument(name, **_ARGUMENTS[name])
     return parser
 
 
@@ -209,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("specworth").setLevel(logging.INFO)
     try:
         args.command(session_builder().getOrCreate(), args)
-    except (AnalysisException, MalformedExportError, FileExistsError, FileNotFoundError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"specworth: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,35 +1,39 @@
-"""Numbers read from the text of a specification; null where the text holds none."""
+"""Numbers in common units, read from the text of a specification."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A whole run of digits, perhaps with decimals.
+_NUMBER = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?)"
+_PIXELS = r"(?<![0-9])([0-9]{3,5})[x×]([0-9]{3,5})(?![0-9])"
 
-# A number with a decimal point or a decimal comma, and any spaces before its unit.
-_NUMBER = r"(\d{1,6}(?:[.,]\d{1,6})?)\h*"
+_KILOGRAMS_PER_POUND = 0.45359237
 
 
-def _as_double(text: str) -> str:
-    return f"try_cast(replace({text}, ',', '.') AS DOUBLE)"
+def _first(pattern: str, group: int = 1, text: str = "text") -> str:
+    return f"try_cast(regexp_extract({text}, r'{pattern}', {group}) AS DOUBLE)"
 
 
-def quantity(column: str, unit: str = "") -> Column:
-    """The first number that is followed by ``unit``, such as 2.5 in ``Tern T5 2.5GHz``."""
-    return F.expr(_as_double(f"regexp_extract({column}, r'(?i){_NUMBER}{unit}')"))
+def _gigabytes(followed_by: str = "") -> str:
+    pattern = f"{_NUMBER} *+([gt])b{followed_by}"
+    sizes, units = (f"regexp_extract_all(text, r'{pattern}', {group})" for group in (1, 2))
+    each = f"zip_with({sizes}, {units}, (size, unit) -> double(size) * IF(unit = 't', 1000, 1))"
+    return f"aggregate({each}, double(NULL), (so_far, size) -> nvl(so_far, 0) + size)"
 
 
-def gigabytes(column: str) -> Column:
-    """All sizes in the text added up, so that ``256GB SSD + 1TB HDD`` is 1256."""
+def _kilograms() -> str:
+    pattern = f"{_NUMBER} *+(kg|lb)"
+    unit = f"regexp_extract(text, r'{pattern}', 2)"
+    return f"{_first(pattern)} * IF({unit} = 'lb', {_KILOGRAMS_PER_POUND}D, 1)"
 
-    def total(unit: str) -> str:
-        sizes = f"regexp_extract_all({column}, r'(?i){_NUMBER}{unit}')"
-        return f"aggregate({sizes}, 0D, (so_far, size) -> so_far + {_as_double('size')})"
 
-    return F.expr(f"nullif({total('GB')} + 1000 * {total('TB')}, 0)")
-
-
-def megapixels(column: str) -> Column:
-    """Millions of pixels of a resolution such as ``Touch 2560x1440``."""
-    width, height = (
-        _as_double(rf"regexp_extract({column}, r'(\d{{3,5}})\h*[xX×]\h*(\d{{3,5}})', {group})")
-        for group in (1, 2)
-    )
-    return F.expr(f"{width} * {height} / 1e6")
+# For each text column, its figures as SQL over ``text``: that column in Unicode NFKC, lower case.
+READINGS = {
+    "inches": {"screen_inches": _first(_NUMBER, text="replace(text, ',', '.')")},
+    "screen_resolution": {"width_px": _first(_PIXELS, 1), "height_px": _first(_PIXELS, 2)},
+    "cpu": {"cpu_ghz": _first(f"{_NUMBER} *+ghz")},
+    "ram": {"ram_gb": _gigabytes()},
+    "memory": {
+        "storage_gb": _gigabytes(),
+        "ssd_gb": f"nvl2({_gigabytes()}, nvl({_gigabytes(' *+ssd')}, 0), NULL)",
+    },
+    "weight": {"weight_kg": _kilograms()},
+}
+WHOLE_FIGURES = ("width_px", "height_px")

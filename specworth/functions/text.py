@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 
 @F.pandas_udf(StringType())
-def _compatibility_form(text: pd.Series) -> pd.Series:
+def compatibility_form(text: pd.Series) -> pd.Series:
     """Unicode NFKC, for which Spark has no built-in function."""
     return text.str.normalize("NFKC")
 
@@ -19,7 +19,7 @@ def two_decimals(amount: Column) -> Column:
 
 def folded_spelling(value: Column) -> Column:
     """A component value without its Unicode form, case, spaces and one final ``.0``."""
-    compact = F.replace(F.lower(_compatibility_form(value)), F.lit(" "))
+    compact = F.replace(F.lower(compatibility_form(value)), F.lit(" "))
     return F.regexp_replace(compact, r"\.0\z", "")
 
 

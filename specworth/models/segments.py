@@ -1,5 +1,7 @@
 """Market segments: groups of laptops that are alike in specification and price."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,7 @@ from specworth.distributed.joins import join_on
 from specworth.distributed.workspace import materialize
 from specworth.functions.draws import DEFAULT_SEED
 from specworth.functions.measures import ratio, revenue
-from specworth.functions.specs import gigabytes, megapixels, quantity
-from specworth.operators.components import by_component, component_lookups, with_component_figures
+from specworth.operators.specifications import numeric_specs
 
 # The traits that are compared, price first, with how many steps of the grid make one doubling.
 _STEPS_PER_DOUBLING = {
@@ -25,36 +26,23 @@ _STEPS_PER_DOUBLING = {
 
 # A mistyped price must not earn a segment of its own, so no trait counts beyond this.
 _MAX_DEVIATIONS = 3
-_POINTS_PER_TASK = 10_000
+_POINT_PARTITIONS = 8
 
 
-def _on_grid(trait: str, amount: Column) -> Column:
+def _on_grid(trait: str, amount: str) -> Column:
     steps = _STEPS_PER_DOUBLING[trait]
-    return F.rint(F.log2(amount) * steps) / steps
+    finite = F.nullif(F.expr(amount), F.lit(math.inf))
+    return (F.rint(F.log2(finite) * steps) / steps).alias(trait)
 
 
 def _grid_cells(sales: DataFrame) -> DataFrame:
-    """Each company's totals per cell of a logarithmic grid; each distinct text is parsed once."""
-    readings = {
-        "inches": ("inches", quantity("value")),
-        "screen_resolution": ("megapixels", megapixels("value")),
-        "cpu": ("cpu_ghz", quantity("value", "GHz")),
-        "ram": ("ram_gb", gigabytes("value")),
-        "memory": ("storage_gb", gigabytes("value")),
-        "weight": ("weight_kg", quantity("value", "kg")),
-    }
-    step_by_column = [
-        F.when(F.col("component") == text, _on_grid(trait, amount))
-        for text, (trait, amount) in readings.items()
-    ]
-    texts = by_component(sales, [], list(readings)).distinct()
-    steps = materialize(texts.withColumn("step", F.coalesce(*step_by_column)))
-    placed = with_component_figures(sales, component_lookups(steps, list(readings)), "step").select(
+    """Each company's totals per cell of a logarithmic grid."""
+    amounts = {"inches": "screen_inches", "megapixels": "width_px / 1e6 * height_px"}
+    placed = numeric_specs(sales).select(
         "company",
         "sales",
         revenue().alias("revenue"),
-        _on_grid("price", F.col("price")).alias("price"),
-        *(F.col(f"{text}_step").alias(trait) for text, (trait, _) in readings.items()),
+        *(_on_grid(trait, amounts.get(trait, trait)) for trait in _STEPS_PER_DOUBLING),
     )
     return placed.groupBy("company", *_STEPS_PER_DOUBLING).agg(
         F.count("*").alias("row_count"),
@@ -86,15 +74,13 @@ def _standardised(cells: DataFrame) -> Column:
 def _with_segment(cells: DataFrame, segments: int, seed: int) -> DataFrame:
     scored = cells.withColumn("scores", _standardised(cells))
     points = scored.groupBy("scores").agg(F.sum("row_count").alias("row_count"))
-    point_count = points.count()
-    segments = min(segments, point_count)
+    segments = min(segments, points.count())
     if segments < 2:
         return cells.withColumn("segment", F.lit(1))
 
     features = array_to_vector(F.col("scores")).alias("features")
     # The starting centres depend on the order of the points, so that is fixed by their content.
-    tasks = 1 + point_count // _POINTS_PER_TASK
-    ordered = points.repartition(tasks, "scores").sortWithinPartitions("scores")
+    ordered = points.repartition(_POINT_PARTITIONS, "scores").sortWithinPartitions("scores")
     k_means = KMeans(k=segments, seed=seed, weightCol="row_count", tol=0.01)
     model = k_means.fit(materialize(ordered.select(features, "row_count")))
     by_price = sorted((centre.tolist(), n) for n, centre in enumerate(model.clusterCenters()))

@@ -2,12 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specworth.operators import cleaning, comparables, estimator, scenarios, valuation
+from specworth.distributed.workspace import scratch_path
+from specworth.jobs.estimator import StoredCostModel
+from specworth.jobs.quote_desk import QuoteDesk
+from specworth.operators import (
+    cleaning,
+    comparables,
+    estimator,
+    scenarios,
+    specifications,
+    valuation,
+)
 from specworth.plans.components import COMPONENT_COSTS_SQL
 from specworth.plans.sql_parts import CONFIG, CONFIG_IS_COMPLETE, PER_COMPONENT, estimated_sql
 from specworth.schema import COMPONENTS
 from specworth.sources.tables import read_requests, read_sales, read_scenarios
 
+# The laptops of this year, the last of the history, count as on sale.
+CURRENT_YEAR = 2025
+
 ESTIMATE_PRICES_SQL = f"SELECT * EXCLUDE (overhead) FROM ({estimated_sql('laptop_configs')})"
 
 
@@ -27,9 +40,8 @@ FROM ({estimated_sql("laptop_configs")}) AS quotes LEFT JOIN brands USING (compa
 
 def estimate_prices_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates that use the overhead of the preferred brand."""
-    quotes = estimator.estimate_prices_by_brand(
-        read_requests(spark, data_dir), read_sales(spark, data_dir)
-    )
+    model = estimator.CostModel.fit(read_sales(spark, data_dir))
+    quotes = estimator.estimate_prices_by_brand(read_requests(spark, data_dir), model)
     return quotes.select("request_id", "company", "overhead", "est_price")
 
 
@@ -221,3 +233,19 @@ def comparable_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.comparable_configs(
         read_requests(spark, data_dir), read_sales(spark, data_dir)
     )
+
+
+def quote_desk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cost model, then price each request from it or refuse it with a suggestion."""
+    path = scratch_path(spark, "quote-desk")
+    model = StoredCostModel(spark, f"{path}/model")
+    model.fit(read_sales(spark, data_dir))
+    desk = QuoteDesk(spark, f"{path}/answers", model)
+    desk.answer(read_requests(spark, data_dir))
+    return desk.quotes().union(desk.refusals()).drop("refused_value")
+
+
+def cheapest_suitable_laptop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest laptop on sale that meets or beats each request."""
+    offers = specifications.current_offers(read_sales(spark, data_dir), CURRENT_YEAR)
+    return specifications.cheapest_suitable_laptop(read_requests(spark, data_dir), offers)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specworth.operators import aliases, cleaning, quality
+from specworth.operators import aliases, cleaning, quality, specifications
 from specworth.schema import NUMBER_TYPES, SALES_COLUMNS
 from specworth.sources.tables import read_sales
 
@@ -41,6 +41,11 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaned_sales(read_sales(spark, data_dir))
 
 
+def numeric_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history with its specifications as numbers in common units."""
+    return specifications.numeric_specs(read_sales(spark, data_dir))
+
+
 REPEATED_ROW_IMPACT_SQL = """
 WITH both_ways AS (
     SELECT *, false AS once FROM laptop_sales UNION ALL SELECT DISTINCT *, true FROM laptop_sales

@@ -48,6 +48,18 @@ def test_estimate_then_quote_and_stream_from_the_stored_model(spark, run, export
     assert "57062.63" in run("stream", "quotes", configs, output)
 
 
+def test_options_branded_quotes_and_refusals(spark, run, shop, tmp_path, capsys):
+    model, requests = str(tmp_path / "model"), str(tmp_path / "requests")
+    StoredCostModel(spark, model).fit(shop)
+    assert run("options", model, "--field", "ram") == "ram\t8GB\nram\t4GB\nram\t16GB\n"
+    choices = [f"--{name}={SHOP_ROWS[0][name]}" for name in COMPONENTS]
+    assert "57625.11" in run("quote", model, *choices, "--company", "Bolt")
+    assert main(["quote", model, *choices, "--company", "bollt"]) == 1
+    assert "'bollt' is no company; did you mean 'Bolt'?" in capsys.readouterr().err
+    request_frame(spark, {}, {"cpu": "i9"}, {}).write.parquet(requests)
+    assert "quoted 2 requests and refused 1" in run("desk", model, requests, tmp_path / "desk")
+
+
 def test_ingest(run, exports, tmp_path):
     assert "loaded 8 rows and quarantined 1 lines" in run("ingest", exports, tmp_path / "rows")
     assert "accepted 1 of 2 files" in run("ingest", exports, tmp_path / "files", "--whole-files")
@@ -73,7 +85,7 @@ def test_publish(run, data_dir, tmp_path):
     assert "price_range_by_year" in run("publish", f"{data_dir}/laptop_sales.parquet", tmp_path)
 
 
-def test_feed_commands(spark, run, shop, tmp_path):
+def test_feed_commands(spark, run, shop, exports, tmp_path):
     sales, feed, model = (str(tmp_path / name) for name in ("sales", "feed", "model"))
     shop.write.parquet(sales)
     feed_frame(spark, [message(1, 1, 1, cpu="i9", year=2026)]).write.parquet(feed)
@@ -82,6 +94,9 @@ def test_feed_commands(spark, run, shop, tmp_path):
     assert "deleted 0 records" in run("merge", feed, tmp_path / "records")
     assert "i9" in run("refresh", feed, model)
     assert "insert" in run("restate", sales, feed, tmp_path / "revenue")
+    assert "quarantined" in run("consolidate", sales, exports, feed, tmp_path / "united")
+    streamed = run("stream", "os-revenue", feed, tmp_path / "systems", "--shares", "op_sys=7")
+    assert "3500.0" in streamed
 
 
 def test_help_describes_every_query(capsys):

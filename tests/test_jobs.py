@@ -3,6 +3,7 @@
 import pytest
 
 from specworth import Shares
+from specworth.jobs.consolidation import ConsolidatedSales
 from specworth.jobs.estimator import StoredCostModel, run_price_estimator
 from specworth.jobs.ingest import MalformedExportError, SalesLoads, ingest_csv
 from specworth.jobs.publish import Analysis, publish_analyses
@@ -12,7 +13,7 @@ from specworth.jobs.whole_files import WholeFileLoads
 from specworth.operators.components import os_revenue, overhead_cost
 from specworth.operators.estimator import cost_table
 from specworth.sources.store import SnapshotTable
-from specworth.sources.text_lines import read_numbered_lines
+from specworth.sources.text_lines import read_lines, read_numbered_lines
 from tests.comparison import assert_rows
 from tests.samples import (
     HEADER,
@@ -40,6 +41,14 @@ def test_strict_ingest_loads_nothing_while_lenient_ingest_quarantines(spark, tmp
     assert_rows(quarantine, [(f"file:{export}", "fields", "too,short")])
 
 
+def test_ingesting_again_after_a_stop_repeats_no_row(spark, tmp_path):
+    export, output = write_export(tmp_path / "sales.csv", [HEADER, *SHOP_LINES]), f"{tmp_path}/out"
+    with stopped_at("commit-", after=True):
+        ingest_csv(spark, export, output)
+    ingest_csv(spark, export, output)
+    assert SalesLoads(spark, output).read().rows.count() == len(SHOP_LINES)
+
+
 def test_files_are_loaded_whole_and_only_once(spark, tmp_path):
     exports = tmp_path / "exports"
     write_export(exports / "a.csv", [HEADER, *SHOP_LINES[:3]])
@@ -100,6 +109,16 @@ def test_publishing_resumes_with_the_unfinished_tables(spark, shop, tmp_path):
     assert_rows(SnapshotTable(spark, f"{tmp_path}/overhead").read(), [(2250.0,)])
 
 
+def test_a_stopped_run_with_its_own_number_is_the_one_that_is_resumed(spark, shop, tmp_path):
+    analyses = {"overhead": Analysis(overhead_cost, "overhead")}
+    with stopped_at("manifest/commit-"):
+        publish_analyses(shop, str(tmp_path), analyses, run=5)
+    for expected in (10125.01875, 2250.0):
+        manifest = publish_analyses(shop.where("company = 'Crux'"), str(tmp_path), analyses)
+        assert_rows(manifest, [("overhead", 1, expected)])
+        assert_rows(SnapshotTable(spark, f"{tmp_path}/overhead").read(), [(expected,)])
+
+
 FEED_BATCHES = [
     [message(1, 10, 5), message(2, 20, 5), message(3, 30, 5), message(4, None, 5)],
     [
@@ -141,7 +160,7 @@ REPORTS = [message(1, 1, 1, cpu="i9", year=2026, price=200), message(2, 2, 1, pr
 CORRECTIONS = [message(3, 1, 2, withdrawn=True), message(4, 2, 2, price=300)]
 
 
-def test_refreshing_the_cost_model_equals_refitting_it(spark, shop, tmp_path):
+def test_partial_refreshes_of_the_cost_model_equal_refitting_it(spark, shop, tmp_path):
     shares = Shares(cpu=30)
     StoredCostModel(spark, str(tmp_path)).fit(shop, shares)
     model = StoredCostModel(spark, str(tmp_path))
@@ -150,8 +169,10 @@ def test_refreshing_the_cost_model_equals_refitting_it(spark, shop, tmp_path):
     model.refresh(feed_frame(spark, REPORTS))
     assert_rows(model.changes().where("value = 'i9'"), [("cpu", "i9", None, 60.0, 1)])
 
-    model.refresh(feed_frame(spark, REPORTS + CORRECTIONS))
-    refitted = cost_table(sales_frame(spark, [*SHOP_ROWS, sale(price=300)]), shares)
+    with stopped_at("records/commit-", after=True):
+        model.refresh(feed_frame(spark, CORRECTIONS))
+    model.refresh(feed_frame(spark, [message(5, 3, 1, price=7)]))
+    refitted = cost_table(sales_frame(spark, [*SHOP_ROWS, sale(price=300), sale(price=7)]), shares)
     assert_rows(model.table.read().select(*refitted.columns), refitted.collect())
 
 
@@ -159,7 +180,7 @@ def test_restating_touches_only_reported_years_and_can_be_repeated(spark, shop,
     table = YearlyRevenueTable(spark, str(tmp_path))
     table.create(shop)
     untouched = table.read().where("NOT (company = 'Acme' AND year = 2021)").collect()
-    with stopped_at("commit-", after=True):
+    with stopped_at(table.table.folder(1), after=True):
         table.restate(feed_frame(spark, REPORTS))
     table.create(shop)
     table.restate(feed_frame(spark, REPORTS))
@@ -169,5 +190,35 @@ def test_restating_touches_only_reported_years_and_can_be_repeated(spark, shop,
     )
     assert [spark.read.parquet(table.table.folder(n)).count() for n in (1, 2)] == [2, 0]
 
-    table.restate(feed_frame(spark, REPORTS + CORRECTIONS))
+    for correction in CORRECTIONS:
+        table.restate(feed_frame(spark, [correction]))
     assert_rows(table.read(), [*untouched, ("Acme", 2021, 503000)])
+
+
+def test_consolidation_accounts_for_every_row_and_replaces_only_when_complete(spark, tmp_path):
+    history = sales_frame(spark, [sale(), sale(year=None, sales=None)])
+    export = write_export(tmp_path / "sales.csv", [HEADER, SHOP_LINES[0], "", "too,short", HEADER])
+    messages = [*FEED_BATCHES[0], *FEED_BATCHES[1]]
+    sources = history, read_lines(spark, export), feed_frame(spark, messages)
+    table = ConsolidatedSales(spark, str(tmp_path / "table"))
+    table.load(*sources)
+    with stopped_at("commit-"):
+        table.load(history.limit(0), *sources[1:])
+    assert table.rows().count() == 5
+    table.load(*sources)
+    assert_rows(
+        table.accounts(),
+        [
+            ("history", "loaded", 2021, 1, 10, 500000),
+            ("history", "loaded", None, 1, None, None),
+            ("csv", "loaded", 2021, 1, 10, 500000),
+            ("csv", "quarantined", None, 1, None, None),
+            ("csv", "skipped", None, 3, None, None),
+            ("feed", "loaded", 2021, 2, 20, 10),
+            ("feed", "quarantined", None, 1, None, None),
+            ("feed", "superseded", None, 3, None, None),
+            ("feed", "withdrawn", None, 2, None, None),
+        ],
+    )
+    reasons = table.quarantine().select("source", "reason")
+    assert_rows(reasons, [("csv", "fields"), ("feed", "record_id")])

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from specworth import COMPONENTS, SALES_COLUMNS
-from specworth.functions import specs
 from specworth.models.holdout import PRICE_MODEL, price_holdout, units_holdout
 from specworth.models.quotes import LearnedQuotes
 from specworth.models.segments import laptop_segments
 from specworth.plans.estimates import estimate_prices
 from specworth.sources.tables import read_sales
 from tests.comparison import assert_rows
-from tests.samples import frame, sale, sales_frame
+from tests.samples import sale, sales_frame
 
 
 def median_relative_error(predicted, actual) -> float:
@@ -63,6 +62,23 @@ def test_held_out_prices_do_not_influence_predictions(spark, odd_dir):
     assert_rows(after.drop("price"), before.drop("price").collect())
 
 
+def test_held_out_units_do_not_influence_predictions(spark, odd_dir):
+    sales = read_sales(spark, odd_dir)
+    inflated = sales.withColumn("sales", F.expr("IF(year >= 2025, sales * 7, sales)"))
+    before, after = (units_holdout(rows, 2025).predictions for rows in (sales, inflated))
+    assert_rows(after.drop("sales"), before.drop("sales").collect())
+
+
+def test_an_uncommon_brand_and_model_count_among_thousands_of_words(spark):
+    usual = [sale(company=f"maker{n}", type_name=f"model{n}") for n in range(3000)]
+    rare = [sale(company="Rare", price=400_000), sale(type_name="Seldom", price=5000)]
+    copies = F.expr("explode(sequence(1, IF(price = 50000, 12, 10)))")
+    model = PRICE_MODEL.fit(sales_frame(spark, usual + rare).select("*", copies))
+    asked = sales_frame(spark, [usual[0], usual[0] | {"company": "Rare"}, *rare[1:]])
+    plain, dear, cheap = (row[-1] for row in PRICE_MODEL.predict(model, asked).collect())
+    assert dear > 1.2 * plain and cheap < 0.8 * plain
+
+
 def test_any_input_gets_a_price_within_those_seen(spark, shop):
     strange = [{"year": 2**31 - 1}, {"year": -5}, sale(cpu="never seen " * 500), sale(company="")]
     predicted = PRICE_MODEL.predict(PRICE_MODEL.fit(shop), sales_frame(spark, strange)).collect()
@@ -92,24 +108,6 @@ def test_stored_model_beats_fixed_shares_on_market_prices(spark, larger_data_dir
     assert learned_error <= 0.7 * median_relative_error(known.est_price, known.price)
 
 
-def test_numbers_are_read_from_specifications(spark):
-    texts = ["256GB SSD + 1.0TB HDD", "T5 2440M 2,5 ghz", "Touch 2000×1000", '15.6"', "?", None]
-    numbers = frame(spark, [(text,) for text in texts], "text string").select(
-        specs.gigabytes("text"),
-        specs.quantity("text", "GHz"),
-        specs.megapixels("text"),
-        specs.quantity("text"),
-    )
-    assert [tuple(row) for row in numbers.collect()] == [
-        (1256, None, None, 256),
-        (None, 2.5, None, 5),
-        (None, None, 2, 2000),
-        (None, None, None, 15.6),
-        (None, None, None, None),
-        (None, None, None, None),
-    ]
-
-
 def test_segments_recover_planted_kinds_of_laptop(spark):
     kinds = {
         "Budget": (15_000, "11.6", "2GB", "1.1kg"),
