@@ -43,16 +43,22 @@ def as_if_large(configure) -> None:
         configure(key, value)
 
 
+def shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The shared tables at their smallest scale."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """The shared tables at a scale where sketches have to approximate."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

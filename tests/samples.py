@@ -200,6 +200,8 @@ def _odd_requests(chance: random.Random) -> list[dict]:
         sale(cpu="Never sold", gpu="Never sold"),
         sale(company="No price"),
         sale(company="Never heard of"),
+        sale(company="ACMEX"),
+        sale(inches="14.1", ram="9 GB"),
     ]
     times = [None, *(NEW_YEAR + timedelta(hours=hours) for hours in (-0.001, 0, 23.999, 24, 300))]
     return [
