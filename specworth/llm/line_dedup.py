@@ -207,13 +207,15 @@ def _links(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> Dat
     indexed = tiled(entries.where("is_segment"), "a", "segments", "probes")
     probing = tiled(entries, "b", "probes", "segments")
     edits = similarity.edits("a_length")
-    linked = f"""CASE
-        WHEN b_length < a_length OR b_length > a_length + {edits} THEN false
-        WHEN bit_count(a_sketch ^ b_sketch) > 4 * {edits} THEN false
-        WHEN b_length = a_length AND b <= a THEN false
-        ELSE {banded_edit_distance("a_line", "b_line", similarity.max_edits)} <= {edits} END"""
-    met = join_on(indexed, probing, ["key", "tile_of_segments", "tile_of_probes"])
-    return met.where(linked).select("a", "b").distinct()
+    # These tests are part of the join, so a pair that fails one never becomes a row.
+    candidates = (
+        join_on(indexed, probing, ["key", "tile_of_segments", "tile_of_probes"])
+        .where(f"b_length - a_length >= 0 AND b_length - a_length <= {edits}")
+        .where(f"coalesce(bit_count(a_sketch ^ b_sketch), 0) <= 4 * {edits}")
+        .where("a_length < b_length OR a < b")
+    )
+    distance = banded_edit_distance("a_line", "b_line", similarity.max_edits)
+    return candidates.where(f"{distance} <= {edits}").select("a", "b").distinct()
 
 
 def _classes(distinct: DataFrame, links: DataFrame) -> DataFrame:
