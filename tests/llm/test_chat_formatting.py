@@ -67,7 +67,8 @@ def test_any_text_survives_the_template(spark, markers):
     schema = "n int, turns array<struct<role: string, text: string>>"
     written = format_chats(spark.createDataFrame(enumerate(chats), schema), template)
 
-    *found, missing = sorted(written.withColumn("back", template.parse(F.col("formatted"))).collect())
+    read_back = written.withColumn("back", template.parse(F.col("formatted")))
+    *found, missing = sorted(read_back.collect())
 
     assert (missing.formatted, missing.loss_mask) == (None, None)
     for turns, got in zip(chats, found):

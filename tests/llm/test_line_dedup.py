@@ -8,20 +8,12 @@ import pytest
 
 from specworth.llm.edit_distance import banded_edit_distance
 from specworth.llm.line_dedup import LineSimilarity, remove_repeated_lines
+from tests.by_hand import edit_distance
 from tests.llm import corpus
 
 LETTERS = "abé\U0001f600"
 
 
-def edit_distance(a, b):
-    row = range(len(b) + 1)
-    for n, one in enumerate(a, 1):
-        above, row = row, [n]
-        for m, other in enumerate(b):
-            row.append(min(row[-1] + 1, above[m + 1] + 1, above[m] + (one != other)))
-    return row[-1]
-
-
 def mistyped(chance, text, edits):
     for _ in range(edits):
         at = chance.randint(0, len(text))
@@ -70,7 +62,8 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_
 
     for row, got in zip(rows, corpus.in_input_order(result, rows)):
         lines = (row[1] or "").split("\n")
-        roots = {n: min(map(first.get, classes[one])) for n, one in enumerate(lines) if one in first}
+        classed = ((n, classes[one]) for n, one in enumerate(lines) if one in first)
+        roots = {n: min(map(first.get, members)) for n, members in classed}
         gone = {n: root for n, root in roots.items() if root[:2] != (corpus.document_key(row), n)}
         assert got.removed_lines == [(n, doc_id, kept) for n, (_, kept, doc_id) in gone.items()]
         assert got.text == "\n".join(one for n, one in enumerate(lines) if n not in gone)

@@ -43,7 +43,8 @@ def test_the_coder_comes_close_to_the_entropy():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
     chance, tokenizer = random.Random(11), Tokenizer.from_file(tokenizer_file(name))
-    bits = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000\x00aZ7.'<é«中", "'s", "<|endoftext|>"]
+    bits = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000\x00aZ7.'<é«中"]
+    bits += ["'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(14))) for _ in range(5000)]
     encoder = TextEncoder(Path(tokenizer_file(name)).read_text())
     for batch in (texts, [""], [" "]):
