@@ -11,6 +11,7 @@ from specworth.operators.report import unnumbered_lines
 from specworth.operators.sales import model_totals
 from specworth.plans.catalog import QUERIES
 from specworth.sources.csv_exports import read_sales_csv
+from specworth.sources.report_file import in_report_order
 from specworth.sources.tables import read_sales
 from tests.comparison import executed_plan
 from tests.samples import HEADER, SHOP_LINES, request_frame, write_export
@@ -90,6 +91,13 @@ def test_the_report_scans_the_sales_five_times_and_keeps_its_lines_sorted(spark,
     assert shuffles(executed_plan(QUERIES["report_lines"](spark, data_dir))) == 0
 
 
+def test_writing_the_report_shuffles_no_line_again(spark, data_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ordered, _ = in_report_order(QUERIES["report_lines"](spark, data_dir))
+    assert ordered.select(F.spark_partition_id()).distinct().count() > 1
+    assert shuffles(executed_plan(ordered)) == 0
+
+
 def test_exports_are_parsed_once_and_without_a_shuffle(spark, tmp_path):
     path = write_export(tmp_path / "sales.csv", [HEADER, *SHOP_LINES])
     plan = executed_plan(read_sales_csv(spark, path).where("price > 0 AND year > 2020"))
