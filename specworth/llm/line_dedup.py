@@ -6,7 +6,8 @@ to its place. Lines therefore probe the index of the lengths they can reach with
 and the pairs that meet are verified by their edit distance.
 
 Copies of a line are counted first and take part once. Only lines that meet another one in the index
-are fetched as text, and a crowded segment is compared in tiles that spread over many tasks.
+are fetched as text. A crowded segment is split by the rarest pieces of its lines, and those that
+still meet are compared in tiles that spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 
 from specworth.distributed.graph import connected_components
 from specworth.distributed.joins import join_on
-from specworth.distributed.workspace import scratch_table, short_lived_shuffles, temporary_tables
+from specworth.distributed.workspace import (
+    Store,
+    scratch_table,
+    short_lived_shuffles,
+    temporary_tables,
+)
 from specworth.functions.fingerprints import FINGERPRINT, fingerprint
+from specworth.llm.crowded_segments import narrow_crowds
 from specworth.llm.documents import KEY, beside_findings, id_of, keyed_texts, restore
 from specworth.llm.edit_distance import MAX_BOUND, banded_edit_distance
 from specworth.llm.expressions import let, with_computed
@@ -84,7 +91,10 @@ class LineSimilarity:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), tile_lines: int = 512
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    tile_lines: int = 512,
+    crowd_lines: int = 16_384,
 ) -> DataFrame:
     """Keep only the first line, by ``doc_id`` and place, of each class of equal or linked lines.
 
@@ -97,9 +107,10 @@ def remove_repeated_lines(
     - ``removed_lines``: each one's ``line_no``, and its class as ``kept_doc_id`` and
       ``kept_line_no``. A line that stays is its own class.
 
-    ``tile_lines`` bounds the lines that are compared in one piece. It never changes the result.
+    A segment of more than ``crowd_lines`` distinct lines is split, and ``tile_lines`` bounds the
+    lines that are compared at once. Neither ever changes the result.
     """
-    rows = beside_findings(docs, _findings(keyed_texts(docs), similarity, tile_lines))
+    rows = beside_findings(docs, _findings(keyed_texts(docs), similarity, tile_lines, crowd_lines))
     # Sorted together with the removals, a line that goes follows right after its own removal.
     merged = """sort_array(
         transform(lines, (line, at) -> struct(at, line))
@@ -118,7 +129,9 @@ def remove_repeated_lines(
     return restore(rows, docs, [*results, "removed_lines"])
 
 
-def _findings(texts: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+def _findings(
+    texts: DataFrame, similarity: LineSimilarity, tile_lines: int, crowd_lines: int
+) -> DataFrame:
     spark = texts.sparkSession
     lines = (
         texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
@@ -128,7 +141,8 @@ def _findings(texts: DataFrame, similarity: LineSimilarity, tile_lines: int) ->
     with short_lived_shuffles(spark), temporary_tables(spark) as store:
         distinct = store(_distinct_lines(lines, similarity))
         wanted = store(_meetings(distinct, similarity))
-        links = store(_links(store(_with_texts(wanted, texts)), similarity, tile_lines))
+        entries = _entries(store(_with_texts(wanted, texts)), similarity, crowd_lines, store)
+        links = store(_links(entries, similarity, tile_lines))
         repeated = join_on(lines.drop("line"), _classes(distinct, links), FINGERPRINT)
         members = repeated.selectExpr("place.*", "place <> root AS goes", "root", "n_links")
         removal = f"""struct(one.line_no, {id_of("one.root.doc_key")} AS kept_doc_id,
@@ -191,9 +205,22 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _links(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+def _entries(
+    lines: DataFrame, similarity: LineSimilarity, crowd_lines: int, store: Store
+) -> DataFrame:
+    """A row for each line and key at which it meets another, with the crowded keys narrowed."""
+    entries = lines.select("*", F.inline("entries")).drop("entries")
+    is_crowded = F.col("segments") > crowd_lines
+    crowded = entries.where(is_crowded).withColumn("edits", F.expr(similarity.edits("length")))
+    if crowded.isEmpty():
+        return entries
+    narrowed = narrow_crowds(crowded, similarity.max_edits, store)
+    with_lines = store(join_on(narrowed, lines.drop("entries"), ["node"]))
+    return entries.where(~is_crowded).unionByName(with_lines)
+
+
+def _links(entries: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
     """Every two distinct lines that are linked, once, as the nodes ``a`` and ``b``."""
-    entries = lines.select("*", F.inline("entries"))
 
     def tiled(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
         return side.selectExpr(

@@ -6,6 +6,8 @@ from itertools import combinations
 
 import pytest
 
+from specworth.distributed.workspace import scratch_table
+from specworth.llm.crowded_segments import narrow_crowds
 from specworth.llm.edit_distance import banded_edit_distance
 from specworth.llm.line_dedup import LineSimilarity, remove_repeated_lines
 from tests.by_hand import edit_distance
@@ -32,8 +34,11 @@ def test_the_distance_is_exact_up_to_its_bound(spark, bound):
         assert min(found, bound + 1) == min(edit_distance(a, b), bound + 1)
 
 
-@pytest.mark.parametrize("max_edits, chars_per_edit, tile_lines", [(2, 10, 5), (3, 6, 512)])
-def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_edit, tile_lines):
+@pytest.mark.parametrize(
+    "max_edits, chars_per_edit, sizes",
+    [(2, 10, {"tile_lines": 5}), (3, 6, {}), (2, 10, {"tile_lines": 5, "crowd_lines": 3})],
+)
+def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_edit, sizes):
     chance = random.Random(max_edits)
     bases = ["".join(chance.choices("abcdefgh", k=n)) for n in (3, 9, 11, 19, 20, 29, 30, 31)]
 
@@ -42,6 +47,8 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_
         return chance.choices([variant, "", " "], [20, 1, 1])[0]
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 7))) for _ in range(70)]
+    filled = [f"Posted by {''.join(chance.choices('abcdefgh', k=9))} today" for _ in range(20)]
+    texts += [mistyped(chance, one, edits) for one in filled for edits in (0, 1, 2, 3)]
     rows = corpus.documents(texts) + corpus.odd_documents()
     first = {}
     for row in sorted(rows, key=corpus.document_key):
@@ -58,7 +65,7 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_
     assert len(links) > 40
 
     similarity = LineSimilarity(max_edits, chars_per_edit)
-    result = remove_repeated_lines(corpus.frame(spark, rows), similarity, tile_lines)
+    result = remove_repeated_lines(corpus.frame(spark, rows), similarity, **sizes)
 
     for row, got in zip(rows, corpus.in_input_order(result, rows)):
         lines = (row[1] or "").split("\n")
@@ -69,3 +76,26 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, max_edits, chars_per_
         assert got.text == "\n".join(one for n, one in enumerate(lines) if n not in gone)
         assert (got.n_lines, got.n_removed) == (len(lines), len(gone))
         assert got.n_links == sum(degrees[one] for one in lines)
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "This page was made from the record that has the code {}",
+        "The record that has the code {} was last changed a day ago",
+        "{} is the code of the record from which this page was made",
+    ],
+)
+def test_lines_of_one_template_meet_their_near_copies_and_few_others(spark, template):
+    chance = random.Random(5)
+    lines = [template.format(f"{chance.getrandbits(64):016x}") for _ in range(1000)]
+    lines += [mistyped(chance, one, 2) for one in lines[:200]]
+    rows = [(node, 7, True, one, len(one), 2) for node, one in enumerate(lines)]
+    schema = "node int, key long, is_segment boolean, line string, length int, edits int"
+
+    entries = narrow_crowds(spark.createDataFrame(rows, schema), 2, scratch_table).collect()
+
+    assert sum(one.probes for one in entries if one.is_segment) < len(lines) ** 2 / 100
+    probed = {(one.node, one.key) for one in entries}
+    met = {one.node for one in entries if one.is_segment and (one.node + 1000, one.key) in probed}
+    assert met >= set(range(200))
