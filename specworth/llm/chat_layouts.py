@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specworth.distributed.joins import join_on, lookup_table
+from specworth.distributed.ranking import with_earlier_total
 from specworth.llm.documents import isolate, restore
 from specworth.llm.expressions import with_computed
 
@@ -157,8 +159,10 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Canonical ``turns`` per ``conv_id`` and ``part``, from a table with one row for each turn.
 
     Rows go by ``turn``, nulls last, then by ``role`` and ``text``, which are empty if null.
-    Repeated rows all stay, and rows without a ``conv_id`` are one conversation. A part covers
-    ``turns_per_part`` turn numbers, so an endless conversation never has to fit one row.
+    Repeated rows all stay, and rows without a ``conv_id`` are one conversation.
+
+    A part holds at most ``turns_per_part`` turns, so an endless conversation never has to fit one
+    row. Parts are cut by turn number or, where numbers repeat or lack too often, by counting rows.
     """
     place = f"nvl(bigint(turn), {2**63 - 1})"
     turns = rows.selectExpr(
@@ -166,10 +170,33 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
         f"{place} div {turns_per_part} AS part",
         f"struct({place} AS place, nvl(role, '') AS role, nvl(text, '') AS text) AS turn",
     )
+    overfull = turns.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part)
+    crowded = lookup_table(overfull.select("conv_id").distinct())
+    if crowded.isEmpty():
+        return _gathered(turns)
+    recut, others = (join_on(turns, crowded, ["conv_id"], how) for how in ("semi", "anti"))
+    return _gathered(others).union(_gathered(_cut_by_count(recut, turns_per_part)))
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
     ordered = "transform(sort_array(collect_list(turn)), one -> struct(one.role, one.text))"
     return turns.groupBy("conv_id", "part").agg(F.expr(ordered).alias("turns"))
 
 
+def _cut_by_count(turns: DataFrame, size: int) -> DataFrame:
+    """Give every ``size`` rows of a conversation a ``part``. Copies travel there as one row."""
+    distinct = turns.groupBy("conv_id", "turn").agg(F.count("*").alias("copies"))
+    parts = f"explode(sequence(previous_total div {size}, (total - 1) div {size}))"
+    copies = f"least(total, (part + 1) * {size}) - greatest(previous_total, part * {size})"
+    return (
+        with_earlier_total(distinct, "copies", ["turn"], ["conv_id"])
+        .withColumn("total", F.expr("previous_total + copies"))
+        .withColumn("part", F.expr(parts))
+        .repartition("conv_id", "part")
+        .selectExpr("conv_id", "part", f"explode(array_repeat(turn, int({copies}))) AS turn")
+    )
+
+
 def _turns(layout: Layout, record: Column) -> Column:
     return F.concat(*(part.turns(record) for part in layout))
 

@@ -99,6 +99,21 @@ def test_digests_cover_every_part_of_a_long_conversation(spark):
     assert found == {conv_id: digests(conv_id) for conv_id in (1, 2, None)}
 
 
+def test_parts_stay_small_when_turn_numbers_repeat_or_lack(spark, as_if_large):
+    rows = [(1, None, "user", f"{n:02}") for n in range(30)]
+    rows += [(None, 0, "user", "again")] * 21 + [(None, 0, "user", "b"), (None, -9, "user", "c")]
+    rows += [(3, n // 3, "assistant", f"{n:02}") for n in range(25)]
+    rows += [(4, n, "user", f"{n:02}") for n in range(10)]
+    parts = gather_turns(spark.createDataFrame(rows[::-1], ROW_SCHEMA), turns_per_part=4).collect()
+
+    assert max(len(part.turns) for part in parts) == 4
+    assert len({(part.conv_id, part.part) for part in parts}) == len(parts)
+    for conv_id in (1, None, 3, 4):
+        own = sorted((part.part, part.turns) for part in parts if part.conv_id == conv_id)
+        expected = sorted((turn or 0, text) for one, turn, _, text in rows if one == conv_id)
+        assert [turn.text for _, turns in own for turn in turns] == [text for _, text in expected]
+
+
 def test_no_records_give_no_conversations(spark):
     records = spark.createDataFrame([], "conv_id long, part long, record string")
     assert conversation_digests(format_chats(canonical_turns(records))).collect() == []
