@@ -9,14 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specworth.distributed.workspace import materialize
 from specworth.functions.draws import DEFAULT_SEED
-from specworth.operators.components import component_costs, os_revenue, overhead_cost
-from specworth.operators.forecasts import next_revenue
-from specworth.operators.investment import best_investment, investment_ranking
+from specworth.functions.measures import share_of
+from specworth.operators.components import component_costs, os_revenue
+from specworth.operators.forecasts import with_shared_forecast
+from specworth.operators.investment import estimated_profits, most_profitable, rank_by_profit
+from specworth.operators.revenue import company_outlook, yearly_moments
 from specworth.operators.sales import (
     avg_price_by_resolution,
     model_sales,
-    price_range_by_year,
+    price_extremes,
     sales_stats,
 )
 from specworth.shares import DEFAULT_SHARES, Shares
@@ -29,26 +32,56 @@ _TABLES_AT_ONCE = 4
 
 
 class Analysis(NamedTuple):
-    """How to compute a table from the sales, and the column whose sum the manifest records."""
+    """How to compute a table from the sales, and the column whose sum the manifest records.
+
+    With ``totals``, ``compute`` gets that aggregate of the sales instead. It is made only once for
+    all the analyses that name it.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     control_column: str
+    totals: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _yearly_totals(sales: DataFrame) -> DataFrame:
+    prices = F.count("price").alias("prices"), F.sum("price").alias("price_total")
+    return yearly_moments(sales, *price_extremes(), *prices)
 
 
 def report_analyses(
     seed: int = DEFAULT_SEED, shares: Shares = DEFAULT_SHARES
 ) -> dict[str, Analysis]:
-    """The analyses of the report, by table name."""
+    """The analyses of the report, by table name. Five of them share one pass over the sales."""
+
+    def forecasts(yearly: DataFrame) -> DataFrame:
+        forecast = with_shared_forecast(company_outlook(yearly), seed)
+        return forecast.select("company", "z", "est_revenue")
+
+    def overhead(yearly: DataFrame) -> DataFrame:
+        mean_price = F.try_divide(F.sum("price_total"), F.sum("prices"))
+        return yearly.agg(share_of(mean_price, shares.overhead).alias("overhead"))
+
+    def ranking(yearly: DataFrame) -> DataFrame:
+        ranked = rank_by_profit(estimated_profits(yearly, seed))
+        return ranked.select("company", "est_revenue", "latest_revenue", "est_profit", "position")
+
+    def recommendation(yearly: DataFrame) -> DataFrame:
+        return most_profitable(estimated_profits(yearly, seed))
+
+    def price_ranges(yearly: DataFrame) -> DataFrame:
+        ranges = yearly.select("company", "year", "max_price", "min_price")
+        return ranges.orderBy(F.desc("company"), F.desc("year"))
+
     return {
-        "next_revenue": Analysis(partial(next_revenue, seed=seed), "est_revenue"),
+        "next_revenue": Analysis(forecasts, "est_revenue", _yearly_totals),
         "component_costs": Analysis(partial(component_costs, shares=shares), "est_cost"),
-        "overhead_cost": Analysis(partial(overhead_cost, shares=shares), "overhead"),
-        "investment_ranking": Analysis(partial(investment_ranking, seed=seed), "est_profit"),
-        "best_investment": Analysis(partial(best_investment, seed=seed), "est_profit"),
+        "overhead_cost": Analysis(overhead, "overhead", _yearly_totals),
+        "investment_ranking": Analysis(ranking, "est_profit", _yearly_totals),
+        "best_investment": Analysis(recommendation, "est_profit", _yearly_totals),
         "model_sales": Analysis(model_sales, "total_sales"),
         "sales_stats": Analysis(sales_stats, "median_sales"),
         "avg_price_by_resolution": Analysis(avg_price_by_resolution, "avg_price"),
-        "price_range_by_year": Analysis(price_range_by_year, "max_price"),
+        "price_range_by_year": Analysis(price_ranges, "max_price", _yearly_totals),
         "os_revenue": Analysis(partial(os_revenue, shares=shares), "est_revenue"),
     }
 
@@ -78,13 +111,16 @@ def publish_analyses(
     analyses = analyses or report_analyses()
     manifest = SnapshotTable(spark, f"{path}/manifest", MANIFEST_SCHEMA)
     run = _open_run(Commits(spark, f"{path}/runs"), manifest, run)
+    tables = {name: SnapshotTable(spark, f"{path}/{name}") for name in analyses}
+    missing = {name for name, table in tables.items() if not table.has(run)}
+    needed = {analyses[name].totals for name in missing}
+    inputs = {totals: materialize(totals(sales)) if totals else sales for totals in needed}
 
     @inheritable_thread_target(spark)
     def publish(name: str, analysis: Analysis) -> DataFrame:
-        table = SnapshotTable(spark, f"{path}/{name}")
-        if not table.has(run):
-            table.replace(analysis.compute(sales), run)
-        return spark.read.parquet(table.folder(run)).agg(
+        if name in missing:
+            tables[name].replace(analysis.compute(inputs[analysis.totals]), run)
+        return spark.read.parquet(tables[name].folder(run)).agg(
             F.lit(name).alias("analysis"),
             F.count("*").alias("row_count"),
             F.sum(analysis.control_column).cast("double").alias("control_total"),

@@ -12,7 +12,9 @@ from specworth.jobs.restatement import YearlyRevenueTable
 from specworth.jobs.whole_files import WholeFileLoads
 from specworth.operators.components import os_revenue, overhead_cost
 from specworth.operators.estimator import cost_table
+from specworth.plans.catalog import QUERIES
 from specworth.sources.store import SnapshotTable
+from specworth.sources.tables import read_sales
 from specworth.sources.text_lines import read_lines, read_numbered_lines
 from tests.comparison import assert_rows
 from tests.samples import (
@@ -109,6 +111,31 @@ def test_publishing_resumes_with_the_unfinished_tables(spark, shop, tmp_path):
     assert_rows(SnapshotTable(spark, f"{tmp_path}/overhead").read(), [(2250.0,)])
 
 
+def test_every_published_table_equals_its_own_query(spark, odd_dir, tmp_path):
+    manifest = publish_analyses(read_sales(spark, odd_dir), str(tmp_path)).collect()
+    assert len(manifest) == 10
+    for name, *_ in manifest:
+        stored = SnapshotTable(spark, f"{tmp_path}/{name}").read()
+        expected = QUERIES[name](spark, odd_dir)
+        assert stored.dtypes == expected.dtypes
+        assert_rows(stored, expected.collect())
+
+
+def test_shared_totals_are_made_once_and_only_for_unfinished_tables(shop, tmp_path):
+    passes = []
+
+    def totals(sales):
+        passes.append(sales)
+        return sales.groupBy("company").count()
+
+    analyses = {name: Analysis(lambda rows: rows, "count", totals) for name in ("one", "other")}
+    with stopped_at("manifest/commit-"):
+        publish_analyses(shop, str(tmp_path), analyses)
+    manifest = publish_analyses(shop, str(tmp_path), analyses)
+    assert len(passes) == 1
+    assert_rows(manifest.drop("row_count"), [("one", 8.0), ("other", 8.0)])
+
+
 def test_a_stopped_run_with_its_own_number_is_the_one_that_is_resumed(spark, shop, tmp_path):
     analyses = {"overhead": Analysis(overhead_cost, "overhead")}
     with stopped_at("manifest/commit-"):
