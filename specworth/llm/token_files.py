@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ _BLOCK = pa.schema(_INDEX | _CODED | {"checksum": pa.int64(), "ids_crc32": pa.in
 _FREQUENCY_SCHEMA = "token long, occurrences long, frequency long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-_SLICE_BYTES = 20 * 2**20
+_SLICE_BYTES = 10 * 2**20
 
 # A block is a large row, so a row group must end after a few of them.
 _SMALL_ROW_GROUPS = {
@@ -66,12 +67,16 @@ def write_tokens(
     or empty text is just ``end_id``. ``tokenizer_file`` is read where the application runs.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words its encoder knows.
+    shared = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the library must not start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return _plain_blocks(batches, TextEncoder(definition.value), end_id, block_tokens)
+        worker = shared.value
+        worker.encoder = worker.encoder or TextEncoder(worker.definition)
+        return _plain_blocks(batches, worker.encoder, end_id, block_tokens)
 
     ordered = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     texts = ordered.selectExpr("spark_partition_id() shard", f"{id_of('doc_key')} doc_id", "text")

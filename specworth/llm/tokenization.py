@@ -5,6 +5,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from specworth.llm.batches import cut_texts, text_bytes
@@ -22,9 +23,12 @@ class TextEncoder:
     A plain byte-level tokenizer starts afresh at the last white space before every word. The texts
     are then cut there and each distinct word is encoded once, which is several times faster and
     keeps a very long text from filling the memory. Other tokenizers get the texts whole.
+
+    Words and their ids are remembered from call to call until they take ``memo_bytes``. Common
+    words come early, so later calls encode mostly rare ones.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_bytes: int = 32 * 2**20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -38,6 +42,9 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added)]] = False
+        self._memo_bytes = memo_bytes
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets of each text's first id and of the last end."""
@@ -48,7 +55,7 @@ class TextEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_texts(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._recall_or_encode(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -58,6 +65,20 @@ class TextEncoder:
         marks[offsets - 1] = False
         return marks
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, of which only the unknown ones reach the tokenizer."""
+        # Looking up the known words among the given ones keeps the hash table as small as a call.
+        found = pc.index_in(self._known_words, words)
+        recalled = found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), recalled)
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < self._memo_bytes:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([recalled, unknown])))
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode words in runs, and tell their ids apart by the bytes that each token covers."""
         data, offsets = text_bytes(words)

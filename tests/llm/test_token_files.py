@@ -40,14 +40,17 @@ def test_the_coder_comes_close_to_the_entropy():
     assert sum(map(len, RansCoder.from_counts(counts).encode(ids))) < 1.02 * entropy_bytes
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
+@pytest.mark.parametrize(
+    "name, memo_bytes",
+    [*(("byte_bpe_50k.json", size) for size in (0, 1000, 2**20)), ("word_bpe_49k.json", 2**20)],
+)
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(name, memo_bytes):
     chance, tokenizer = random.Random(11), Tokenizer.from_file(tokenizer_file(name))
     bits = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000\x00aZ7.'<é«中"]
     bits += ["'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(14))) for _ in range(5000)]
-    encoder = TextEncoder(Path(tokenizer_file(name)).read_text())
-    for batch in (texts, [""], [" "]):
+    encoder = TextEncoder(Path(tokenizer_file(name)).read_text(), memo_bytes)
+    for batch in ([""], texts[:2000], texts[1000:], texts[::-1], [""], [" "]):
         ids, offsets = encoder.encode(pa.array(["skipped", *batch])[1:])
         found = [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
