@@ -1,32 +1,23 @@
 """Finding the items of a benchmark inside documents, with Spark's own functions only.
 
-Documents are read in windows about the size of the items. A window whose SimHash is within a
-Hamming radius of a window of an item marks a place where that item may stand, and the shingles
-there are then compared with the item's exactly.
-
-Windows of a document start only every few words, while those of an item start at every word. Each
-item is long enough for one of its windows to coincide with one of the document's wherever it
-stands, so an unchanged item is always found, and an edited one if a window stays within the radius.
+Each item is indexed by its rarest shingles: so many that a passage without any of them cannot reach
+the threshold (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The shingle at every word of a
+document is looked up there, and all item-sized passages around a match are compared with the item
+exactly. An item is therefore found wherever it reaches the threshold, however it was edited.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specworth.distributed.joins import broadcast_if_small, join_on
+from specworth.distributed.joins import broadcast_if_small, join_on, lookup_table
 from specworth.distributed.workspace import scratch_table, short_lived_shuffles, temporary_tables
 from specworth.llm.documents import KEY, beside_findings, keyed_texts, restore
 from specworth.llm.expressions import shingles_of, with_computed
-from specworth.llm.window_simhash import hamming_join, window_fingerprints
-
-# The window sizes, each with the number of words from one window of a document to the next. An
-# item takes the largest size that fits it with its stride; a long one is found by any of its parts.
-STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
 
 _WORDS = r"regexp_extract_all(lower(nvl(text, '')), r'[\p{L}\p{N}\p{M}]+', 0)"
 
-# Short words are in every text, so they count only together with the word after them.
-_FEATURES = """transform(words, (word, at) ->
-    IF(octet_length(word) > 3, xxhash64(word), xxhash64(word, get(words, at + 1))))"""
+# Shares are rounded, so the index also covers passages that fall this far short of the threshold.
+_ROUNDING = 1e-9
 
 
 def flag_contamination(
@@ -34,18 +25,18 @@ def flag_contamination(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 9,
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found, and their best ``similarity``, or 0.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case and punctuation are ignored. Similarity
     is the share of an item's shingles that one item-sized passage holds, weighted so that wording
     common to many items counts for less. An item is found where that reaches ``threshold``.
+    A passage may be an eighth of the item longer at each end, for words that were added.
 
     An item that is null or shorter than a shingle matches nothing. Items that share an id are
     searched for separately; one without an id contaminates a document but is not listed.
     """
-    rows = beside_findings(docs, _findings(docs, benchmark, threshold, shingle_words, radius))
+    rows = beside_findings(docs, _findings(docs, benchmark, threshold, shingle_words))
     results = {
         "contaminated": F.expr("similarity IS NOT NULL"),
         "item_ids": F.expr("nvl(item_ids, array())"),
@@ -59,24 +50,23 @@ def drop_contaminated(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 9,
 ) -> DataFrame:
     """The rows, unchanged, in which ``flag_contamination`` finds no item."""
-    found = _findings(docs, benchmark, threshold, shingle_words, radius).drop("item_ids")
+    found = _findings(docs, benchmark, threshold, shingle_words).drop("item_ids")
     rows = beside_findings(docs, broadcast_if_small(found))
     return restore(rows.where("similarity IS NULL"), docs, [])
 
 
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int, radius: int
+    docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
-    if not (0 < threshold <= 1 and shingle_words >= 2 and 0 <= radius < 32):
-        raise ValueError("expected 0 < threshold <= 1, shingle_words >= 2 and 0 <= radius < 32")
+    if not (0 < threshold <= 1 and shingle_words >= 2):
+        raise ValueError("expected 0 < threshold <= 1 and shingle_words >= 2")
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with short_lived_shuffles(spark), temporary_tables(spark) as store:
-        items = store(_items(benchmark, shingle_words))
-        candidates = store(_candidates(texts, items, radius))
-        similar = _similarities(_passages(texts, candidates), items, shingle_words)
+        items = store(_weighted_shingles(store(_items(benchmark, shingle_words)), shingle_words))
+        candidates = store(_candidates(texts, _index(items, threshold), shingle_words))
+        similar = _similarities(_regions(texts, candidates), items, shingle_words)
         found = similar.where(F.col("share") >= threshold)
         by_item = found.select(*KEY, "share", F.explode_outer("ids").alias("item_id"))
         return scratch_table(
@@ -88,72 +78,75 @@ def _findings(
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct wording as an ``item``, with its ``ids`` and the ``size`` of its windows."""
-    # The last feature depends on the word after the item, so it is in none of the item's windows.
-    fitting = (f"IF(size(words) >= {size + step}, {size}, 0)" for size, step in STRIDES.items())
+    """Each distinct wording as an ``item``, with its ``ids`` and the ``span`` of its passages."""
+    span = "int(size(words) + 2 * (size(words) div 8))"
     return (
         with_computed(benchmark.select("item_id", "text"), words=_WORDS)
         .where(F.size("words") >= shingle_words)
         .groupBy("words")
         .agg(F.collect_set("item_id").alias("ids"))
-        .selectExpr("*", "xxhash64(words) AS item", f"greatest({', '.join(fitting)}) AS size")
+        .selectExpr("*", "xxhash64(words) AS item", f"{span} AS span")
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The words of documents at which an ``item`` of ``length`` words may ``start``."""
-    sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [max(STRIDES)]
-    item_windows = with_computed(items, features=_FEATURES).selectExpr(
-        "*", "size(words) AS length", "explode(sequence(0, size(words) - size - 1)) AS start"
-    )
-    targets = window_fingerprints(item_windows, ["item", "length", "size", "start"], sizes)
-
-    classes = ", ".join(f"struct({size} AS size, {STRIDES[size]} AS stride)" for size in sizes)
-    windows = (
-        with_computed(texts, words=_WORDS, features=_FEATURES)
-        .selectExpr(*KEY, "features", f"inline(array({classes}))")
-        .where("size(features) > size")
-        .selectExpr("*", "explode(sequence(0, size(features) - size - 1, stride)) AS start")
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's distinct ``shingles``, rarest first, weighted by their rarity among the items."""
+    distinct = f"array_distinct({shingles_of('words', shingle_words)})"
+    shingles = items.selectExpr("item", "ids", "span", f"explode({distinct}) AS shingle")
+    weights = shingles.groupBy("shingle").agg(F.expr(f"ln(1 + {items.count()} / count(*)) weight"))
+    weighted = join_on(shingles, weights, ["shingle"]).groupBy("item", "ids", "span")
+    return weighted.agg(F.expr("sort_array(collect_list(struct(weight, shingle)), false) shingles"))
+
+
+def _index(items: DataFrame, threshold: float) -> DataFrame:
+    """The ``key`` of each shingle that, with all the commoner ones, still reaches the threshold."""
+    by_item = "PARTITION BY item"
+    rest = f"sum(one.weight) OVER ({by_item} ORDER BY n DESC) / sum(one.weight) OVER ({by_item})"
+    return (
+        items.selectExpr("item", "span", "posexplode(shingles) AS (n, one)")
+        .withColumn("rest", F.expr(rest))
+        .where(F.col("rest") >= threshold - _ROUNDING)
+        .selectExpr("item", "span", "xxhash64(one.shingle) AS key")
     )
-    probes = window_fingerprints(windows, [*KEY, "size", "start"], sizes)
-    near = hamming_join(probes, targets.withColumnRenamed("start", "into_item"), radius)
-    return near.selectExpr(*KEY, "item", "length", "start - into_item AS start").distinct()
 
 
-def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``passage`` at each candidate, an eighth longer at each end for words that were added."""
+def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``block`` of ``span`` words in which an indexed shingle of an ``item`` starts."""
+    keys = shingles_of("words", shingle_words, "xxhash64")
+    probes = with_computed(texts, words=_WORDS).selectExpr(*KEY, f"posexplode({keys}) AS (at, key)")
+    matches = probes.hint("merge").join(lookup_table(index), "key")
+    return matches.selectExpr(*KEY, "item", "span", "at div span AS block").distinct()
+
+
+def _regions(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``region`` of words that holds every passage which overlaps a candidate's block."""
     place = F.struct(
         "item",
-        F.expr("int(greatest(start - length div 8, 0)) AS first"),
-        F.expr("int(start + length + length div 8) AS end"),
+        F.expr("int(greatest(block - 1, 0) * span) AS first"),
+        F.expr("int((block + 2) * span) AS end"),
     )
     places = candidates.groupBy(*KEY).agg(F.collect_list(place).alias("places"))
     suspects = join_on(texts, broadcast_if_small(candidates.select(*KEY)), KEY, "left_semi")
     return (
         with_computed(join_on(suspects, places, KEY), words=_WORDS)
         .select(*KEY, "words", F.inline("places"))
-        .selectExpr(*KEY, "item", "slice(words, first + 1, end - first) AS passage")
+        .selectExpr(*KEY, "item", "slice(words, first + 1, end - first) AS region")
     )
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's distinct ``shingles``, weighted by their inverse frequency among the items."""
-    distinct = f"array_distinct({shingles_of('words', shingle_words)})"
-    shingles = items.selectExpr("item", "ids", f"explode({distinct}) AS shingle")
-    weights = shingles.groupBy("shingle").agg(F.expr(f"ln(1 + {items.count()} / count(*)) weight"))
-    weighted = join_on(shingles, weights, ["shingle"]).groupBy("item", "ids")
-    return weighted.agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
+def _similarities(regions: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the greatest ``share`` of its item's weight that a passage in each region holds.
 
-
-def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the ``share`` of its item's weight that each passage holds."""
-
-    def weight(shingles: str) -> str:
-        return f"aggregate({shingles}.weight, 0D, (total, weight) -> total + weight)"
-
-    held = "filter(shingles, one -> array_contains(present, one.shingle))"
+    Moving a passage on to its first shingle of the item loses none, so only those starts are tried.
+    """
+    total = "aggregate(shingles.weight, 0D, (total, weight) -> total + weight)"
+    held = f"array_distinct(array_remove(slice(ranks, at + 1, span - {shingle_words - 1}), 0))"
+    weight = f"aggregate({held}, 0D, (total, n) -> total + shingles[n - 1].weight)"
+    best = f"array_max(transform(ranks, (rank, at) -> IF(rank > 0, {weight}, 0D)))"
     return with_computed(
-        join_on(passages, _weighted_shingles(items, shingle_words), ["item"]),
-        present=shingles_of("passage", shingle_words),
-        share=f"round({weight(held)} / {weight('shingles')}, 12)",
+        join_on(regions, items, ["item"]),
+        wanted="shingles.shingle",
+        present=shingles_of("region", shingle_words),
+        ranks="transform(present, one -> int(array_position(wanted, one)))",
+        share=f"round({best} / {total}, 12)",
     )
