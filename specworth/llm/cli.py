@@ -93,7 +93,7 @@ def source_weight(text: str) -> tuple[str, float]:
 _OPTIONS = {
     "--annotate": {"action": "store_true", "help": "keep every row, and add what was found"},
     "--window": {"type": int, "default": 50, "help": "the fewest words of a passage"},
-    "--max-edits": {"type": int, "default": 2, "help": "the most edits between linked lines"},
+    "--max-edits": {"type": int, "help": "the most edits between linked lines (default: no limit)"},
     "--radius": {"type": int, "default": 3, "help": "the most bits between linked fingerprints"},
     "--benchmark": {"required": True, "help": "a Parquet table of item_id and text"},
     "--labels": {"required": True, "help": "a Parquet table of doc_id and quality, 0 or 1"},

@@ -1,13 +1,14 @@
 """Removing lines that repeat, exactly or nearly, with Spark's own functions only.
 
 Near copies come from a segment-partition join (Li et al., "Pass-Join", 2011). A line that allows
-``k`` edits is indexed by ``k + 1`` segments, of which any line within those edits keeps one, close
-to its place. Lines therefore probe the index of the lengths they can reach with a few substrings,
-and the pairs that meet are verified by their edit distance.
-
-Copies of a line are counted first and take part once. Only lines that meet another one in the index
-are fetched as text. A crowded segment is split by the rarest pieces of its lines, and those that
-still meet are compared in tiles that spread over many tasks.
+``k`` edits is indexed by ``k + 1`` segments or more, of which any line within those edits keeps
+one, close to its place. The pairs that meet are verified by their edit distance. Copies of a line
+are counted first and take part once.
+
+By default ``k`` grows with the line, and ``near_lines`` does the join. A caller's limit on ``k``
+allows the cheaper join here, in which lines probe with only a few substrings and only those that
+meet another one are fetched as text. A crowded segment is then split by the rarest pieces of its
+lines, and those that still meet are compared in tiles that spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from specworth.llm.crowded_segments import narrow_crowds
 from specworth.llm.documents import KEY, beside_findings, id_of, keyed_texts, restore
 from specworth.llm.edit_distance import MAX_BOUND, banded_edit_distance
 from specworth.llm.expressions import let, with_computed
+from specworth.llm.near_lines import near_lines
 
 _PLACE = (*KEY, "line_no")
 _LINES = r"split(nvl(text, ''), '\n')"
@@ -40,25 +42,29 @@ _SKETCHED_FROM = 16
 class LineSimilarity:
     """Two lines are linked if they are within the edits that the shorter one allows.
 
-    A line allows one edit for every ``chars_per_edit`` code points, and ``max_edits`` at most, so
-    very short lines, which all resemble each other, are only ever exact copies.
+    A line allows one edit for every ``chars_per_edit`` code points, so very short lines, which all
+    resemble each other, are only ever exact copies. ``max_edits``, if given, limits that number.
     """
 
-    max_edits: int = 2
+    max_edits: int | None = None
     chars_per_edit: int = 10
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_edits <= min(self.chars_per_edit - 1, MAX_BOUND):
+        if self.chars_per_edit < 2:
+            raise ValueError("chars_per_edit must be 2 or more")
+        most = min(self.chars_per_edit - 1, MAX_BOUND)
+        if self.max_edits is not None and not 1 <= self.max_edits <= most:
             raise ValueError(f"max_edits must be from 1 to {MAX_BOUND}, and below chars_per_edit")
 
     def edits(self, length: str) -> str:
         """SQL for the edits that a line of some length allows."""
-        return f"least({self._band(length)}, {self.max_edits})"
+        by_length = self._band(length)
+        return by_length if self.max_edits is None else f"least({by_length}, {self.max_edits})"
 
     def keys(self) -> str:
         """SQL for the distinct index keys that a ``line`` of some ``length`` probes.
 
-        The first of them, one more than it allows edits, are its own segments.
+        The first of them, one more than it allows edits, are its own segments. Needs ``max_edits``.
         """
         own, lower = self._band("length"), self._band(f"length - {self.max_edits}")
         reachable = f"IF({lower} < {own}, {self._keys_in(lower)}, array())"
@@ -107,8 +113,8 @@ def remove_repeated_lines(
     - ``removed_lines``: each one's ``line_no``, and its class as ``kept_doc_id`` and
       ``kept_line_no``. A line that stays is its own class.
 
-    A segment of more than ``crowd_lines`` distinct lines is split, and ``tile_lines`` bounds the
-    lines that are compared at once. Neither ever changes the result.
+    With ``max_edits``, a segment of more than ``crowd_lines`` distinct lines is split, and
+    ``tile_lines`` bounds the lines that are compared at once. Neither ever changes the result.
     """
     rows = beside_findings(docs, _findings(keyed_texts(docs), similarity, tile_lines, crowd_lines))
     # Sorted together with the removals, a line that goes follows right after its own removal.
@@ -140,9 +146,12 @@ def _findings(
     )
     with short_lived_shuffles(spark), temporary_tables(spark) as store:
         distinct = store(_distinct_lines(lines, similarity))
-        wanted = store(_meetings(distinct, similarity))
-        entries = _entries(store(_with_texts(wanted, texts)), similarity, crowd_lines, store)
-        links = store(_links(entries, similarity, tile_lines))
+        if similarity.max_edits is None:
+            links = store(near_lines(distinct, similarity.chars_per_edit, store))
+        else:
+            wanted = store(_meetings(distinct, similarity))
+            entries = _entries(store(_with_texts(wanted, texts)), similarity, crowd_lines, store)
+            links = store(_links(entries, similarity, tile_lines))
         repeated = join_on(lines.drop("line"), _classes(distinct, links), FINGERPRINT)
         members = repeated.selectExpr("place.*", "place <> root AS goes", "root", "n_links")
         removal = f"""struct(one.line_no, {id_of("one.root.doc_key")} AS kept_doc_id,
@@ -159,13 +168,18 @@ def _findings(
 
 
 def _distinct_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's ``copies``, ``length`` and ``keys``. Its first place is its ``node``."""
-    keyed = with_computed(lines, length="length(line)", keys=similarity.keys())
+    """Each distinct line's ``copies``, ``length``, and the ``line`` or ``keys`` its join needs.
+
+    Its first place is its ``node``.
+    """
+    keyed, joined_by = with_computed(lines, length="length(line)"), "line"
+    if similarity.max_edits is not None:
+        keyed, joined_by = with_computed(keyed, keys=similarity.keys()), "keys"
     return keyed.groupBy(*FINGERPRINT).agg(
         F.expr("min(place) AS node"),
         F.expr("count(*) AS copies"),
         F.expr("first(length) AS length"),
-        F.expr("first(keys) AS keys"),
+        F.first(joined_by).alias(joined_by),
     )
 
 

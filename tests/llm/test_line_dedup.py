@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from specworth.distributed.workspace import scratch_table
+from specworth.llm import near_lines
 from specworth.llm.crowded_segments import narrow_crowds
 from specworth.llm.edit_distance import banded_edit_distance
 from specworth.llm.line_dedup import LineSimilarity, remove_repeated_lines
@@ -99,3 +100,40 @@ def test_lines_of_one_template_meet_their_near_copies_and_few_others(spark, temp
     probed = {(one.node, one.key) for one in entries}
     met = {one.node for one in entries if one.is_segment and (one.node + 1000, one.key) in probed}
     assert met >= set(range(200))
+
+
+def test_the_allowed_edits_grow_with_the_line_without_limit(spark):
+    # The lines and their damaged copies are made up for this test.
+    chance = random.Random(6)
+    texts = []
+    for length in (10, 35, 99, 198, 310, 1000, 5000):
+        line, edits = " ".join(corpus.prose(chance, length))[:length], length // 10
+        within = "".join("#" if at % 10 == 9 else one for at, one in enumerate(line))
+        texts += [line, within, "+" * edits + line, "?" * (edits + 1) + line[edits + 1 :]]
+    rows = corpus.documents(texts)
+    found = corpus.in_input_order(remove_repeated_lines(corpus.frame(spark, rows)), rows)
+    assert [got.n_removed for got in found] == [0, 1, 1, 0] * 7
+
+
+@pytest.mark.parametrize("chars_per_edit", [10, 4])
+def test_unlimited_links_equal_those_of_all_pairs(spark, monkeypatch, chars_per_edit):
+    monkeypatch.setattr(near_lines, "_LEAST_PASS_LETTERS", 3000)
+    # The lines and their typing errors are made up for this test.
+    chance = random.Random(chars_per_edit)
+    bases = ["".join(chance.choices(LETTERS, k=n)) for n in (4, 9, 11, 19, 30, 39, 55, 79, 114)]
+    mistakes = ((one, len(one) // chars_per_edit + 3) for one in bases for _ in range(16))
+    variants = {mistyped(chance, one, chance.randrange(most)) for one, most in mistakes}
+    lines = sorted(sorted(variants), key=len)
+    expected = [
+        (m, n)
+        for (m, a), (n, b) in combinations(enumerate(lines), 2)
+        if len(b) - len(a) <= len(a) // chars_per_edit
+        and edit_distance(a, b) <= len(a) // chars_per_edit
+    ]
+    assert len(expected) > 200
+
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "node int, line string, length int")
+    links = near_lines.near_lines(table, chars_per_edit, scratch_table).collect()
+
+    assert sorted(tuple(sorted(link)) for link in links) == expected
