@@ -34,7 +34,12 @@ class ConsolidatedSales(Commits):
         received = _union([_count_of(lines, "csv"), _count_of(feed, "feed")])
 
         def write(draft: str) -> None:
-            judged.write.partitionBy("outcome").parquet(f"{draft}/rows")
+            # Writing by outcome sorts each task's rows. A split of the history unpacks to many
+            # times its size and would spill, but it has one outcome and can go straight there.
+            mixed = judged.where("source <> 'history'")
+            mixed.write.partitionBy("outcome").parquet(f"{draft}/rows")
+            unsorted = judged.where("source = 'history'").drop("outcome")
+            unsorted.write.mode("append").parquet(f"{draft}/rows/outcome=loaded")
             stored = self.spark.read.schema(judged.schema).parquet(f"{draft}/rows")
             _accounts(stored, received).write.parquet(f"{draft}/accounts")
 

@@ -1,6 +1,7 @@
 """The batch jobs give the same result when they are stopped, repeated or resumed."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from specworth import Shares
 from specworth.jobs.consolidation import ConsolidatedSales
@@ -249,3 +250,21 @@ def test_consolidation_accounts_for_every_row_and_replaces_only_when_complete(sp
     )
     reasons = table.quarantine().select("source", "reason")
     assert_rows(reasons, [("csv", "fields"), ("feed", "record_id")])
+
+
+def test_consolidation_stores_the_history_without_sorting_it(spark, tmp_path, monkeypatch):
+    sorted_sources, partition_by = set(), DataFrameWriter.partitionBy
+
+    def recording(writer, *columns):
+        sorted_sources.update(row.source for row in writer._df.collect())
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    export = write_export(tmp_path / "sales.csv", [HEADER, "too,short"])
+    table = ConsolidatedSales(spark, str(tmp_path / "table"))
+    history = sales_frame(spark, SHOP_ROWS * 2)
+    table.load(history, read_lines(spark, export), feed_frame(spark, []))
+
+    assert sorted_sources == {"csv"}
+    assert_rows(table.rows(), [(*row, "history") for row in history.collect()])
+    assert table.quarantine().count() == 1
