@@ -1,6 +1,7 @@
 """Edit distance and line deduplication against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,9 +10,10 @@ import pytest
 from specworth.distributed.workspace import scratch_table
 from specworth.llm import near_lines
 from specworth.llm.crowded_segments import narrow_crowds
-from specworth.llm.edit_distance import banded_edit_distance
+from specworth.llm.edit_distance import banded_edit_distance, within_edits
 from specworth.llm.line_dedup import LineSimilarity, remove_repeated_lines
 from tests.by_hand import edit_distance
+from tests.comparison import executed_plan
 from tests.llm import corpus
 
 LETTERS = "abé\U0001f600"
@@ -137,3 +139,73 @@ def test_unlimited_links_equal_those_of_all_pairs(spark, monkeypatch, chars_per_
     links = near_lines.near_lines(table, chars_per_edit, scratch_table).collect()
 
     assert sorted(tuple(sorted(link)) for link in links) == expected
+
+
+def line_table(spark, lines):
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    return scratch_table(spark.createDataFrame(rows, "node int, line string, length int"))
+
+
+def reworded(chance, text, changes):
+    words = text.split(" ")
+    for _ in range(changes):
+        at = chance.randint(0, len(words))
+        others = chance.choices(["", "é", *words], k=chance.randrange(3))
+        words[at : at + chance.randrange(3)] = others
+    return " ".join(words)
+
+
+def test_reworded_lines_are_within_their_distance_and_no_less(spark):
+    # The lines and their changes are made up for this test.
+    chance = random.Random(8)
+    words = ["", "a", "ab", "the", "é\U0001f600", "other", "another"]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(30))) for _ in range(600)]
+    pairs = [(one, reworded(chance, one, chance.randrange(6))) for one in texts]
+    rows = [(a, b, edit_distance(a, b)) for a, b in pairs if a != b]
+    table = spark.createDataFrame(rows, "a string, b string, edits int")
+    verdicts = table.selectExpr(*(within_edits("a", "b", one) for one in ("edits", "edits - 1")))
+    assert set(verdicts.collect()) == {(True, False)}
+
+
+def test_a_join_in_slices_shuffles_no_probes_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_lines, "_TASK_SEGMENTS", 150, raising=False)
+    # The lines and their changes are made up for this test.
+    chance = random.Random(9)
+    variants = set()
+    for length in (31, 64, 100, 170, 333, 420, 1100):
+        line, edits = " ".join(corpus.prose(chance, length))[:length], length // 10
+        variants |= {line, "+" * edits + line, line + "+" * edits}
+        variants |= {line[by:] + line[:by] for by in (edits // 2, -(edits // 2), edits // 2 + 1)}
+        variants |= {mistyped(chance, line, edits + more) for more in range(6)}
+        variants |= {reworded(chance, line, 1 + length // 100) for _ in range(10)}
+    table, plans = line_table(spark, sorted(sorted(variants), key=len)), []
+
+    def store(rows):
+        plans.append(executed_plan(rows))
+        return scratch_table(rows)
+
+    links = near_lines.near_lines(table, 10, store).collect()
+
+    pairs = table.toDF("a", "a_line", "a_length").join(table).where("a < node")
+    near = pairs.where("levenshtein(a_line, line, int(a_length div 10)) >= 0")
+    expected = sorted(near.select("a", "node").collect())
+    assert len(expected) > 100
+    assert sorted(tuple(sorted(link)) for link in links) == expected
+    assert not any(re.search(r"Exchange \w+\([^)]*\bkey#", plan) for plan in plans)
+    assert "ReusedExchange" in plans[0]
+
+
+def test_lines_that_share_only_short_phrases_are_not_compared(spark):
+    # The lines are made up for this test.
+    chance = random.Random(10)
+    codes = [(chance.getrandbits(152), chance.getrandbits(168)) for _ in range(200)]
+    lines = [f"Posted by {author:038x} in topic {topic:042x}" for author, topic in codes]
+    sizes = []
+
+    def store(rows):
+        stored = scratch_table(rows)
+        sizes.append(stored.count())
+        return stored
+
+    assert near_lines.near_lines(line_table(spark, lines), 10, store).isEmpty()
+    assert max(sizes) <= len(lines)
