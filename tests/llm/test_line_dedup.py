@@ -209,3 +209,58 @@ def test_lines_that_share_only_short_phrases_are_not_compared(spark):
 
     assert near_lines.near_lines(line_table(spark, lines), 10, store).isEmpty()
     assert max(sizes) <= len(lines)
+
+
+def links_of_all_pairs(table, chars_per_edit):
+    pairs = table.toDF("a", "a_line", "a_length").join(table).where("a < node")
+    near = pairs.where(f"levenshtein(a_line, line) <= a_length div {chars_per_edit}")
+    return sorted(near.select("a", "node").collect())
+
+
+def test_a_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    # The line and its damaged copies are made up for this test.
+    line = " ".join(corpus.prose(random.Random(11), 300))[:300]
+    copies = [line[:at] + "#" + line[at + 1 :] for at in range(0, 300, 5)]
+    tables = []
+
+    def store(rows):
+        tables.append(scratch_table(rows))
+        return tables[-1]
+
+    links = near_lines.near_lines(line_table(spark, [line, *copies]), 10, store)
+
+    assert links.count() == links.distinct().count() == 61 * 60 // 2
+    proven = [table.where("proven").count() for table in tables if "proven" in table.columns]
+    assert proven == [links.count()]
+
+
+def test_lines_near_one_centre_are_linked_only_if_near_each_other(spark):
+    # The line and its damaged copies are made up for this test.
+    line = " ".join(corpus.prose(random.Random(12), 300))[:300]
+    damage = ((at, n) for at in range(0, 270, 45) for n in (1, 14, 15, 16, 30, 31))
+    copies = [line[:at] + "#" * n + line[at + n :] for at, n in damage]
+    table = line_table(spark, [line, *copies])
+
+    links = near_lines.near_lines(table, 10, scratch_table).collect()
+
+    expected = links_of_all_pairs(table, 10)
+    assert 200 < len(expected) < 500
+    assert sorted(links) == expected
+
+
+@pytest.mark.parametrize("chars_per_edit", [2, 3, 10])
+def test_code_points_that_end_in_the_same_byte_are_told_apart(spark, chars_per_edit):
+    # The lines and their typing errors are made up for this test.
+    chance = random.Random(chars_per_edit)
+    alike = "\u00e9\u0429\u4e29\U0001f629"
+    bases = ["".join(chance.choices(alike, k=30)) for _ in range(10)]
+    bases += ["".join(chance.choices(alike + "xy\u4e2d\u0416", k=n)) for n in (3, 12, 40, 150)]
+    mistakes = ((one, len(one) // chars_per_edit + 3) for one in bases for _ in range(12))
+    variants = {mistyped(chance, one, chance.randrange(most)) for one, most in mistakes}
+    table = line_table(spark, sorted(sorted(variants), key=len))
+
+    links = near_lines.near_lines(table, chars_per_edit, scratch_table).collect()
+
+    expected = links_of_all_pairs(table, chars_per_edit)
+    assert len(expected) > 100
+    assert sorted(links) == expected
