@@ -8,9 +8,9 @@ from itertools import combinations
 import pytest
 
 from specworth.distributed.workspace import scratch_table
-from specworth.llm import near_lines
+from specworth.llm import line_pairs, near_lines
 from specworth.llm.crowded_segments import narrow_crowds
-from specworth.llm.edit_distance import banded_edit_distance, within_edits
+from specworth.llm.edit_distance import banded_edit_distance, may_be_within, within_edits
 from specworth.llm.line_dedup import LineSimilarity, remove_repeated_lines
 from tests.by_hand import edit_distance
 from tests.comparison import executed_plan
@@ -264,3 +264,43 @@ def test_code_points_that_end_in_the_same_byte_are_told_apart(spark, chars_per_e
     expected = links_of_all_pairs(table, chars_per_edit)
     assert len(expected) > 100
     assert sorted(links) == expected
+
+
+def test_distant_lines_that_repeat_one_word_are_not_compared_whole(spark, monkeypatch):
+    refusal = "boolean(raise_error('compared whole'))"
+    monkeypatch.setattr(line_pairs, "within_edits", lambda *texts, **options: refusal)
+    # The repetitive lines are made up for this test.
+    lines = ["again " * 100 + f"{word} " * 400 for word in ("first", "other", "ünder", "which")]
+    table = line_table(spark, lines).selectExpr("node AS id", "line", "int(length div 10) AS edits")
+    met = [(a, b, 3000) for a, b in combinations(range(len(lines)), 2)]
+    pairs = spark.createDataFrame(met, "a_id int, b_id int, shared long")
+
+    assert line_pairs.verified_pairs(pairs, table, scratch_table).collect() == []
+
+
+def test_lost_pieces_never_rule_out_texts_within_their_distance(spark):
+    # The texts and their typing errors are made up for this test.
+    chance = random.Random(13)
+    letters = LETTERS + "cdefghijklmnopqrstuvwxyz"
+    texts = ["".join(chance.choices(letters, k=chance.randrange(70))) for _ in range(300)]
+    pairs = [(one, mistyped(chance, one, chance.randrange(15))) for one in texts]
+    for one in texts:
+        by = chance.randrange(12)
+        pairs += [(one, one[by:] + one[:by]), (one, "+" * by + one), (one, one + "+" * by)]
+    rows = [(a, b, edit_distance(a, b)) for a, b in pairs]
+    table = spark.createDataFrame(rows, "a string, b string, edits int")
+    verdicts = table.selectExpr(may_be_within("a", "b", "edits"), may_be_within("b", "a", "edits"))
+    assert set(verdicts.collect()) == {(True, True)}
+
+
+@pytest.mark.parametrize("rare", ["\u4e2d", "\ufffd", "\U0001f600"])
+def test_texts_compared_whole_are_within_their_distance_and_no_less(spark, rare):
+    # The texts and their typing errors are made up for this test.
+    chance = random.Random(14)
+    texts = ["".join(chance.choices(LETTERS, k=chance.randrange(60))) for _ in range(400)]
+    mistakes = ((one, mistyped(chance, one, chance.randrange(12))) for one in texts)
+    pairs = ([one.replace(LETTERS[-1], rare) for one in pair] for pair in mistakes)
+    rows = [(a, b, edit_distance(a, b)) for a, b in pairs if a != b]
+    table = spark.createDataFrame(rows, "a string, b string, edits int")
+    verdicts = (within_edits("a", "b", one, alike="false") for one in ("edits", "edits - 1"))
+    assert set(table.selectExpr(*verdicts).collect()) == {(True, False)}
